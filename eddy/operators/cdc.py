@@ -70,6 +70,16 @@ def latest_images(records: DataFrame, table: str, key: str) -> DataFrame:
                          F.col("_v.seq").alias("last_seq"), F.col("_v.ts_ms").alias("last_ts_ms"))
 
 
+def latest_changes(records: DataFrame, table: str, key: str, fields: dict[str, str]) -> DataFrame:
+    """One merge row per key of ``table``: typed fields of its latest change,
+    ``last_seq``, ``last_ts_ms`` and ``_deleted`` (a delete becomes a tombstone)."""
+    latest = latest_images(records, table, key)
+    parsed = F.from_json("after", "struct<" + ",".join(f"{k}:{t}" for k, t in fields.items()) + ">")
+    return latest.select(key, parsed.alias("_img"), "last_seq", "last_ts_ms", "op").select(
+        key, *[F.col(f"_img.{k}").alias(k) for k in fields if k != key], "last_seq", "last_ts_ms",
+        (F.col("op") == "d").alias("_deleted"))
+
+
 def current_rows(records: DataFrame, table: str, key: str, fields: dict[str, str]) -> DataFrame:
     """Current rows of ``table``: keys whose latest change is not a delete, typed from ``after``."""
     latest = latest_images(records, table, key).where(F.col("op") != "d")
