@@ -171,8 +171,8 @@ def window_aggregate(df: DataFrame, key: str, size: int | str, slide: int | str
                      agg: Accumulator, cols: list[str], ms_col: str = "ts_ms") -> DataFrame:
     """Aggregate each (window, key) with the caller's accumulator.
 
-    Map side: every task folds its rows into one accumulator per (window, key)
-    (``create`` + ``add``).  Reduce side: the partial accumulators of a group
+    Map side: every Arrow batch of a task is folded into one accumulator per
+    (window, key) (``create`` + ``add``).  Reduce side: the partial accumulators of a group
     are combined with ``merge`` and finished with ``result``.  A group's
     reduce input is one small accumulator per task, whatever the key's size.
     """
@@ -181,14 +181,16 @@ def window_aggregate(df: DataFrame, key: str, size: int | str, slide: int | str
     windowed = assign_windows(df.select(key, ms_col, *cols), size, slide, ms_col, out="_ws")
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        accs: dict[tuple, Any] = {}
+        # One accumulator per (window, key) and Arrow batch: bounded memory per task.
         for pdf in batches:
+            accs: dict[tuple, Any] = {}
             for rec in pdf.to_dict("records"):
                 k = (rec["_ws"], rec[key])
                 acc = accs.get(k)
                 accs[k] = agg.add(agg.create() if acc is None else acc, rec)
-        yield pd.DataFrame({"_ws": [k[0] for k in accs], key: [k[1] for k in accs],
-                            "_acc": [pickle.dumps(a) for a in accs.values()]})
+            yield pd.DataFrame({"_ws": pd.Series([k[0] for k in accs], dtype="int64"),
+                                key: pd.Series([k[1] for k in accs], dtype=object),
+                                "_acc": pd.Series([pickle.dumps(a) for a in accs.values()], dtype=object)})
 
     partials = windowed.mapInPandas(partial, f"_ws bigint, {key} {key_type}, _acc binary")
     result_names = StructType.fromDDL(agg.result_schema).fieldNames()
