@@ -48,13 +48,17 @@ def with_event_time(df: DataFrame, text_col: str = "access_time", ts_col: str =
 def clicks(page_views: DataFrame, required: tuple[str, ...] = ()) -> DataFrame:
     """Rows of the raw log with a readable event time (and non-null ``required`` columns).
 
-    Adds ``ts`` and ``ts_ms``; the filter on the parsed time and on the required
-    columns is pushed to the scan where Parquet can evaluate it.
+    Adds ``ts`` and ``ts_ms``.  Null checks reach the Parquet scan.  The parsed
+    time comes out of a one-element generator: a filter on a generator's
+    output stays above it, so the (costly) parse runs once per row instead of
+    once in the filter and again in the projection.
     """
     cond = F.col("access_time").isNotNull()
     for c in required:
         cond = cond & F.col(c).isNotNull()
-    return with_event_time(page_views.where(cond)).where(F.col("ts").isNotNull())
+    parsed = page_views.where(cond).select(
+        "*", F.inline(F.array(F.struct(parse_event_time("access_time").alias("ts")))))
+    return parsed.where(F.col("ts").isNotNull()).withColumn("ts_ms", epoch_millis("ts"))
 
 
 def split_valid(df: DataFrame, ts_col: str = "ts") -> tuple[DataFrame, DataFrame]:
