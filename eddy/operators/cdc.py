@@ -58,14 +58,15 @@ def versions(records: DataFrame, table: str, fields: dict[str, str]) -> DataFram
 def latest_images(records: DataFrame, table: str, key: str) -> DataFrame:
     """Latest change per primary key of ``table``: key, op, image, seq, ts_ms.
 
-    The key comes from ``after``, or from ``before`` for a delete.  Repeated
-    captures of one change tie on (ts_ms, seq) content and change nothing.
+    The key comes from ``after``, or from ``before`` for a delete; records
+    whose image lacks the key share one null key, as a SQL grouping would.
+    Repeated captures of one change change nothing.
     """
     rows = records.where(topic_part("topic", 2) == table)
     img = row_image("after", "before", "op")
     keyed = rows.select(image_field(img, key).alias(key),
                         F.struct("ts_ms", "seq", "op", "after").alias("_v"))
-    latest = keyed.where(F.col(key).isNotNull()).groupBy(key).agg(F.max("_v").alias("_v"))
+    latest = keyed.groupBy(key).agg(F.max("_v").alias("_v"))
     return latest.select(key, F.col("_v.op").alias("op"), F.col("_v.after").alias("after"),
                          F.col("_v.seq").alias("last_seq"), F.col("_v.ts_ms").alias("last_ts_ms"))
 
@@ -120,7 +121,7 @@ def bag_full_join(left: DataFrame, right: DataFrame, key: str, left_cols: list[s
     left_only = (left.join(right_keys, on=key, how="left_anti")
                      .select(*left_cols, key, *[F.lit(None).cast(right.schema[c].dataType).alias(c)
                                                 for c in right_cols]))
-    right_only = (right.where(F.col(key).isNotNull()).join(left_keys, on=key, how="left_anti")
+    right_only = (right.join(left_keys, on=key, how="left_anti")
                        .select(*[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in left_cols],
                                key, *right_cols))
     return inner.unionByName(left_only).unionByName(right_only)

@@ -18,6 +18,7 @@ def broadcast_config_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BROADCAST_CONFIG_LOOKUP_SQL = """
-WITH cfg AS (SELECT cfg_key, arg_max(cfg_value, seq) AS cfg_value FROM control_updates GROUP BY cfg_key)
+WITH cfg AS (SELECT cfg_key, cfg_value FROM control_updates
+             QUALIFY row_number() OVER (PARTITION BY cfg_key ORDER BY seq DESC) = 1)
 SELECT p.seq, p.url, c.cfg_value FROM page_views p LEFT JOIN cfg c ON p.url = c.cfg_key
 """
