@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddy.operators.events import to_millis
+from eddy.operators.scan import Running, running
 
 START = "window_start"
 END = "window_end"
@@ -128,19 +129,29 @@ def window_event_lists(df: DataFrame, key: str, size: int | str, slide: int | st
     return _with_bounds(agg, size_ms).select(START, END, key, item + "s", "n_events")
 
 
-def sessions(df: DataFrame, key: str, gap: int | str, ts_col: str = "ts") -> DataFrame:
-    """Gap-based sessions per key: a new session starts when the time since the
-    previous event is at least ``gap``; the session ends at its last event plus ``gap``.
+def sessions(df: DataFrame, key: str, gap: int | str, ts_col: str = "ts",
+             block: int | str = "1 hour") -> DataFrame:
+    """Gap-based sessions per key: a new session starts at the first event and at
+    every event at least ``gap`` after the previous one; a session ends at its
+    last event plus ``gap``.
 
-    Uses Spark's session windows, which merge sessions inside each task before
-    the shuffle, so a very active key ships a few partial sessions per task.
-    Spark joins two events exactly ``gap`` apart into one session, so the
-    window runs with ``gap`` minus one microsecond and the end is moved back.
+    Built as gaps-and-islands on the blocked prefix scan: events are first
+    counted per (key, instant), each instant gets the previous instant of its
+    key (a running maximum over earlier instants), session starts are summed
+    into session numbers, and sessions are aggregated.  Time is cut into
+    ``block``-long pieces, so a key that is active all day is spread over many
+    tasks instead of being sorted in one.
     """
     gap_us = to_millis(gap) * 1000
-    sw = F.session_window(F.col(ts_col), f"{gap_us - 1} microseconds")
-    return (df.select(key, ts_col).groupBy(key, sw.alias("s"))
-              .agg(F.count(F.lit(1)).alias("clicks"))
-              .select(key, F.col("s.start").alias("session_start"),
-                      F.timestamp_micros(F.unix_micros(F.col("s.end")) + F.lit(1)).alias("session_end"),
-                      "clicks"))
+    block_us = to_millis(block) * 1000
+    per_instant = (df.select(key, F.unix_micros(F.col(ts_col)).alias("_t"))
+                     .groupBy(key, "_t").agg(F.count(F.lit(1)).alias("_n")))
+    prev = running(per_instant, [key], ["_t"], [Running("_prev", "max", F.col("_t"))], block_us,
+                   inclusive=False)
+    starts = prev.withColumn(
+        "_new", (F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") >= gap_us)).cast("bigint"))
+    numbered = running(starts, [key], ["_t"], [Running("_sid", "sum", F.col("_new"))], block_us)
+    return (numbered.groupBy(key, "_sid")
+                    .agg(F.min("_t").alias("_s"), F.max("_t").alias("_e"), F.sum("_n").alias("clicks"))
+                    .select(key, F.timestamp_micros("_s").alias("session_start"),
+                            F.timestamp_micros(F.col("_e") + F.lit(gap_us)).alias("session_end"), "clicks"))
