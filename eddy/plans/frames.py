@@ -41,12 +41,11 @@ def frame_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return bus.parsed_events(landed)
 
 
-# Valid UTF-8 test: the bytes survive a round trip through text unchanged.
+# Deduplicated frames with their value decoded (null when not valid UTF-8) and matched.
 _FRAMES_DECODED_SQL = r"""
 d AS (SELECT topic, "partition", "offset", any_value(value) AS value, any_value("timestamp") AS ts
       FROM view_frames GROUP BY ALL),
-t AS (SELECT *, CASE WHEN value IS NOT NULL AND NOT contains(hex(value), 'NOTHING')
-                     THEN try(decode(value)) END AS txt FROM d),
+t AS (SELECT *, try(decode(value)) AS txt FROM d),
 m AS (SELECT *, regexp_extract(txt, '(?s)^WebPageAccessEvent\{userName=''([^'']*)'', url=''([^'']*)'', accessTime=(.*)\}$',
                                ['u', 'v', 't']) AS f
       FROM t WHERE regexp_full_match(txt, '(?s)WebPageAccessEvent\{userName=''([^'']*)'', url=''([^'']*)'', accessTime=(.*)\}'))
