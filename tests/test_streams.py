@@ -128,3 +128,33 @@ def test_replay_lands_every_row_once(spark, scratch):
     ssinks.run_replay(event_replay(spark, f"{scratch}/in/*.parquet", PAGE_VIEWS_SCHEMA, 2), f"{scratch}/out",
                       f"{scratch}/ck")
     assert sorted(r["seq"] for r in spark.read.parquet(f"{scratch}/out").collect()) == list(range(50))
+
+
+def _with_end_marker(spark, pv, folder, n_files):
+    """Input files plus a last file holding one far-future click, so the watermark passes every real timer."""
+    _write_batches(pv, folder, n_files)
+    end = spark.createDataFrame([(10**9, "~end", "~end", "2200-01-01 00:00:00", None)], PV)
+    end.coalesce(1).write.parquet(f"{folder}/end")
+    for name in os.listdir(f"{folder}/end"):
+        if name.endswith(".parquet"):
+            os.replace(f"{folder}/end/{name}", f"{folder}/zz-end.parquet")
+            os.utime(f"{folder}/zz-end.parquet", (1_800_000_000, 1_800_000_000))
+
+
+@pytest.mark.parametrize("periodic", [True, False])
+def test_stream_timers_equal_batch(spark, scratch, periodic):
+    from eddy.operators import timers
+    from eddy.operators.events import clicks
+    from eddy.streaming import timers as stimers
+    pv = _page_views(spark, 120)
+    _with_end_marker(spark, pv, f"{scratch}/in", 3)
+    stream = clicks(read_stream(spark, f"{scratch}/in/*.parquet", "page_views", files_per_batch=1),
+                    required=("user_name",))
+    job = stimers.periodic_reports if periodic else stimers.delayed_reports
+    out = job(stream, "user_name", "10 seconds", "1 minute")
+    ssinks.run_replay(out, f"{scratch}/out", f"{scratch}/ck")
+    got = sorted(map(tuple, spark.read.parquet(f"{scratch}/out").where("user_name <> '~end'").collect()))
+    batch_clicks = clicks(pv, required=("user_name",))
+    exp_df = (timers.periodic_reports(batch_clicks, "user_name", "10 seconds") if periodic
+              else timers.delayed_counts(batch_clicks, "user_name", "10 seconds"))
+    assert got == sorted(map(tuple, exp_df.collect()))
