@@ -1,15 +1,20 @@
 """Continuous class head-counts over a stream of change records.
 
-Each micro-batch is reduced to the latest change per key, merged into the
+Each micro-batch is reduced to the latest change per key and merged into the
 current-image tables of students and classes (deletes kept as tombstones, so
-re-running a batch or receiving an older capture late changes nothing), and
-the head-count table is rebuilt from the current images as a new version
-named by the batch id.
+re-running a batch or receiving an older capture late changes nothing).  Only
+the classes the batch can affect - the old and new class of each changed
+student and each changed class - are recounted, and their rows are merged
+into the head-count table (a class left without students becomes a
+tombstone).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eddy.operators import cdc
 from eddy.sinks.tables import merge_latest, read_current, read_state
@@ -21,23 +26,46 @@ CLASS = {"class_id": "bigint", "school_id": "bigint", "create_time": "bigint"}
 
 def run_class_counts(changes: DataFrame, state_dir: str, checkpoint: str) -> None:
     spark = changes.sparkSession
+    students_path, classes_path, counts_path = (f"{state_dir}/{n}" for n in ("students", "classes", "counts"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         b = cdc.for_tables(batch, ["student_info", "class_info"], "campus").persist()
         try:
-            merge_latest(spark, f"{state_dir}/students", cdc.latest_changes(b, "student_info", "student_id", STUDENT),
-                         ["student_id"], ["last_ts_ms", "last_seq"])
-            merge_latest(spark, f"{state_dir}/classes", cdc.latest_changes(b, "class_info", "class_id", CLASS),
-                         ["class_id"], ["last_ts_ms", "last_seq"])
+            s_changes = cdc.latest_changes(b, "student_info", "student_id", STUDENT).persist()
+            c_changes = cdc.latest_changes(b, "class_info", "class_id", CLASS)
+            # Classes whose head-count may change: the old and new class of every changed
+            # student, and every changed class.
+            before = read_state(spark, students_path)
+            touched = [s_changes.select("class_id"), c_changes.select("class_id")]
+            if before is not None:
+                touched.append(before.join(s_changes.select("student_id"), "student_id", "left_semi")
+                                     .where(~F.col("_deleted")).select("class_id"))
+            affected = reduce(DataFrame.unionByName, touched).where(F.col("class_id").isNotNull()).distinct()
+            affected = affected.checkpoint(eager=True)
+            merge_latest(spark, students_path, s_changes, ["student_id"], ["last_ts_ms", "last_seq"])
+            merge_latest(spark, classes_path, c_changes, ["class_id"], ["last_ts_ms", "last_seq"])
+            s_changes.unpersist()
         finally:
             b.unpersist()
-        students = read_current(spark, f"{state_dir}/students")
-        classes = read_current(spark, f"{state_dir}/classes")
-        counts = cdc.group_member_counts(students, classes, "class_id", ["school_id"], "students")
-        counts.write.mode("overwrite").parquet(f"{state_dir}/counts/v{int(batch_id):08d}")
+        students = read_current(spark, students_path)
+        classes = read_current(spark, classes_path)
+        if students is None or classes is None:
+            fresh = None
+        else:
+            fresh = cdc.group_member_counts(students.join(affected, "class_id", "left_semi"),
+                                            classes.join(affected, "class_id", "left_semi"),
+                                            "class_id", ["school_id"], "students")
+        rows = affected.join(fresh, "class_id", "left") if fresh is not None else affected.select(
+            "class_id", F.lit(None).cast("bigint").alias("school_id"), F.lit(None).cast("bigint").alias("students"))
+        counts = rows.select("class_id", "school_id", "students", F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
+                             F.col("students").isNull().alias("_deleted"))
+        merge_latest(spark, counts_path, counts, ["class_id"], ["batch_id"])
 
     run_until_caught_up(changes, checkpoint, "append", for_each_batch=step)
 
 
 def read_class_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_state(spark, f"{state_dir}/counts")
+    current = read_current(spark, f"{state_dir}/counts")
+    if current is None:
+        return spark.createDataFrame([], "class_id bigint, school_id bigint, students bigint")
+    return current.select("class_id", "school_id", "students")

@@ -158,3 +158,26 @@ def test_stream_timers_equal_batch(spark, scratch, periodic):
     exp_df = (timers.periodic_reports(batch_clicks, "user_name", "10 seconds") if periodic
               else timers.delayed_counts(batch_clicks, "user_name", "10 seconds"))
     assert got == sorted(map(tuple, exp_df.collect()))
+
+
+def test_class_counts_drop_emptied_and_deleted_classes(spark, scratch):
+    import json
+
+    def st(sid, cls):
+        return json.dumps({"student_id": sid, "class_id": cls, "create_time": 1})
+
+    def cl(cls):
+        return json.dumps({"class_id": cls, "school_id": 9, "create_time": 1})
+
+    S, C = "cdc.campus.student_info", "cdc.campus.class_info"
+    rows = [(0, C, "r", None, cl(1), 0), (1, C, "r", None, cl(2), 0), (2, S, "r", None, st(1, 1), 0),
+            (3, S, "r", None, st(2, 2), 0),
+            (4, S, "u", st(1, 1), st(1, 2), 10),      # class 1 is left empty
+            (5, C, "d", cl(2), None, 20),             # class 2 is deleted
+            (6, C, "c", None, cl(3), 30), (7, S, "u", st(2, 2), st(2, 3), 40)]
+    log = spark.createDataFrame(rows, "seq bigint, topic string, op string, before string, after string, ts_ms bigint")
+    _write_batches(log, f"{scratch}/in", 4)
+    stream = read_stream(spark, f"{scratch}/in/*.parquet", "change_log", files_per_batch=1)
+    scdc.run_class_counts(stream, f"{scratch}/state", f"{scratch}/ck")
+    got = sorted(map(tuple, scdc.read_class_counts(spark, f"{scratch}/state").collect()))
+    assert got == [(3, 9, 1)] == sorted(map(tuple, class_student_counts(log).collect()))
