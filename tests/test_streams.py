@@ -181,3 +181,40 @@ def test_class_counts_drop_emptied_and_deleted_classes(spark, scratch):
     scdc.run_class_counts(stream, f"{scratch}/state", f"{scratch}/ck")
     got = sorted(map(tuple, scdc.read_class_counts(spark, f"{scratch}/state").collect()))
     assert got == [(3, 9, 1)] == sorted(map(tuple, class_student_counts(log).collect()))
+
+
+def test_stateful_forms_equal_batch(spark, scratch):
+    from eddy.operators import custom, running, timers
+    from eddy.operators.events import clicks
+    from eddy.plans.custom import clicks_and_longest
+    from eddy.streaming import stateful
+    pv = _page_views(spark, 150)
+    _with_end_marker(spark, pv, f"{scratch}/in", 3)
+
+    def stream():
+        return read_stream(spark, f"{scratch}/in/*.parquet", "page_views", files_per_batch=1)
+
+    real = "user_name <> '~end'"
+    c = clicks(stream(), required=("user_name",))
+    ssinks.run_replay(stateful.count_window_mean(c.select("seq", "user_name", "ts_ms"), "user_name", "ts_ms", 5),
+                      f"{scratch}/mean", f"{scratch}/ck1")
+    batch = running.count_window_mean(clicks(pv, required=("user_name",)).select("seq", "user_name", "ts_ms"),
+                                      "user_name", "ts_ms", 5)
+    got = spark.read.parquet(f"{scratch}/mean").where(real)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+
+    vals = stream().where("user_name IS NOT NULL").select(
+        "user_name", "seq", F.lit(1).cast("bigint").alias("one"), F.length("url").cast("bigint").alias("len"))
+    ssinks.run_replay(stateful.keyed_fold(vals, "user_name", ["one", "len"], clicks_and_longest,
+                                          "clicks bigint, longest bigint"), f"{scratch}/fold", f"{scratch}/ck2")
+    bvals = pv.where("user_name IS NOT NULL").select(
+        "user_name", "seq", F.lit(1).cast("bigint").alias("one"), F.length("url").cast("bigint").alias("len"))
+    bfold = custom.keyed_fold(bvals, "user_name", ["one", "len"], clicks_and_longest, "clicks bigint, longest bigint")
+    got = spark.read.parquet(f"{scratch}/fold").where(real)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, bfold.collect()))
+
+    ssinks.run_replay(stateful.followups(clicks(stream(), required=("user_name",)), "user_name", "10 seconds",
+                                         "1 minute"), f"{scratch}/follow", f"{scratch}/ck3")
+    got = spark.read.parquet(f"{scratch}/follow").where(real)
+    exp = timers.followups(clicks(pv, required=("user_name",)), "user_name", "10 seconds")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, exp.collect()))
