@@ -130,7 +130,7 @@ def window_event_lists(df: DataFrame, key: str, size: int | str, slide: int | st
 
 
 def sessions(df: DataFrame, key: str, gap: int | str, ts_col: str = "ts",
-             block: int | str = "1 hour") -> DataFrame:
+             block: int | str = "1 hour", first: tuple[str, ...] = ()) -> DataFrame:
     """Gap-based sessions per key: a new session starts at the first event and at
     every event at least ``gap`` after the previous one; a session ends at its
     last event plus ``gap``.
@@ -141,17 +141,27 @@ def sessions(df: DataFrame, key: str, gap: int | str, ts_col: str = "ts",
     into session numbers, and sessions are aggregated.  Time is cut into
     ``block``-long pieces, so a key that is active all day is spread over many
     tasks instead of being sorted in one.
+
+    ``first`` names columns to report from each session's first event (ties at
+    the same instant go to the first of those columns, e.g. ``("seq", "url")``);
+    they come out as ``first_<name>``.
     """
     gap_us = to_millis(gap) * 1000
     block_us = to_millis(block) * 1000
-    per_instant = (df.select(key, F.unix_micros(F.col(ts_col)).alias("_t"))
-                     .groupBy(key, "_t").agg(F.count(F.lit(1)).alias("_n")))
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    if first:
+        aggs.append(F.min(F.struct(*[F.col(c) for c in first])).alias("_first"))
+    per_instant = (df.select(key, F.unix_micros(F.col(ts_col)).alias("_t"), *first)
+                     .groupBy(key, "_t").agg(*aggs))
     prev = running(per_instant, [key], ["_t"], [Running("_prev", "max", F.col("_t"))], block_us,
                    inclusive=False)
     starts = prev.withColumn(
         "_new", (F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") >= gap_us)).cast("bigint"))
     numbered = running(starts, [key], ["_t"], [Running("_sid", "sum", F.col("_new"))], block_us)
-    return (numbered.groupBy(key, "_sid")
-                    .agg(F.min("_t").alias("_s"), F.max("_t").alias("_e"), F.sum("_n").alias("clicks"))
-                    .select(key, F.timestamp_micros("_s").alias("session_start"),
-                            F.timestamp_micros(F.col("_e") + F.lit(gap_us)).alias("session_end"), "clicks"))
+    session_aggs = [F.min("_t").alias("_s"), F.max("_t").alias("_e"), F.sum("_n").alias("clicks")]
+    if first:
+        session_aggs.append(F.min(F.struct("_t", "_first")).alias("_f"))
+    out = numbered.groupBy(key, "_sid").agg(*session_aggs)
+    return out.select(key, F.timestamp_micros("_s").alias("session_start"),
+                      F.timestamp_micros(F.col("_e") + F.lit(gap_us)).alias("session_end"), "clicks",
+                      *[F.col("_f._first")[c].alias(f"first_{c}") for c in first])

@@ -200,6 +200,36 @@ FROM s GROUP BY user_name, sid
 """
 
 
+def url_bounce_rate(spark: SparkSession, data_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """Bounce rate per landing page: of the sessions (30 min gap) that start on a URL,
+    the share with a single click.
+
+    The landing URL is the URL of a session's first click (earliest event time,
+    then lowest seq); a null URL is its own landing page.
+    """
+    c = clicks(_page_views(spark, data_dir), required=("user_name",))
+    s = W.sessions(c, "user_name", gap, first=("seq", "url"))
+    return (s.groupBy(F.col("first_url").alias("landing_url"))
+             .agg(F.count(F.lit(1)).alias("sessions"), F.sum((F.col("clicks") == 1).cast("bigint")).alias("bounces"))
+             .withColumn("bounce_rate", F.col("bounces").cast("double") / F.col("sessions").cast("double")))
+
+
+URL_BOUNCE_RATE_SQL = f"""
+WITH {CLICKS_CTE},
+o AS (SELECT user_name, ts, seq, url, CASE WHEN lag(ts) OVER (PARTITION BY user_name ORDER BY ts, seq) IS NULL
+                 OR ts >= lag(ts) OVER (PARTITION BY user_name ORDER BY ts, seq) + INTERVAL 30 MINUTE
+                 THEN 1 ELSE 0 END AS new_session
+      FROM clicks WHERE user_name IS NOT NULL),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY user_name ORDER BY ts, seq
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM o),
+g AS (SELECT user_name, sid, count(*) AS clicks, (list(url ORDER BY ts, seq))[1] AS landing_url FROM s
+      GROUP BY user_name, sid)
+SELECT landing_url, count(*) AS sessions, sum(CASE WHEN clicks = 1 THEN 1 ELSE 0 END)::BIGINT AS bounces,
+       sum(CASE WHEN clicks = 1 THEN 1 ELSE 0 END)::DOUBLE / count(*) AS bounce_rate
+FROM g GROUP BY landing_url
+"""
+
+
 def render_window_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding URL counts rendered as window-count text lines (epoch-ms bounds)."""
     counts = url_sliding_counts(spark, data_dir)
