@@ -53,42 +53,53 @@ def delayed_counts(df: DataFrame, key: str, delay: int | str, ts_ms: str = "ts_m
     return out.select(key, F.timestamp_millis("fire_ms").alias("fire_time"), "pv")
 
 
-def _segment_fires(t: np.ndarray, interval_ms: int) -> list[int]:
-    fires = []
+def _segment_fires(t: np.ndarray, cum: np.ndarray, interval_ms: int) -> tuple[list[int], list[int]]:
+    fires, pvs = [], []
     i = 0
     while i < len(t):
         f = int(t[i]) + interval_ms
-        fires.append(f)
         i = int(np.searchsorted(t, f, side="right"))
-    return fires
+        fires.append(f)
+        pvs.append(int(cum[i - 1]))
+    return fires, pvs
 
 
 def _chain_batches(interval_ms: int, key: str):
-    """mapInPandas body: rows arrive sorted by (key, segment, time) within a partition.
+    """mapInPandas body: rows (key, segment, time, running count) arrive sorted by
+    (key, segment, time) within a partition.
 
     A segment split across two Arrow batches is held back and finished with
     the next batch.  Segments spanning at most one interval fire once, at
-    their first time plus the interval (vectorised); longer ones walk the
-    chain with binary search.
+    their first time plus the interval, with the segment's last running count
+    (vectorised); longer ones walk the chain with binary search.  Every click
+    at or before a fire time lies in the fire's segment or an earlier one, so
+    the running count at the last time before the fire is the report's value.
     """
     def fires_of(pdf: pd.DataFrame) -> pd.DataFrame:
         if pdf.empty:
-            return pd.DataFrame({key: pd.Series([], dtype=object), "fire_ms": pd.Series([], dtype="int64")})
-        g = pdf.groupby([key, "_seg"], sort=False)["_t"]
-        first = g.min()
-        span = g.max() - first
+            return pd.DataFrame({key: pd.Series([], dtype=object), "fire_ms": pd.Series([], dtype="int64"),
+                                 "pv": pd.Series([], dtype="int64")})
+        g = pdf.groupby([key, "_seg"], sort=False)
+        first = g["_t"].min()
+        span = g["_t"].max() - first
+        last_cum = g["_cum"].max()
         short = span <= interval_ms
         out_keys = [k for k, _ in first[short].index]
         out_fires = list((first[short] + interval_ms).astype("int64"))
+        out_pv = list(last_cum[short].astype("int64"))
         long_index = first[~short].index
         if len(long_index):
             keyed = pdf.set_index([key, "_seg"])
             rest = keyed[keyed.index.isin(long_index)]
-            for gk, rows in rest.groupby(level=[0, 1], sort=False)["_t"]:
-                fs = _segment_fires(np.sort(rows.to_numpy(dtype="int64")), interval_ms)
+            for gk, rows in rest.groupby(level=[0, 1], sort=False):
+                rows = rows.sort_values("_t")
+                fs, pvs = _segment_fires(rows["_t"].to_numpy(dtype="int64"), rows["_cum"].to_numpy(dtype="int64"),
+                                         interval_ms)
                 out_keys.extend([gk[0]] * len(fs))
                 out_fires.extend(fs)
-        return pd.DataFrame({key: out_keys, "fire_ms": np.asarray(out_fires, dtype="int64")})
+                out_pv.extend(pvs)
+        return pd.DataFrame({key: out_keys, "fire_ms": np.asarray(out_fires, dtype="int64"),
+                             "pv": np.asarray(out_pv, dtype="int64")})
 
     def run(batches):
         pending = None
@@ -113,18 +124,19 @@ def periodic_reports(df: DataFrame, key: str, interval: int | str, ts_ms: str =
     report carries the key's lifetime events up to its fire time.
 
     A gap longer than ``interval`` between two event times always re-arms, so
-    each key's timeline is cut at such gaps into independent segments and only
-    a segment's distinct event times go through the (Python) chain, one
-    sorted partition at a time.
+    each key's timeline (events counted per instant) is cut at such gaps into
+    independent segments; one prefix scan numbers the segments and keeps the
+    running event count, and only a segment's distinct instants go through the
+    (Python) chain, one sorted partition at a time.
     """
     iv = to_millis(interval)
-    times = df.select(key, F.col(ts_ms).alias("_t")).distinct()
+    times = df.groupBy(key, F.col(ts_ms).alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
     prev = running(times, [key], ["_t"], [Running("_prev", "max", F.col("_t"))], block_ms, inclusive=False)
-    starts = prev.withColumn("_new", (F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > iv)).cast("int"))
-    segs = running(starts, [key], ["_t"], [Running("_seg", "sum", F.col("_new"))], block_ms)
-    schema = f"{key} {df.schema[key].dataType.simpleString()}, fire_ms bigint"
-    fires = (segs.select(key, "_seg", "_t").repartition(key, "_seg")
+    starts = prev.withColumn("_new", (F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > iv)).cast("bigint"))
+    segs = running(starts, [key], ["_t"], [Running("_seg", "sum", F.col("_new")),
+                                            Running("_cum", "sum", F.col("_n"))], block_ms)
+    schema = f"{key} {df.schema[key].dataType.simpleString()}, fire_ms bigint, pv bigint"
+    fires = (segs.select(key, "_seg", "_t", "_cum").repartition(key, "_seg")
                  .sortWithinPartitions(key, "_seg", "_t")
                  .mapInPandas(_chain_batches(iv, key), schema))
-    out = count_at(df, fires, key, ts_ms)
-    return out.select(key, F.timestamp_millis("fire_ms").alias("fire_time"), "pv")
+    return fires.select(key, F.timestamp_millis("fire_ms").alias("fire_time"), "pv")
