@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import ms
+from clickdata import ms
 from eddy.operators import running as R
 from eddy.operators.events import clicks
 from eddy.operators.scan import Running, running

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import at
+from clickdata import at
 from eddy.plans.cdc import class_student_counts
 from eddy.sinks.batches import FolderTable, read_appended
 from eddy.streaming import cdc as scdc

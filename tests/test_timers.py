@@ -8,7 +8,7 @@ from collections import defaultdict
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import ms
+from clickdata import ms
 from eddy.operators import timers
 from eddy.operators.events import clicks
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import ms
+from clickdata import ms
 from eddy.operators import windows as W
 from eddy.operators.events import clicks
 
