@@ -54,16 +54,19 @@ def _processor(key: str, interval_ms: int, periodic: bool):
             armed_upto = t
         pending.sort()
         out_fire, out_pv = [], []
-        while pending and pending[0] <= wm:
-            fire = pending.pop(0)
-            k = bisect.bisect_right(buf, fire)
-            base += k
-            buf = buf[k:]
+        due = bisect.bisect_right(pending, wm)
+        consumed = 0
+        for fire in pending[:due]:
+            k = bisect.bisect_right(buf, fire, lo=consumed)
+            base += k - consumed
+            consumed = k
             out_fire.append(fire)
             out_pv.append(base)
+        pending = pending[due:]
+        buf = buf[consumed:]
         state.update((buf, base, pending, armed_upto, last_fire))
-        waits = ([pending[0]] if pending else []) + \
-            [t for t in buf if armed_upto is None or t > armed_upto][:1]
+        unarmed = 0 if armed_upto is None else bisect.bisect_right(buf, armed_upto)
+        waits = ([pending[0]] if pending else []) + buf[unarmed:unarmed + 1]
         if waits:
             state.setTimeoutTimestamp(max(min(waits), wm + 1))
         if out_fire:
