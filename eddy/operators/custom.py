@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from eddy.operators.events import to_millis
 from eddy.operators.windows import END, START, assign_windows
+from eddy.session import ship_package
 
 _BLOCK = "_fold_block"
 
@@ -40,6 +41,7 @@ def map_sorted_groups(df: DataFrame, keys: list[str], order: list[str],
     per group, this keeps the per-group cost at a pandas slice, which matters
     when groups are many and small.
     """
+    ship_package(df.sparkSession)
     out_schema = StructType.fromDDL(schema)
     names = out_schema.fieldNames()
 
@@ -70,12 +72,14 @@ def map_sorted_groups(df: DataFrame, keys: list[str], order: list[str],
 def apply_scalar(df: DataFrame, fn: Callable[..., pd.Series], cols: list[str], return_type: str,
                  name: str) -> DataFrame:
     """Add ``name`` = ``fn(*cols)`` computed on pandas Series (Arrow batches)."""
+    ship_package(df.sparkSession)
     udf = F.pandas_udf(fn, return_type)
     return df.withColumn(name, udf(*[F.col(c) for c in cols]))
 
 
 def apply_filter(df: DataFrame, fn: Callable[..., pd.Series], cols: list[str]) -> DataFrame:
     """Keep rows where the caller's vectorised predicate is true."""
+    ship_package(df.sparkSession)
     udf = F.pandas_udf(fn, "boolean")
     return df.where(udf(*[F.col(c) for c in cols]))
 
@@ -83,6 +87,7 @@ def apply_filter(df: DataFrame, fn: Callable[..., pd.Series], cols: list[str]) -
 def apply_table_fn(df: DataFrame, fn: Callable[[dict[str, Any]], Iterable[tuple]], schema: str,
                    cols: list[str] | None = None) -> DataFrame:
     """Zero or more output rows per input row from ``fn(row_dict)``, batch by batch."""
+    ship_package(df.sparkSession)
     src = df.select(*cols) if cols else df
     out_schema = StructType.fromDDL(schema)
     names = out_schema.fieldNames()
@@ -176,6 +181,7 @@ def window_aggregate(df: DataFrame, key: str, size: int | str, slide: int | str
     are combined with ``merge`` and finished with ``result``.  A group's
     reduce input is one small accumulator per task, whatever the key's size.
     """
+    ship_package(df.sparkSession)
     size_ms = to_millis(size)
     key_type = df.schema[key].dataType.simpleString()
     windowed = assign_windows(df.select(key, ms_col, *cols), size, slide, ms_col, out="_ws")
@@ -233,6 +239,7 @@ def enrich_partitions(df: DataFrame, setup: Callable[[], Any], fn: Callable[[Any
                       schema: str, teardown: Callable[[Any], None] | None = None,
                       cols: list[str] | None = None) -> DataFrame:
     """Map rows with a resource opened once per task and closed after its last batch."""
+    ship_package(df.sparkSession)
     src = df.select(*cols) if cols else df
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from eddy.operators.events import to_millis
 from eddy.operators.scan import Running, running
+from eddy.session import ship_package
 
 TIME_BLOCK_MS = 3_600_000
 
@@ -129,6 +130,7 @@ def periodic_reports(df: DataFrame, key: str, interval: int | str, ts_ms: str =
     running event count, and only a segment's distinct instants go through the
     (Python) chain, one sorted partition at a time.
     """
+    ship_package(df.sparkSession)
     iv = to_millis(interval)
     times = df.groupBy(key, F.col(ts_ms).alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
     prev = running(times, [key], ["_t"], [Running("_prev", "max", F.col("_t"))], block_ms, inclusive=False)

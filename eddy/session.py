@@ -89,3 +89,36 @@ def is_local(path: str) -> bool:
 def ensure_local_dir(path: str) -> None:
     if is_local(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session's application.
+
+    Operators that run Python over Arrow batches pickle references to functions
+    of this package; workers must be able to import it.  When the package is
+    not installed on the executors (or passed with ``--py-files``), it is
+    zipped once per application into the shared folder and added with
+    ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = shared_dir(spark)
+    folder = local_path(f"{base}/pyfiles/{app}") if is_local(base) else tempfile.mkdtemp(prefix="eddy-pyfiles-")
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, "eddy.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

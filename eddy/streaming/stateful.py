@@ -17,6 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from eddy.operators.events import to_millis
+from eddy.session import ship_package
 
 
 def followups(clicks: DataFrame, key: str, delay: int | str = "10 seconds",
@@ -34,6 +35,7 @@ def followups(clicks: DataFrame, key: str, delay: int | str = "10 seconds",
 
 def count_window_mean(rows: DataFrame, key: str, value: str, n: int, order: str = "seq") -> DataFrame:
     """Mean of ``value`` over each run of ``n`` consecutive rows of a key, emitted when the run completes."""
+    ship_package(rows.sparkSession)
     key_type = rows.schema[key].dataType.simpleString()
 
     def step(keys: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -59,6 +61,7 @@ def count_window_mean(rows: DataFrame, key: str, value: str, n: int, order: str
 def keyed_fold(rows: DataFrame, key: str, value_cols: list[str], fn: Callable[[tuple, tuple], tuple],
                schema: str, order: str = "seq") -> DataFrame:
     """Fold each key's rows with the caller's binary function, emitting every step (state: the accumulator)."""
+    ship_package(rows.sparkSession)
     key_type = rows.schema[key].dataType.simpleString()
     order_type = rows.schema[order].dataType.simpleString()
     names = StructType.fromDDL(schema).fieldNames()

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eddy.operators.events import to_millis
+from eddy.session import ship_package
 
 STATE_SCHEMA = "buf array<bigint>, base bigint, pending array<bigint>, armed_upto bigint, last_fire bigint"
 
@@ -76,6 +77,7 @@ def _processor(key: str, interval_ms: int, periodic: bool):
 
 
 def _reports(clicks: DataFrame, key: str, interval: int | str, delay: str, periodic: bool) -> DataFrame:
+    ship_package(clicks.sparkSession)
     iv = to_millis(interval)
     key_type = clicks.schema[key].dataType.simpleString()
     events = clicks.withWatermark("ts", delay).select(key, "ts", F.unix_millis("ts").alias("_t"))
