@@ -13,8 +13,8 @@ MARGIN = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
 
 def line_key(line: Column) -> Column:
-    """Lines are the same if they are so without outer white space and letter case; blank lines have none."""
-    bare = F.lower(F.regexp_replace(line, r"^\s+|\s+$", ""))
+    """Lines are the same if they are so without outer blanks and letter case; blank lines have none."""
+    bare = F.lower(F.btrim(line, F.lit(" \t\r")))
     return F.when(bare != "", F.xxhash64(bare))
 
 
@@ -46,7 +46,8 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, max_share: float =
     """
     row_key = F.xxhash64(F.col(id_col), F.col(text_col))
     keys = F.array_compact(F.array_distinct(F.transform(F.split(text_col, "\n"), line_key)))
-    lines = docs.select(row_key.alias("row"), F.col(site_col).cast("string").alias("site"), F.explode(keys).alias("line"))
+    lines = stored(docs.select(row_key.alias("row"), F.col(site_col).cast("string").alias("site"),
+                               F.explode(keys).alias("line")), "line-keys")
     spread = stored(line_spread(lines.where("site is not null").select("line", "site"), min_sites), "spread-lines")
     found = (lines.select("row", "line").join(spread, "line").groupBy("row")
              .agg(F.collect_set("line").alias("spread")))
