@@ -22,6 +22,8 @@ from eddy.session import ship_package
 SHARD_ROWS, PIVOTS = 2_000, 64
 #: Neighbours looked at and kept for a vector in a shard, steps that a search goes on at least, and its width.
 CANDIDATES, DEGREE, BEAM = 64, 16, 12
+#: Pairs of vectors compared at once.
+PAIRS = 100_000
 #: A neighbour is dropped if one kept before is closer to it by this factor than the vector itself.
 ALPHA = 1.2
 
@@ -82,7 +84,8 @@ def search(x: np.ndarray, lists: list[np.ndarray], start: int, least: float) ->
     found = [np.stack([rows, np.full(n, start)])[:, score[:, 0] >= least]]
 
     def look(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        cos = np.einsum("ij,ij->i", x[a], x[b])
+        cos = np.concatenate([np.zeros(0)] + [np.einsum("ij,ij->i", x[a[i:i + PAIRS]], x[b[i:i + PAIRS]])
+                                              for i in range(0, len(a), PAIRS)])
         found.append(np.stack([a, b])[:, cos >= least])
         return cos
 
@@ -106,7 +109,7 @@ def search(x: np.ndarray, lists: list[np.ndarray], start: int, least: float) ->
     found = [ring]
     while ring.shape[1]:  # widen over all neighbours of what is similar
         grown = len(found)
-        for part in np.array_split(ring, ring.shape[1] // 200_000 + 1, axis=1):
+        for part in np.array_split(ring, ring.shape[1] * table.shape[1] // (20 * PAIRS) + 1, axis=1):
             a, b = np.repeat(part[0], table.shape[1]), table[part[1]].ravel()
             fresh = ~seen[a, b]
             a, b = np.divmod(np.unique(a[fresh] * n + b[fresh]), n)
@@ -131,7 +134,9 @@ def _build(table: pa.Table) -> pa.Table:
     kept = neighbour_lists(x, np.random.default_rng(len(x)))
     a, b = np.nonzero(kept >= 0)
     links = np.stack([a, kept[a, b]])
-    links = np.concatenate([links, links[::-1]], axis=1)  # both ways
+    back = links[::-1, np.argsort(links[1], kind="stable")]  # both ways, but a vector that many choose keeps a few
+    nth = np.arange(back.shape[1]) - np.searchsorted(back[0], back[0])
+    links = np.concatenate([links, back[:, nth < DEGREE]], axis=1)
     return pa.table([ids[links[0]], ids[links[1]]], names=["id", "neighbour"])
 
 

@@ -46,12 +46,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         number("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"), F.col("type").alias("record_type"),
         number("refers_to").alias("refers_to")), "archive-records")
+    responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
     # A revisit record holds no payload: its facts are those of the response that it names.
-    full = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"),
-                                                            *(F.col(c).alias(f"full_{c}") for c in ("payload_bytes", "payload_digest")))
-    return records.join(full.dropDuplicates(["refers_to"]), "refers_to", "left").select(
-        "page_id", *(F.coalesce(f"full_{c}", c).alias(c) for c in ("payload_bytes", "payload_digest")),
-        "record_type", "refers_to")
+    named = stored(responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+                   .dropDuplicates(["refers_to"]), "archive-responses")
+    full = revisits.drop("payload_bytes", "payload_digest").join(named, "refers_to")
+    return responses.unionByName(full)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
