@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions.render import render_event
 from eddy.session import ensure_utc, run_dir
-from eddy.sinks.batches import FolderTable, JdbcTable, read_appended
+from eddy.sinks.batches import FolderTable, JdbcTable, read_appended, run_of
 from eddy.sinks.files import hour_bucket, match_back, read_rolling_lines, write_rolling_lines
 from eddy.streaming import cdc as scdc
 from eddy.streaming import clicks as sclicks
@@ -70,7 +70,7 @@ def jdbc_click_append(spark: SparkSession, data_dir: str, target: JdbcTable | Fo
     tgt = target or FolderTable(f"{base}/table")
     stream = table_stream(spark, data_dir, "page_views").select("user_name", "url")
     ssinks.run_appends(stream, tgt, f"{base}/ck")
-    return read_appended(spark, tgt).select("user_name", "url")
+    return read_appended(spark, tgt, run_of(f"{base}/ck")).select("user_name", "url")
 
 
 def table_append(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

@@ -61,6 +61,9 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
     if not path:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="eddy-")
         spark.conf.set(_CHECKPOINT_KEY, path)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -73,6 +76,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reaches."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local folders can be used with os functions."""
     if path.startswith("file://"):

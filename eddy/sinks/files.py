@@ -18,7 +18,8 @@ def write_rolling_lines(df: DataFrame, path: str, line: str = "line", bucket: st
     """Write ``line`` as UTF-8 text, one folder per ``bucket``, at most ``max_records`` per file.
 
     Files become visible only when the job commits (Spark's file commit
-    protocol), so readers never see half-written parts.
+    protocol), so readers never see half-written parts.  A value that itself
+    holds a line feed reads back as several lines.
     """
     (df.select(line, bucket).write.mode("errorifexists").partitionBy(bucket)
        .option("maxRecordsPerFile", str(max_records)).option("encoding", "UTF-8").text(path))
@@ -26,7 +27,7 @@ def write_rolling_lines(df: DataFrame, path: str, line: str = "line", bucket: st
 
 def read_rolling_lines(spark: SparkSession, path: str, bucket: str = "bucket") -> DataFrame:
     """Lines written by ``write_rolling_lines`` with their bucket folder and file name."""
-    raw = spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
+    raw = spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
     return raw.withColumn(bucket, F.regexp_extract("file", rf"/{bucket}=([^/]+)/[^/]+$", 1))
 
 

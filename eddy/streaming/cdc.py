@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.operators import cdc
+from eddy.session import path_exists
 from eddy.sinks.tables import merge_latest, read_current, read_state
 from eddy.streaming.runner import run_until_caught_up
 
@@ -29,19 +30,23 @@ def run_class_counts(changes: DataFrame, state_dir: str, checkpoint: str) -> Non
     students_path, classes_path, counts_path = (f"{state_dir}/{n}" for n in ("students", "classes", "counts"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        noted = f"{state_dir}/affected/batch_id={int(batch_id)}"
         b = cdc.for_tables(batch, ["student_info", "class_info"], "campus").persist()
         try:
             s_changes = cdc.latest_changes(b, "student_info", "student_id", STUDENT).persist()
             c_changes = cdc.latest_changes(b, "class_info", "class_id", CLASS)
             # Classes whose head-count may change: the old and new class of every changed
-            # student, and every changed class.
+            # student, and every changed class.  They are written down before any merge, since
+            # a retried batch no longer finds the old class of a student it has merged.
             before = read_state(spark, students_path)
             touched = [s_changes.select("class_id"), c_changes.select("class_id")]
             if before is not None:
                 touched.append(before.join(s_changes.select("student_id"), "student_id", "left_semi")
                                      .where(~F.col("_deleted")).select("class_id"))
             affected = reduce(DataFrame.unionByName, touched).where(F.col("class_id").isNotNull()).distinct()
-            affected = affected.checkpoint(eager=True)
+            if not path_exists(spark, f"{noted}/_SUCCESS"):
+                affected.write.mode("overwrite").parquet(noted)
+            affected = spark.read.schema("class_id bigint").parquet(noted)
             merge_latest(spark, students_path, s_changes, ["student_id"], ["last_ts_ms", "last_seq"])
             merge_latest(spark, classes_path, c_changes, ["class_id"], ["last_ts_ms", "last_seq"])
             s_changes.unpersist()

@@ -15,16 +15,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.sinks.batches import FolderTable, append_batch
+from eddy.session import path_exists
+from eddy.sinks.batches import FolderTable, append_batch, read_appended
 from eddy.sources import bus
 from eddy.streaming.runner import run_until_caught_up
 
 
 def _seen_before(spark: SparkSession, seen: FolderTable, batch: DataFrame, batch_id: int) -> DataFrame | None:
-    try:
-        landed = seen.read(spark).where(F.col("batch_id") < batch_id)
-    except Exception:  # nothing landed yet
+    if not path_exists(spark, seen.path):
         return None
+    landed = seen.read(spark).where(F.col("batch_id") < batch_id)
     ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
     conds = [(F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
              & F.col("offset").between(r["lo"], r["hi"]) for r in ranges.collect()]
@@ -54,4 +54,4 @@ def run_frame_ingest(frames: DataFrame, out_dir: str, checkpoint: str) -> None:
 
 
 def read_landed(spark: SparkSession, out_dir: str) -> DataFrame:
-    return FolderTable(f"{out_dir}/clicks").read(spark).drop("batch_id")
+    return read_appended(spark, FolderTable(f"{out_dir}/clicks"))

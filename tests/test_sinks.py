@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from eddy.functions.render import render_event
-from eddy.sinks.batches import FolderTable, append_batch, read_appended
+from eddy.sinks.batches import FolderTable, append_batch, read_appended, run_of
 from eddy.sinks.files import hour_bucket, match_back, read_rolling_lines, write_rolling_lines
 from eddy.sources.files import text_scan
 from eddy.streaming import sinks as ssinks
@@ -63,3 +63,22 @@ def test_table_append_resumes_without_repeats(spark, scratch):
         stream = read_stream(spark, f"{scratch}/in", "page_views")
         ssinks.run_table_append(stream, "clicks_archive_test", PAGE_VIEWS_SCHEMA, f"{scratch}/table", f"{scratch}/ck")
     assert spark.table("clicks_archive_test").count() == 10
+    ssinks.run_table_append(read_stream(spark, f"{scratch}/in", "page_views"), "clicks_archive_test", PAGE_VIEWS_SCHEMA,
+                            f"{scratch}/table", f"{scratch}/other-ck")
+    assert spark.table("clicks_archive_test").count() == 20
+
+
+def test_appends_of_two_runs_add_up(spark, scratch):
+    target = FolderTable(f"{scratch}/visits")
+    for run, n in (("a", 10), ("b", 4)):
+        spark.createDataFrame([(i, run, "./x", None, None) for i in range(n)], PAGE_VIEWS_SCHEMA).write.parquet(f"{scratch}/{run}")
+        for _ in range(2):  # a restart adds nothing
+            ssinks.run_appends(read_stream(spark, f"{scratch}/{run}", "page_views"), target, f"{scratch}/ck-{run}")
+    assert read_appended(spark, target).count() == 14
+    assert read_appended(spark, target, run_of(f"{scratch}/ck-b")).count() == 4
+
+
+def test_lines_and_file_names_are_exact(spark, tmp_path):
+    (tmp_path / "a b+é%.txt").write_text("x\ry\n last \n", newline="")
+    assert sorted(map(tuple, text_scan(spark, str(tmp_path)).collect())) == [
+        ("a b+é%.txt", 1, "x\ry"), ("a b+é%.txt", 2, " last ")]

@@ -218,3 +218,44 @@ def test_stateful_forms_equal_batch(spark, scratch):
     got = spark.read.parquet(f"{scratch}/follow").where(real)
     exp = timers.followups(clicks(pv, required=("user_name",)), "user_name", "10 seconds")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, exp.collect()))
+
+
+def test_class_counts_survive_a_stop_between_merges(spark, scratch, monkeypatch):
+    import json
+
+    def row(seq, table, image, op="r"):
+        return seq, f"cdc.campus.{table}", op, None, json.dumps(image), seq
+
+    rows = [row(0, "class_info", {"class_id": 1, "school_id": 9}), row(1, "class_info", {"class_id": 2, "school_id": 9}),
+            row(2, "student_info", {"student_id": 1, "class_id": 1}), row(3, "student_info", {"student_id": 2, "class_id": 1}),
+            row(4, "student_info", {"student_id": 2, "class_id": 2}, "u"), row(5, "teacher_info", {"teacher_id": 1}, "u")]
+    log = spark.createDataFrame(rows, "seq bigint, topic string, op string, before string, after string, ts_ms bigint")
+    _write_batches(log, f"{scratch}/in", 2)
+    merge, calls = scdc.merge_latest, []
+
+    def run():
+        scdc.run_class_counts(read_stream(spark, f"{scratch}/in/*.parquet", "change_log", files_per_batch=1),
+                              f"{scratch}/state", f"{scratch}/ck")
+
+    for stop in (4, 5, 6):  # each merge of the second micro-batch
+        def stopped(*args, stop=stop):
+            calls.append(1)
+            if len(calls) == stop:
+                raise RuntimeError("stopped for the test")
+            merge(*args)
+
+        calls.clear()
+        monkeypatch.setattr(scdc, "merge_latest", stopped if stop == 4 else (lambda *a, n=stop - 3: _stop_at(n, calls, merge, a)))
+        with pytest.raises(Exception):
+            run()
+    monkeypatch.setattr(scdc, "merge_latest", merge)
+    run()
+    got = sorted(map(tuple, scdc.read_class_counts(spark, f"{scratch}/state").collect()))
+    assert got == sorted(map(tuple, class_student_counts(log).collect())) == [(1, 9, 1), (2, 9, 1)]
+
+
+def _stop_at(n, calls, merge, args):
+    calls.append(1)
+    if len(calls) == n:
+        raise RuntimeError("stopped for the test")
+    merge(*args)
