@@ -49,8 +49,9 @@ def map_sorted_groups(df: DataFrame, keys: list[str], order: list[str],
         rows: list[tuple] = []
         if not pdf.empty:
             for k, g in pdf.groupby(keys, sort=False, dropna=False):
-                rows.extend(fn(k if isinstance(k, tuple) else (k,), g))
-        return pd.DataFrame.from_records(rows, columns=names)
+                k = k if isinstance(k, tuple) else (k,)
+                rows.extend(fn(tuple(None if pd.isna(v) else v for v in k), g))
+        return pd.DataFrame(rows, columns=names, dtype=object)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending = None
@@ -149,7 +150,9 @@ def keyed_fold(df: DataFrame, key: str, value_cols: list[str], fn: Callable[[tup
             out.append((k[0], o, *acc))
         return out
 
-    joined = blocked.join(starts, on=[key, _BLOCK])
+    starts = starts.select(F.col(key).alias("_key"), F.col(_BLOCK).alias("_block"), "_start")
+    joined = (blocked.join(starts, F.col(key).eqNullSafe(F.col("_key")) & (F.col(_BLOCK) == F.col("_block")))
+              .drop("_key", "_block"))
     return map_sorted_groups(joined, [key, _BLOCK], [order], steps, f"{key} {key_type}, {order} {order_type}, {schema}")
 
 

@@ -61,3 +61,14 @@ def test_resource_opened_once_per_task(spark):
     df = spark.createDataFrame([(0, "./item/7"), (1, "./HOME"), (2, None), (3, "./x")], "seq bigint, url string")
     out = custom.enrich_partitions(df.coalesce(1), open_sections, tag_sections, "seq bigint, url string, section string")
     assert [r["section"] for r in out.orderBy("seq").collect()] == ["catalog", "home", "other", "other"]
+
+
+def test_null_keys_are_one_key_in_every_host(spark):
+    rows = [(0, "a", 1), (1, None, 2), (2, "a", 3), (3, None, 4)]
+    for some in (rows, [r for r in rows if r[1] is None]):
+        df = spark.createDataFrame(some, "seq long, k string, ts_ms long")
+        folded = custom.keyed_fold(df, "k", ["ts_ms"], lambda a, b: (a[0] + b[0],), "total long", block_size=2).collect()
+        assert {(r["seq"], r["k"], r["total"]) for r in folded} == {
+            (s, k, sum(v for t, j, v in some if j == k and t <= s)) for s, k, _ in some}
+        applied = custom.window_apply(df, "k", 10, None, lambda k, a, b, g: [(k, len(g))], "k string, n long", ["seq"]).collect()
+        assert {tuple(r) for r in applied} == {(k, 2) for _, k, _ in some}
