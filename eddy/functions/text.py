@@ -41,7 +41,7 @@ def java_split_spaces(line: str | Column) -> Column:
     inside tokens.
     """
     v = _col(line)
-    stripped = F.regexp_replace(v, " +$", "")
+    stripped = F.rtrim(v)
     return (F.when(v == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, " ", -1)))

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from eddy.functions.cdc import clean_image, image_field, op_word, row_image, topic_part
 
 
+TOPIC_PREFIX = "cdc"
+
+
 def normalize(records: DataFrame) -> DataFrame:
     """Uniform change table: db, table_name, images without null fields, operation word."""
     return records.select(
@@ -26,11 +29,13 @@ def normalize(records: DataFrame) -> DataFrame:
 
 
 def for_tables(records: DataFrame, tables: list[str], db: str | None = None) -> DataFrame:
-    """Change records of the listed tables (and database); filters on the topic string."""
-    cond = topic_part("topic", 2).isin(*tables)
+    """Change records of the listed tables, of database ``db`` if given.
+
+    With a database the whole topic is compared, which reaches the scan as a filter.
+    """
     if db is not None:
-        cond = cond & (topic_part("topic", 1) == db)
-    return records.where(cond)
+        return records.where(F.col("topic").isin(*(f"{TOPIC_PREFIX}.{db}.{t}" for t in tables)))
+    return records.where(topic_part("topic", 2).isin(*tables))
 
 
 def snapshot_and_tail(records: DataFrame, tables: list[str], db: str | None = None) -> DataFrame:
@@ -48,21 +53,21 @@ def snapshot_and_tail(records: DataFrame, tables: list[str], db: str | None = No
     return snap.select(*cols).unionByName(tail.select(*cols))
 
 
-def versions(records: DataFrame, table: str, fields: dict[str, str]) -> DataFrame:
+def versions(records: DataFrame, table: str, fields: dict[str, str], db: str | None = None) -> DataFrame:
     """Typed rows from ``after`` of every non-delete change of ``table`` (one per record)."""
-    rows = records.where((topic_part("topic", 2) == table) & F.col("op").isin("r", "c", "u"))
+    rows = for_tables(records, [table], db).where(F.col("op").isin("r", "c", "u"))
     parsed = F.from_json("after", "struct<" + ",".join(f"{k}:{t}" for k, t in fields.items()) + ">")
     return rows.select("seq", parsed.alias("_img")).select("seq", *[F.col(f"_img.{k}").alias(k) for k in fields])
 
 
-def latest_images(records: DataFrame, table: str, key: str) -> DataFrame:
+def latest_images(records: DataFrame, table: str, key: str, db: str | None = None) -> DataFrame:
     """Latest change per primary key of ``table``: key, op, image, seq, ts_ms.
 
     The key comes from ``after``, or from ``before`` for a delete; records
     whose image lacks the key share one null key, as a SQL grouping would.
     Repeated captures of one change change nothing.
     """
-    rows = records.where(topic_part("topic", 2) == table)
+    rows = for_tables(records, [table], db)
     img = row_image("after", "before", "op")
     keyed = rows.select(image_field(img, key).alias(key),
                         F.struct("ts_ms", "seq", "op", "after").alias("_v"))

@@ -1,13 +1,10 @@
-"""Lookup joins against small, size-checked tables."""
+"""Lookup joins against small tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest configuration (rows) that is shipped whole to every task.
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def latest_settings(updates: DataFrame, key: str = "cfg_key", value: str = "cfg_value",
                     order: str = "seq") -> DataFrame:
@@ -16,24 +13,12 @@ def latest_settings(updates: DataFrame, key: str = "cfg_key", value: str = "cfg_
                    .select(key, F.col("_l.v").alias(value)))
 
 
-def broadcast_if_small(spark: SparkSession, df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the table's row count against ``max_rows``.
-
-    Above the bound the table is joined by shuffle instead (and adaptive
-    execution may still broadcast it if its measured size turns out small).
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def config_lookup(spark: SparkSession, events: DataFrame, updates: DataFrame, on: str,
-                  key: str = "cfg_key", value: str = "cfg_value", order: str = "seq",
-                  max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def config_lookup(events: DataFrame, updates: DataFrame, on: str, key: str = "cfg_key", value: str = "cfg_value",
+                  order: str = "seq") -> DataFrame:
     """Attach the current setting of ``events[on]`` (exact match) to every event.
 
-    The configuration (one row per key) is computed once and shared with every
-    task when it is small enough, so the large event side is never shuffled.
+    Adaptive execution broadcasts the settings (one row per key) when their measured size
+    allows it, and splits hot keys otherwise.
     """
-    cfg = latest_settings(updates, key, value, order).persist()
-    cfg_side = broadcast_if_small(spark, cfg, max_rows)
-    return events.join(cfg_side, events[on] == cfg_side[key], "left").drop(key)
+    settings = latest_settings(updates, key, value, order)
+    return events.join(settings, events[on] == settings[key], "left").drop(key)

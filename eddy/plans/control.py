@@ -14,7 +14,7 @@ def broadcast_config_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     pv = read_table(spark, data_dir, "page_views").select("seq", "url")
     updates = read_table(spark, data_dir, "control_updates")
-    return config_lookup(spark, pv, updates, "url").select("seq", "url", "cfg_value")
+    return config_lookup(pv, updates, "url").select("seq", "url", "cfg_value")
 
 
 BROADCAST_CONFIG_LOOKUP_SQL = """

@@ -176,17 +176,18 @@ def route_outputs(spark: SparkSession, data_dir: str, late_after: str = "5 secon
     pv = with_event_time(_pv(spark, data_dir))
     delay = to_millis(late_after)
     routed = etl.route(pv, [("bad", F.col("ts").isNull()),
-                            ("late", F.unix_millis("arrival_ts") - F.col("ts_ms") > delay)], "main")
+                            ("late", F.unix_micros("arrival_ts") - F.col("ts_ms") * 1000 > delay * 1000)], "main")
     target = out_dir or run_dir(spark, "route_outputs")
-    (routed.drop("ts", "ts_ms").write.mode("errorifexists").partitionBy("route").parquet(target))
-    back = spark.read.parquet(target)
+    routed = routed.drop("ts", "ts_ms")
+    routed.write.mode("errorifexists").partitionBy("route").parquet(target)
+    back = spark.read.schema(routed.schema).parquet(target)
     return back.select("seq", "route", "user_name")
 
 
 ROUTE_OUTPUTS_SQL = f"""
 WITH t AS (SELECT seq, user_name, arrival_ts, {TS_EXPR} AS ts FROM page_views)
 SELECT seq, CASE WHEN ts IS NULL THEN 'bad'
-                 WHEN epoch_us(arrival_ts) // 1000 - epoch_ms(ts) > 5000 THEN 'late' ELSE 'main' END AS route,
+                 WHEN epoch_us(arrival_ts) - epoch_ms(ts) * 1000 > 5000000 THEN 'late' ELSE 'main' END AS route,
        user_name FROM t
 """
 
@@ -203,7 +204,7 @@ def click_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     target = out_dir or run_dir(spark, "click_log_ingest")
     staged = pv.withColumn("status", F.when(F.col("ts").isNotNull(), "clicks").otherwise("quarantine"))
     staged.write.mode("errorifexists").partitionBy("status").parquet(f"{target}/landing")
-    landed = spark.read.parquet(f"{target}/landing")
+    landed = spark.read.schema(staged.schema).parquet(f"{target}/landing")
     return (landed.where(F.col("status") == "clicks")
                   .select("seq", "user_name", "url", "ts", "ts_ms", "arrival_ts"))
 

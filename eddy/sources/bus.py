@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 # A rendered click event; user and url are quoted and free of quotes, the time runs to the closing brace.
-EVENT_PATTERN = r"(?s)^WebPageAccessEvent\{userName='([^']*)', url='([^']*)', accessTime=(.*)\}$"
+EVENT_PATTERN = r"(?s)^WebPageAccessEvent\{userName='([^']*)', url='([^']*)', accessTime=(.*)\}\z"
 
 
 def kafka_ingest(spark: SparkSession, servers: str, topic: str, starting: str = "latest",

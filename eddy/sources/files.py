@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -14,8 +14,8 @@ def text_scan(spark: SparkSession, folder: str) -> DataFrame:
     plus the line counts of the file's earlier splits (a small per-split
     summary), where a split is identified by its start offset in the file.
     """
-    raw = (spark.read.option("recursiveFileLookup", "true").text(folder)
-           .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_file"),
+    raw = (spark.read.option("recursiveFileLookup", "true").text(folder, lineSep="\n")
+           .select(F.col("value").alias("line"), _decoded(F.col("_metadata.file_path")).alias("_file"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_pos")))
     local = raw.withColumn("_rk", F.row_number().over(Window.partitionBy("_file", "_block").orderBy("_pos")))
@@ -28,6 +28,11 @@ def text_scan(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select(rel.alias("path"), (F.col("_off") + F.col("_rk")).cast("bigint").alias("line_no"), "line")
 
 
+def _decoded(path: Column) -> Column:
+    """A file path without percent-encoding; a plus sign stays one."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def _strip_scheme(path: str) -> str:
     for prefix in ("file://", "file:"):
         if path.startswith(prefix):

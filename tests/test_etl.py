@@ -72,7 +72,26 @@ def test_config_lookup_latest_setting_wins(spark):
     events = spark.createDataFrame([(0, "./home"), (1, "./HOME"), (2, None), (3, "./cart")], "seq bigint, url string")
     updates = spark.createDataFrame([(0, "./home", 1), (5, "./home", 7), (2, "./cart", 3), (9, "./cart", None)],
                                     "seq bigint, cfg_key string, cfg_value bigint")
-    out = {r["seq"]: r["cfg_value"] for r in config_lookup(spark, events, updates, "url").collect()}
+    found = config_lookup(events, updates, "url")
+    out = {r["seq"]: r["cfg_value"] for r in found.collect()}
     assert out == {0: 7, 1: None, 2: None, 3: None}
-    plan = config_lookup(spark, events, updates, "url")._jdf.queryExecution().executedPlan().toString()
+    plan = found._jdf.queryExecution().executedPlan().toString()  # as it ran
     assert "Broadcast" in plan
+
+
+def test_an_empty_log_gives_empty_outputs(spark, scratch):
+    from eddy.plans import etl as jobs
+    from eddy.tables import PAGE_VIEWS_SCHEMA
+    spark.createDataFrame([], PAGE_VIEWS_SCHEMA).write.parquet(f"{scratch}/page_views.parquet")
+    assert jobs.route_outputs(spark, scratch).count() == jobs.click_log_ingest(spark, scratch).count() == 0
+
+
+def test_late_means_more_than_five_seconds_to_the_microsecond(spark, scratch):
+    import datetime as dt
+
+    from eddy.plans import etl as jobs
+    from eddy.tables import PAGE_VIEWS_SCHEMA
+    utc = dt.timezone.utc
+    rows = [(i, "u", "./x", "2024-03-11 00:00:00", dt.datetime(2024, 3, 11, 0, 0, 5, us, utc)) for i, us in enumerate([0, 500])]
+    spark.createDataFrame(rows, PAGE_VIEWS_SCHEMA).write.parquet(f"{scratch}/page_views.parquet")
+    assert {r["seq"]: r["route"] for r in jobs.route_outputs(spark, scratch).collect()} == {0: "main", 1: "late"}

@@ -20,3 +20,11 @@ def test_decode_and_quarantine(spark):
     assert parsed == {0: ("u1", "./home", "2024-03-11 00:00:01"), 1: (None, None, None),
                       7: ("Zoë", "./a?q=1}", "x")}
     assert sorted(r["offset"] for r in bus.rejected_frames(decoded).collect()) == [2, 3, 4, 5, 6]
+
+
+def test_a_value_with_a_trailing_newline_is_rejected(spark):
+    good = "WebPageAccessEvent{userName='u', url='./a', accessTime=t}"
+    rows = [("web", 0, i, None, v.encode(), None) for i, v in enumerate([good, good + "\n"])]
+    frames = spark.createDataFrame(rows, "topic string, partition int, offset bigint, key binary, value binary, "
+                                         "timestamp timestamp")
+    assert [r["offset"] for r in bus.rejected_frames(bus.decode_frames(frames)).collect()] == [1]

@@ -120,3 +120,9 @@ def test_change_images(spark):
     assert out[1][2] == "DELETE"
     assert json.loads(out[1][3]) == {"student_id": 2, "create_time": 1.5}
     assert json.loads(out[1][4]) == {}
+
+
+def test_only_trailing_spaces_are_dropped_before_a_split(spark):
+    lines = {"foo \u2028": ["foo", "\u2028"], "a \r": ["a", "\r"], "a \x85": ["a", "\x85"], "a  b  ": ["a", "", "b"]}
+    df = spark.createDataFrame([(x,) for x in lines], "v string").select("v", java_split_spaces("v").alias("t"))
+    assert {r["v"]: r["t"] for r in df.collect()} == lines
