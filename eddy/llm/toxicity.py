@@ -21,11 +21,11 @@ from eddy.llm.shingles import mix
 from eddy.llm.storage import stored
 from eddy.session import ship_package
 
-#: Lengths of the n-grams in characters, and log2 of the slots that they hash to.
+#: Lengths of the n-grams in characters, and log2 of the slots that they hash to; each length has its own quarter.
 LENGTHS = (3, 4, 5, 6)
 SLOT_BITS = 22
 #: Characters worked on at once; a longer single text is worked on alone.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,8 @@ def _gram_slots(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         ahead[:len(chars) - n + 1] = chars[n - 1:]
         rolling = rolling * np.uint64(0x9E3779B97F4A7C15) + ahead + np.uint64(1)
         if n in LENGTHS:
-            yield mix(rolling + np.uint64(n)) >> np.uint64(64 - SLOT_BITS), np.where(left >= n, row, -1)
+            slots = (mix(rolling) >> np.uint64(66 - SLOT_BITS)).astype(np.int64)
+            yield slots + (LENGTHS.index(n) << (SLOT_BITS - 2)), np.where(left >= n, row, -1)
 
 
 def _small_chunks(texts: pa.Array) -> Iterator[list[str]]:
@@ -71,8 +72,10 @@ def present_slots(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.n
     with np.errstate(over="ignore"):
         for slots, row in _gram_slots(texts):
             hit = table[slots] & (row >= 0)
-            found.append(np.unique((row[hit] << SLOT_BITS) | slots[hit].astype(np.int64)))
-    pairs = np.unique(np.concatenate(found))
+            pairs = (row[hit] << SLOT_BITS) | slots[hit]
+            pairs.sort()
+            found.append(pairs[np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)]])
+    pairs = np.concatenate(found)
     return pairs >> SLOT_BITS, pairs & ((1 << SLOT_BITS) - 1)
 
 
@@ -85,7 +88,7 @@ def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in _small_chunks(batch.column(0)):
             row, slot = present_slots(texts, every)
             for label in (0, 1):
-                counts[label] += np.bincount(slot[toxic[at:at + len(texts)][row] == label], minlength=1 << SLOT_BITS)
+                np.add.at(counts[label], slot[toxic[at:at + len(texts)][row] == label], 1)
             at += len(texts)
     found = np.flatnonzero(counts.any(axis=0))
     yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, counts[0][found], counts[1][found])],
