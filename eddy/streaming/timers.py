@@ -9,8 +9,8 @@ time, the report is emitted with the key's events up to that time.  The
 state function is called for keys with new rows and for keys whose timeout
 (the earliest thing they wait for) the watermark has passed.
 
-Rows that arrive after the watermark passed their time still count towards
-later reports, but reports already emitted are not revised.
+Spark drops rows that arrive after the watermark passed their time, so they
+count in no report: the watermark delay must exceed the feed's worst delay.
 """
 
 from __future__ import annotations

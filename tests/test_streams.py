@@ -3,19 +3,22 @@ restart, give the batch result."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from clickdata import at
+from clickdata import BASE, at
 from eddy.plans.cdc import class_student_counts
 from eddy.sinks.batches import FolderTable, read_appended
 from eddy.streaming import cdc as scdc
 from eddy.streaming import clicks as sclicks
 from eddy.streaming import frames as sframes
+from eddy.streaming import joins as sjoins
 from eddy.streaming import sinks as ssinks
-from eddy.tables import PAGE_VIEWS_SCHEMA, read_stream
+from eddy.tables import CHANGE_LOG_SCHEMA, CONTROL_UPDATES_SCHEMA, PAGE_VIEWS_SCHEMA, read_stream
 
 PV = "seq bigint, user_name string, url string, access_time string, arrival_ts timestamp"
 
@@ -46,33 +49,63 @@ def test_user_totals_batch_equals_stream(spark, scratch, n_files):
     _write_batches(pv, f"{scratch}/in", n_files)
     stream = read_stream(spark, f"{scratch}/in/*.parquet", "page_views", files_per_batch=1)
     sclicks.run_upserted_counts(sclicks.user_pv_totals(stream), ["user_name"], f"{scratch}/out", f"{scratch}/ck")
-    got = {r["user_name"]: r["pv"] for r in sclicks.read_upserted(spark, f"{scratch}/out", ["user_name"], ["pv"]).collect()}
+    got = {r["user_name"]: r["pv"] for r in sclicks.read_upserted(spark, f"{scratch}/out", "user_name string, pv bigint").collect()}
     exp = {r["user_name"]: r["n"] for r in pv.where("user_name IS NOT NULL").groupBy("user_name")
            .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == exp
 
 
-def test_window_counts_resume_after_restart(spark, scratch):
+def test_closed_windows_are_written_once_across_restarts(spark, scratch):
     pv = _page_views(spark)
-    _write_batches(pv, f"{scratch}/all", 4)
+    closing = spark.createDataFrame([(1000 + i, "end", "./end", at(86_400 * (i + 1)), None) for i in range(2)], PV)
+    _write_batches(pv.unionByName(closing), f"{scratch}/all", 4)
     files = sorted(f for f in os.listdir(f"{scratch}/all") if f.endswith(".parquet"))
     os.makedirs(f"{scratch}/in")
     for half in (files[:2], files[2:]):
         for f in half:
             os.link(f"{scratch}/all/{f}", f"{scratch}/in/{f}")
         stream = read_stream(spark, f"{scratch}/in/*.parquet", "page_views", files_per_batch=1)
-        sclicks.run_upserted_counts(sclicks.user_window_pv(stream), ["window_start", "user_name"],
-                                    f"{scratch}/out", f"{scratch}/ck")
-    got = sorted(map(tuple, sclicks.read_upserted(spark, f"{scratch}/out", ["window_start", "user_name"], ["pv"])
-                     .collect()), key=str)
+        sclicks.run_user_window_pv(stream, f"{scratch}/out", f"{scratch}/ck")
+    got = spark.read.parquet(f"{scratch}/out").where("user_name <> 'end'").select("window_start", "user_name", "pv")
     from eddy.operators import windows as W
     from eddy.operators.events import clicks
     exp = W.window_counts(clicks(pv, required=("user_name",)), ["user_name"], "10 seconds", count_name="pv")
-    assert got == sorted(map(tuple, exp.select("window_start", "user_name", "pv").collect()), key=str)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        map(tuple, exp.select("window_start", "user_name", "pv").collect()), key=str)
+
+
+def test_clicks_keep_the_setting_of_their_hour(spark, scratch):
+    hour = [BASE + dt.timedelta(hours=h) for h in range(4)]
+    settings = [[(1, "./a", 10, hour[0]), (5, "./a", 11, hour[0])], [(3, "./a", 12, hour[2]), (7, "./a", None, hour[3])]]
+    visits = [[(1, None, "./a", None, hour[0]), (2, None, "./b", None, hour[0])],
+              [(3, None, "./a", None, hour[2]), (4, None, "./a", None, hour[3]), (5, None, None, None, hour[3])]]
+    for part in (0, 1):
+        spark.createDataFrame(settings[part], CONTROL_UPDATES_SCHEMA).write.mode("append").parquet(f"{scratch}/s")
+        spark.createDataFrame(visits[part], PV).write.mode("append").parquet(f"{scratch}/v")
+        sjoins.run_settings(read_stream(spark, f"{scratch}/s", "control_updates"), f"{scratch}/now", f"{scratch}/ck1")
+        sjoins.run_config_lookup(read_stream(spark, f"{scratch}/v", "page_views"), f"{scratch}/now", f"{scratch}/out", f"{scratch}/ck2")
+    got = read_appended(spark, FolderTable(f"{scratch}/out")).select("seq", "cfg_value")
+    # The update of hour 2 has a lower seq than that of hour 0, so the older one stays.
+    assert sorted(map(tuple, got.collect())) == [(1, 11), (2, None), (3, 11), (4, None), (5, None)]
+
+
+def test_versions_of_two_feeds_meet_once_across_restarts(spark, scratch):
+    def change(seq, table, op, image):
+        return seq, f"cdc.campus.{table}", op, None, json.dumps(image), seq
+    student, school = "student_info", "class_info"
+    parts = [[change(1, student, "c", {"student_id": 1, "class_id": 7}), change(2, school, "c", {"class_id": 7, "school_id": 1})],
+             [change(3, school, "u", {"class_id": 7, "school_id": 2}), change(4, student, "u", {"student_id": 1, "class_id": 7}),
+              change(5, student, "c", {"student_id": 2}), change(6, student, "d", {"student_id": 1, "class_id": 7})]]
+    for rows in parts:
+        spark.createDataFrame(rows, CHANGE_LOG_SCHEMA).write.mode("append").parquet(f"{scratch}/in")
+        sjoins.run_version_join(read_stream(spark, f"{scratch}/in", "change_log"),
+                                (student, {"student_id": "bigint", "class_id": "bigint"}),
+                                (school, {"class_id": "bigint", "school_id": "bigint"}), "class_id", "campus",
+                                ["student_id", "class_id", "school_id"], f"{scratch}/out", f"{scratch}/ck", parts=2)
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/out").collect())) == [(1, 7, 1)] * 2 + [(1, 7, 2)] * 2
 
 
 def test_class_counts_stream_equals_batch(spark, scratch):
-    import json
     rows = []
     for i in range(60):
         sid, cls = i % 13, 1 + (i % 4)
@@ -161,7 +194,6 @@ def test_stream_timers_equal_batch(spark, scratch, periodic):
 
 
 def test_class_counts_drop_emptied_and_deleted_classes(spark, scratch):
-    import json
 
     def st(sid, cls):
         return json.dumps({"student_id": sid, "class_id": cls, "create_time": 1})
@@ -221,7 +253,6 @@ def test_stateful_forms_equal_batch(spark, scratch):
 
 
 def test_class_counts_survive_a_stop_between_merges(spark, scratch, monkeypatch):
-    import json
 
     def row(seq, table, image, op="r"):
         return seq, f"cdc.campus.{table}", op, None, json.dumps(image), seq
