@@ -3,11 +3,14 @@
 Vectors are split into shards around pivots, each vector in the shards of its two nearest
 ones.  Every shard links its vectors to varied close neighbours; a vector's lists from all
 its shards are united.  A greedy search from the shard's medoid then brings each vector to
-its surroundings, and widens there over all neighbours that are similar enough.
+its surroundings, and widens there over all neighbours that are similar enough.  A shard
+returns each vector's number of links and one link towards its group, not the pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -22,20 +25,29 @@ from eddy.session import ship_package
 SHARD_ROWS, PIVOTS = 2_000, 64
 #: Neighbours looked at and kept for a vector in a shard, steps that a search goes on at least, and its width.
 CANDIDATES, DEGREE, BEAM = 64, 16, 12
+#: Random neighbours kept for a vector among those that it links with.
+IN_RANGE = 8
 #: Pairs of vectors compared at once.
 PAIRS = 100_000
 #: A neighbour is dropped if one kept before is closer to it by this factor than the vector itself.
 ALPHA = 1.2
 
 
-def neighbour_lists(x: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Row numbers of up to ``DEGREE`` varied neighbours of each unit vector; -1 fills the rest."""
+def neighbour_lists(x: np.ndarray, rng: np.random.Generator, least: float) -> np.ndarray:
+    """Row numbers of up to ``DEGREE`` varied neighbours of each unit vector; -1 fills the rest.
+
+    ``IN_RANGE`` random ones with cosine ``least`` or more follow: a tight cluster fills the
+    other places with its own members, and would have no link to similar vectors around it.
+    """
     n = len(x)
     apart = 1 - x @ x.T
     np.fill_diagonal(apart, np.inf)
     near = np.argpartition(apart, min(CANDIDATES, n - 1), axis=1)[:, :CANDIDATES] if n > 1 else np.zeros((n, 0), int)
     pool = np.concatenate([near, rng.integers(0, n, (n, CANDIDATES // 4))], axis=1)
     own = np.arange(n)
+    order = np.where(apart <= 1 - least, rng.random((n, n), dtype=np.float32), np.inf)
+    around = np.argpartition(order, min(IN_RANGE, n - 1), axis=1)[:, :IN_RANGE]
+    around[np.isinf(order[own[:, None], around])] = -1
     cost = apart[own[:, None], pool]
     kept = np.full((n, DEGREE), -1)
     for i in range(DEGREE):
@@ -47,7 +59,7 @@ def neighbour_lists(x: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         cost[covered] = np.inf
         cost[own, best] = np.inf
         cost[pool == pick[:, None]] = np.inf
-    return kept
+    return np.concatenate([kept, around], axis=1)
 
 
 def reach_all(x: np.ndarray, lists: list[np.ndarray], start: int) -> None:
@@ -105,7 +117,7 @@ def search(x: np.ndarray, lists: list[np.ndarray], start: int, least: float) ->
         score[active] = every[at, top]
         beam[active] = np.concatenate([beam[active], ahead], axis=1)[at, top]
         done[active] = np.concatenate([done[active], ~fresh], axis=1)[at, top]
-    ring = np.concatenate(found, axis=1)
+    ring = np.concatenate([*found, np.stack([rows, rows])], axis=1)  # a row's own neighbours count even if no walk met it
     found = [ring]
     while ring.shape[1]:  # widen over all neighbours of what is similar
         grown = len(found)
@@ -129,30 +141,61 @@ def _medoid(x: np.ndarray) -> int:
     return int(np.argmax(x @ x.sum(axis=0)))
 
 
-def _build(table: pa.Table) -> pa.Table:
-    x, ids = _matrix(table), table.column("id").to_numpy()
-    kept = neighbour_lists(x, np.random.default_rng(len(x)))
-    a, b = np.nonzero(kept >= 0)
-    links = np.stack([a, kept[a, b]])
-    back = links[::-1, np.argsort(links[1], kind="stable")]  # both ways, but a vector that many choose keeps a few
-    nth = np.arange(back.shape[1]) - np.searchsorted(back[0], back[0])
-    links = np.concatenate([links, back[:, nth < DEGREE]], axis=1)
-    return pa.table([ids[links[0]], ids[links[1]]], names=["id", "neighbour"])
+def _build(least: float):
+    def run(table: pa.Table) -> pa.Table:
+        x, ids = _matrix(table), table.column("id").to_numpy()
+        kept = neighbour_lists(x, np.random.default_rng(len(x)), least)
+        a, b = np.nonzero(kept >= 0)
+        links = np.stack([a, kept[a, b]])
+        back = links[::-1, np.argsort(links[1], kind="stable")]  # both ways, but a vector that many choose keeps a few
+        nth = np.arange(back.shape[1]) - np.searchsorted(back[0], back[0])
+        links = np.concatenate([links, back[:, nth < DEGREE]], axis=1)
+        return pa.table([ids[links[0]], ids[links[1]]], names=["id", "neighbour"])
+
+    return run
+
+
+def shared_before(homes: list[list[int]], shard: int) -> np.ndarray:
+    """Which pairs of rows also meet in a shard with a smaller number, where they count instead."""
+    earlier = [(i, home) for i, own in enumerate(homes) for home in own if home < shard]
+    numbers = {home: j for j, home in enumerate(sorted({home for _, home in earlier}))}
+    member = np.zeros((len(homes), len(numbers)), dtype=np.float32)
+    for i, home in earlier:
+        member[i, numbers[home]] = 1
+    return member @ member.T > 0
+
+
+def smallest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` rows the first one that links lead to; ``a`` and ``b`` hold every link both ways."""
+    least = np.arange(n)
+    while True:
+        new = least.copy()
+        np.minimum.at(new, a, least[b])
+        new = new[new]
+        if np.array_equal(new, least):
+            return least
+        least = new
 
 
 def _search(least: float):
     def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id")
         x, ids = _matrix(table), table.column("id").to_numpy()
-        order = np.argsort(ids)
         lists = []
         for near in table.column("near").to_pylist():
-            at = np.searchsorted(ids[order], near or [])
-            at = order[np.minimum(at, len(ids) - 1)]
+            at = np.minimum(np.searchsorted(ids, near or []), len(ids) - 1)
             lists.append(at[ids[at] == (near or [])])
         start = _medoid(x)
         reach_all(x, lists, start)
-        a, b = search(x, lists, start, least)
-        return pa.table([ids[a], ids[b]], names=["a", "b"])
+        linked = np.zeros((len(x), len(x)), dtype=bool)
+        linked[search(x, lists, start, least)] = True
+        linked |= linked.T
+        linked &= ~shared_before(table.column("homes").to_pylist(), table.column("shard")[0].as_py())
+        a, b = np.nonzero(linked)
+        others = np.bincount(a, table.column("copies").to_numpy()[b], minlength=len(x)).astype(np.int64)
+        rows = np.flatnonzero(others)
+        return pa.table([ids[rows], others[rows], ids[smallest_reachable(len(x), a, b)[rows]]],
+                        names=["id", "others", "first_linked"])
 
     return run
 
@@ -190,18 +233,60 @@ def shards(vectors: DataFrame) -> DataFrame:
             return pa.array(out, pa.list_(pa.int64()))
 
         split = placed.join(pivots, "shard").select(
-            "id", "v", "dim", F.explode(F.arrow_udf(nearest, "array<long>")("shard", "v", "pivots")).alias("shard"))
+            *vectors.columns, F.explode(F.arrow_udf(nearest, "array<long>")("shard", "v", "pivots")).alias("shard"))
         placed = stored(split, "vector-shards")
 
 
-def similar_pairs(vectors: DataFrame, least: float) -> DataFrame:
-    """Pairs ``a``, ``b`` (both ways round) of unit vectors found with cosine ``least`` or more."""
+def links(vectors: DataFrame, least: float) -> DataFrame:
+    """Links of unit vectors (``id``, ``v``, ``dim``, ``copies``) with cosine ``least`` or more, summed up per shard.
+
+    Returns ``id``, ``others`` (copies of the vectors linked with it) and ``first_linked`` (the
+    smallest id that links inside the shard lead to), so rows grow with the vectors and not with
+    the pairs in a group.  A pair that meets in several shards counts in one of them.
+    """
     placed = stored(shards(vectors), "vector-shards")
-    lists = (placed.groupBy("shard").applyInArrow(_build, "id long, neighbour long")
-             .groupBy("id").agg(F.collect_set("neighbour").alias("near")))
-    found = (placed.join(lists, "id", "left").select("shard", "id", "v", "near")
-             .groupBy("shard").applyInArrow(_search(least), "a long, b long"))
-    return found.union(found.select("b", "a")).distinct()
+    near = (placed.groupBy("shard").applyInArrow(_build(least), "id long, neighbour long")
+            .groupBy("id").agg(F.collect_set("neighbour").alias("near")))
+    homes = placed.groupBy("id").agg(F.collect_set("shard").alias("homes"))
+    return (placed.join(homes, "id").join(near, "id", "left").select("shard", "id", "v", "copies", "homes", "near")
+            .groupBy("shard").applyInArrow(_search(least), "id long, others long, first_linked long"))
+
+
+def unit_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """``id``, vector ``v`` of length 1 and its ``dim``, of the rows that can link with others."""
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"),
+                          F.when(usable(vector_col), F.transform(vector_col, lambda x: x.cast("double"))).alias("v"))
+    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
+    return rows.withColumn("norm", norm).where("id is not null and norm > 0 and norm < double('Infinity')").select(
+        "id", F.transform("v", lambda x: x / F.col("norm")).alias("v"), F.size("v").alias("dim"))
+
+
+def recall(vectors: DataFrame, found: DataFrame, least: float = 0.95, id_col: str = "vec_id",
+           vector_col: str = "embedding", queries: int = 256) -> float:
+    """Share of the true links that ``near_duplicates`` counted, for ``queries`` vectors picked by a hash of their ids.
+
+    The picked vectors are compared with all others.  1.0 if they have no links.
+    """
+    ship_package(vectors.sparkSession)
+    unit = unit_vectors(vectors, id_col, vector_col).dropDuplicates(["id"])
+    picked = [(r["id"], np.array(r["v"])) for r in unit.orderBy(F.xxhash64("id"), "id").limit(queries).collect()]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links = np.zeros(len(picked), dtype=np.int64)
+        for batch in batches:
+            dims = batch.column("dim").to_numpy()
+            for dim in np.unique(dims):
+                own = batch.filter(pa.array(dims == dim))
+                x, ids = _matrix(pa.table(own)), own.column("id").to_numpy()
+                for i, (id_, v) in enumerate(picked):
+                    if len(v) == dim:
+                        links[i] += np.count_nonzero((x @ v >= least) & (ids != id_))
+        yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in picked], pa.int64()), pa.array(links)], ["id", "links"])
+
+    true = unit.mapInArrow(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
+    counted = found.select(F.col(id_col).alias("id"), "n_links").dropDuplicates(["id"])
+    sums = true.join(counted, "id").agg(F.sum("links").alias("true"), F.sum("n_links").alias("counted")).first()
+    return sums["counted"] / sums["true"] if sums["true"] else 1.0
 
 
 def near_duplicates(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id",
@@ -211,29 +296,24 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_
     Returns one row per input row: the id under its own name, ``n_links`` (other vectors
     linked directly), ``component_id`` (smallest id reachable by links, itself included) and
     ``kept`` (id = component_id).  No pair below ``least`` is linked; some above it may be
-    missed, see ``recall``.  Equal vectors are searched once and all linked.  Vectors that
+    missed; ``recall`` measures how many.  Equal vectors are searched once and all linked.  Vectors that
     are null, empty or zero, or hold null or non-finite components, link with nothing; those
     of different length neither.  A null id stays null and alone.  Other columns are ignored.
     """
     ship_package(vectors.sparkSession)
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"),
-                          F.when(usable(vector_col), F.transform(vector_col, lambda x: x.cast("double"))).alias("v"))
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    unit = rows.withColumn("norm", norm).where("id is not null and norm > 0 and norm < double('Infinity')").select(
-        "id", F.transform("v", lambda x: x / F.col("norm")).alias("v"), F.size("v").alias("dim"))
+    unit = unit_vectors(vectors, id_col, vector_col)
     unit = stored(unit.withColumn("same", F.xxhash64("v")), "unit-vectors")
     classes = unit.groupBy("same", "v", "dim").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     classes = stored(classes, "vector-classes")
-    pairs = stored(similar_pairs(classes.select(F.col("first").alias("id"), "v", "dim"), least), "vector-links")
-    linked = (pairs.join(classes.select(F.col("first").alias("b"), "copies"), "b")
-              .groupBy("a").agg(F.sum("copies").alias("others")))
-    groups = components(pairs)
-    facts = (classes.join(linked.withColumnRenamed("a", "first"), "first", "left")
+    found = stored(links(classes.select(F.col("first").alias("id"), "v", "dim", "copies"), least), "vector-links")
+    linked = found.groupBy(F.col("id").alias("first")).agg(F.sum("others").alias("others"))
+    groups = components(found.select(F.col("id").alias("a"), F.col("first_linked").alias("b")))
+    facts = (classes.join(linked, "first", "left")
              .join(groups.withColumnRenamed("node", "first"), "first", "left")
              .select("same", "v", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "first").alias("component_id")))
     placed = unit.join(facts, ["same", "v"]).select("id", "n_links", "component_id").dropDuplicates(["id"])
     component = F.coalesce("component_id", "id")
-    return rows.select("id").join(placed, "id", "left").select(
+    return vectors.select(F.col(id_col).cast("long").alias("id")).join(placed, "id", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from eddy.llm.boilerplate import remove_boilerplate
 from eddy.llm.jaccard import similar_groups
 from eddy.llm.licences import find_licences
 from eddy.llm.mixing import mix_sources
-from eddy.llm.neighbours import near_duplicates
+from eddy.llm.neighbours import near_duplicates, recall
 from eddy.llm.packing import pack, word_count
 from eddy.llm.storage import stored
 from eddy.llm.topk import top_k
@@ -20,6 +22,8 @@ from eddy.tables import table_path
 
 #: Texts that score this much or more count as toxic.
 TOXIC = 0.3
+#: Share of the links between similar vectors that a search should find.
+LEAST_RECALL = 0.9
 #: The web crawl's share of the training mix; the other sources share the rest by size.
 MIX = {"src0": 0.25}
 
@@ -60,8 +64,13 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of vectors with a cosine of 0.95 or more."""
-    return near_duplicates(spark.read.parquet(table_path(data_dir, "embeddings")), least=0.95)
+    """Groups of vectors with a cosine of 0.95 or more; warns if a sample shows that links were missed."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    found = stored(near_duplicates(vectors, least=0.95), "vector-groups")
+    share = recall(vectors, found, least=0.95)
+    if share < LEAST_RECALL:
+        warnings.warn(f"only {share:.1%} of the links between similar vectors were found", stacklevel=2)
+    return found
 
 
 def held_out(doc_id: Column | str) -> Column:

@@ -147,11 +147,14 @@ def test_vector_links_have_high_recall_and_no_false_pair(spark, monkeypatch):
     x[300:420] = x[5] + 0.1 * draw.normal(size=(120, 8))
     x[420:460] = x[6]
     vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] + ODD, "vec_id long, embedding array<double>")
-    found = {r["vec_id"]: r for r in neighbours.near_duplicates(vectors).collect()}
+    result = neighbours.near_duplicates(vectors)
+    found = {r["vec_id"]: r for r in result.collect()}
     unit = x / np.linalg.norm(x, axis=1)[:, None]
     true = (unit @ unit.T >= 0.95).sum(axis=1) - 1
     links = np.array([found[i]["n_links"] for i in range(600)])
     assert (links <= true).all() and links.sum() >= 0.9 * true.sum()
+    assert neighbours.recall(vectors, result, queries=1000) == pytest.approx(links.sum() / true.sum())
+    assert neighbours.recall(vectors.where("vec_id < 0"), result) == 1.0
     assert {found[i]["component_id"] for i in range(420, 460)} == {found[6]["component_id"]}
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i, _ in ODD)
     assert neighbours.near_duplicates(vectors.where("vec_id < 0")).count() == 0
