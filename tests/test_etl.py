@@ -9,29 +9,29 @@ from eddy.functions.render import render_event, render_user_url
 from eddy.operators import etl
 from eddy.operators.joins import config_lookup
 
-THREE = [("Anna", "./start", "1000"), ("Bob", "./market", "2000"), ("Carter", "./advertising", "3000")]
+VISITS = [("Mira", "/help?q=1", "70"), ("Odo", "/cart", "65"), ("Odo", "/pay", "90"), (None, "/cart", "95")]
 
 
 def test_project_filter_and_emit(spark):
-    df = spark.createDataFrame([(i, *r) for i, r in enumerate(THREE)] + [(3, None, "./x", "4000")],
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(VISITS)],
                                "seq bigint, user_name string, url string, access_time string")
-    assert [r[0] for r in etl.project_events(df, "url").collect()] == ["./start", "./market", "./advertising", "./x"]
-    assert [r["seq"] for r in etl.filter_events(df, F.col("user_name") == "Bob").collect()] == [1]
-    rules = [(F.col("user_name") == "Anna", render_event()), (F.col("user_name") == "Carter", render_user_url())]
+    assert [r[0] for r in etl.project_events(df, "url").collect()] == ["/help?q=1", "/cart", "/pay", "/cart"]
+    assert [r["seq"] for r in etl.filter_events(df, F.col("user_name") == "Odo").collect()] == [1, 2]
+    rules = [(F.col("user_name") == "Mira", render_event()), (F.col("url") == "/pay", render_user_url())]
     out = [tuple(r) for r in etl.conditional_emit(df, rules, ["seq"]).collect()]
-    assert out == [(0, "WebPageAccessEvent{userName='Anna', url='./start', accessTime=1000}"),
-                   (2, "Carter: ./advertising")]
+    assert out == [(0, "WebPageAccessEvent{userName='Mira', url='/help?q=1', accessTime=70}"),
+                   (2, "Odo: /pay")]
 
 
 def test_word_count_and_trace(spark):
-    words = ["alder", "brisk", "cobalt", "dune", "ember", "fjord", "glint"]
-    lines = spark.createDataFrame([(i, f"hello {w}") for i, w in enumerate(words)], "line_id bigint, line string")
+    texts = ["owl fox owl", "fox   ", "hen owl fox", "owl"]  # repeated words and padding
+    lines = spark.createDataFrame(list(enumerate(texts)), "line_id bigint, line string")
     tokens = etl.tokenize(lines, "line", ["line_id"])
     trace = etl.word_count_trace(tokens, ["line_id", "pos"], block_size=2).orderBy("line_id", "pos").collect()
-    assert len(trace) == 14
-    assert [r["n"] for r in trace if r["word"] == "hello"] == list(range(1, 8))
+    assert [(r["word"], r["n"]) for r in trace] == [
+        ("owl", 1), ("fox", 1), ("owl", 2), ("fox", 2), ("hen", 1), ("owl", 3), ("fox", 3), ("owl", 4)]
     counts = {r["word"]: r["n"] for r in etl.word_count(tokens).collect()}
-    assert counts == {"hello": 7, **{w: 1 for w in words}}
+    assert counts == {"owl": 4, "fox": 3, "hen": 1}
 
 
 def test_route_each_row_once(spark):

@@ -25,13 +25,13 @@ def test_running_count_and_leader(click_stream):
 
 
 def test_running_max_keeps_first_row_and_max_by_keeps_earliest_tie(spark):
-    df = spark.createDataFrame([(0, "a", 1, 10000), (1, "a", 4, 400), (2, "a", 4, 500), (3, "a", 3, 300)],
-                               "seq bigint, f0 string, f1 int, f2 int")
-    mx = R.running_max(df, "f0", "f1", ["f2"]).orderBy("seq").collect()
-    assert [(r["max_value"], r["first_f2"]) for r in mx] == [(1, 10000), (4, 10000), (4, 10000), (4, 10000)]
-    mb = R.running_max_by(df, "f0", "f1", ["f2"]).orderBy("seq").collect()
-    assert [(r["best_value"], r["best_f2"], r["best_seq"]) for r in mb] == [
-        (1, 10000, 0), (4, 400, 1), (4, 400, 1), (4, 400, 1)]
+    df = spark.createDataFrame([(0, "tea", 5, 70), (1, "tea", 2, 10), (2, "salt", 1, 8), (3, "tea", 9, 30), (4, "tea", 9, 40)],
+                               "seq bigint, item string, price int, stock int")
+    mx = R.running_max(df, "item", "price", ["stock"]).orderBy("seq").collect()
+    assert [(r["max_value"], r["first_stock"]) for r in mx] == [(5, 70), (5, 70), (1, 8), (9, 70), (9, 70)]
+    mb = R.running_max_by(df, "item", "price", ["stock"]).orderBy("seq").collect()
+    assert [(r["best_value"], r["best_stock"], r["best_seq"]) for r in mb] == [
+        (5, 70, 0), (5, 70, 0), (1, 8, 2), (9, 30, 3), (9, 30, 3)]
 
 
 def test_running_max_by_ignores_null_values(spark):
