@@ -5,6 +5,9 @@ ones.  Every shard links its vectors to varied close neighbours; a vector's list
 its shards are united.  A greedy search from the shard's medoid then brings each vector to
 its surroundings, and widens there over all neighbours that are similar enough.  A shard
 returns each vector's number of links and one link towards its group, not the pairs.
+
+A large shard that pivots do not divide is dealt into blocks, and all pairs of its vectors
+are compared, one pair of blocks in each task.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from eddy.session import ship_package
 
 #: A larger shard is split again, around this many pivots at most.
 SHARD_ROWS, PIVOTS = 2_000, 64
+#: Rows of a block, of those shards that no longer split.
+BLOCK_ROWS = 4_000
 #: Neighbours looked at and kept for a vector in a shard, steps that a search goes on at least, and its width.
 CANDIDATES, DEGREE, BEAM = 64, 16, 12
 #: Random neighbours kept for a vector among those that it links with.
@@ -155,14 +160,17 @@ def _build(least: float):
     return run
 
 
-def shared_before(homes: list[list[int]], shard: int) -> np.ndarray:
-    """Which pairs of rows also meet in a shard with a smaller number, where they count instead."""
-    earlier = [(i, home) for i, own in enumerate(homes) for home in own if home < shard]
-    numbers = {home: j for j, home in enumerate(sorted({home for _, home in earlier}))}
-    member = np.zeros((len(homes), len(numbers)), dtype=np.float32)
-    for i, home in earlier:
-        member[i, numbers[home]] = 1
-    return member @ member.T > 0
+def shared_before(homes: list[list[int]], others: list[list[int]], shard: int) -> np.ndarray:
+    """Which rows also meet which ``others`` in a shard with a smaller number, where the pair counts instead."""
+    numbers = {home: j for j, home in enumerate(sorted({home for own in homes for home in own if home < shard}))}
+
+    def member(rows: list[list[int]]) -> np.ndarray:
+        out = np.zeros((len(rows), len(numbers)), dtype=np.float32)
+        for i, own in enumerate(rows):
+            out[i, [numbers[home] for home in own if home in numbers]] = 1
+        return out
+
+    return member(homes) @ member(others).T > 0
 
 
 def smallest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -190,7 +198,8 @@ def _search(least: float):
         linked = np.zeros((len(x), len(x)), dtype=bool)
         linked[search(x, lists, start, least)] = True
         linked |= linked.T
-        linked &= ~shared_before(table.column("homes").to_pylist(), table.column("shard")[0].as_py())
+        homes = table.column("homes").to_pylist()
+        linked &= ~shared_before(homes, homes, table.column("shard")[0].as_py())
         a, b = np.nonzero(linked)
         others = np.bincount(a, table.column("copies").to_numpy()[b], minlength=len(x)).astype(np.int64)
         rows = np.flatnonzero(others)
@@ -200,29 +209,83 @@ def _search(least: float):
     return run
 
 
+def smallest_linked(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id that links lead to, for the rows (ids ``a``) and the columns (ids ``b``) of a link matrix."""
+    first_a, first_b = a.copy(), b.copy()
+    open_a, open_b = linked.any(axis=1), linked.any(axis=0)
+    while open_a.any():
+        rows, walked = np.array([np.argmax(open_a)]), []
+        while len(rows):
+            open_a[rows] = False
+            columns = np.flatnonzero(linked[rows].any(axis=0) & open_b)
+            open_b[columns] = False
+            walked.append((rows, columns))
+            rows = np.flatnonzero(linked[:, columns].any(axis=1) & open_a)
+        rows, columns = (np.concatenate(x) for x in zip(*walked))
+        first_a[rows] = first_b[columns] = min(a[rows].min(), b[columns].min())
+    return first_a, first_b
+
+
+def _compare(least: float):
+    def run(table: pa.Table) -> pa.Table:
+        low, high = (table.column(c)[0].as_py() for c in ("low", "high"))
+        block = table.column("block").to_numpy()
+        one, two = (table.filter(pa.array(block == b)) for b in (low, high))
+        x, y = _matrix(one), _matrix(two)
+        linked = np.zeros((len(x), len(y)), dtype=bool)
+        if linked.size:
+            step = max(1, 20 * PAIRS // len(y))
+            for i in range(0, len(x), step):
+                linked[i:i + step] = x[i:i + step] @ y.T >= least
+            linked &= ~shared_before(one.column("homes").to_pylist(), two.column("homes").to_pylist(),
+                                     table.column("shard")[0].as_py())
+        if low == high:
+            np.fill_diagonal(linked, False)
+        ids = [t.column("id").to_numpy() for t in (one, two)]
+        others = [linked @ two.column("copies").to_numpy(), linked.T @ one.column("copies").to_numpy()]
+        sides = list(zip(ids, others, smallest_linked(linked, *ids)))[:1 if low == high else 2]
+        return pa.table([np.concatenate([side[i][side[1] > 0] for side in sides]) for i in range(3)],
+                        names=["id", "others", "first_linked"])
+
+    return run
+
+
+def block_links(rows: DataFrame, least: float) -> DataFrame:
+    """``links`` of the vectors in shards of several ``blocks``: every pair of a shard is compared."""
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    pairs = (rows.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn("with", every)
+             .select("shard", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),
+                     "block", "id", "v", "copies", "homes"))
+    return pairs.groupBy("shard", "low", "high").applyInArrow(_compare(least), "id long, others long, first_linked long")
+
+
 def shards(vectors: DataFrame) -> DataFrame:
     """``id`` and unit vector ``v`` with a ``shard``, each vector in two shards or more of ``SHARD_ROWS`` or so.
 
     Pivots are members of the shard that is split, picked by a hash of the id; there are
-    ``PIVOTS`` at most.  Shards are split until all are small or a split no longer helps.
+    ``PIVOTS`` at most.  A shard that keeps more than half of the rows it was split from is
+    not split again: copying its rows into ever more shards would cost more than comparing
+    them all.  ``blocks`` is into how many blocks it is to be dealt, and 0 for small shards.
     """
-    placed = vectors.withColumn("shard", F.col("dim").cast("long"))
-    done, largest = None, None
+    placed = vectors.withColumn("shard", F.col("dim").cast("long")).withColumn("parent", F.lit(None).cast("long"))
+    done = None
     while True:
-        sizes = placed.groupBy("shard").count()
-        most = sizes.agg(F.max("count")).first()[0] or 0
-        if most <= SHARD_ROWS or (largest and most > 0.8 * largest):
-            return placed if done is None else done.unionByName(placed)
-        largest = most
-        small = placed.join(sizes.where(F.col("count") <= SHARD_ROWS), "shard", "left_semi")
-        done = small if done is None else done.unionByName(small)
+        sizes = placed.groupBy("shard").agg(F.count("*").alias("count"), F.max("parent").alias("parent"))
+        tight = F.coalesce(F.col("count") > F.col("parent") / 2, F.lit(False))
+        blocks = F.when(F.col("count") <= SHARD_ROWS, 0).when(tight, F.ceil(F.col("count") / BLOCK_ROWS)).cast("long")
+        sizes = stored(sizes.select("shard", "count", blocks.alias("blocks")), "shard-sizes")
+        ready = placed.drop("parent").join(sizes.where("blocks is not null").select("shard", "blocks"), "shard")
+        done = ready if done is None else done.unionByName(ready)
+        sizes = sizes.where("blocks is null").select("shard", "count")
+        if sizes.isEmpty():
+            return done
         wanted = F.least(F.lit(PIVOTS), F.ceil(F.col("count") * 3 / SHARD_ROWS))
         draw = Window.partitionBy("shard").orderBy("draw", "id")
-        pivots = (placed.join(sizes.where(F.col("count") > SHARD_ROWS), "shard")
+        pivots = (placed.join(sizes, "shard")
                   .withColumn("draw", F.xxhash64("id", "shard"))
                   .where(F.pmod("draw", F.greatest(F.lit(1), F.floor(F.col("count") / (4 * wanted)))) == 0)
                   .withColumn("at", F.row_number().over(draw)).where(F.col("at") <= wanted)
-                  .groupBy("shard").agg(F.collect_list("v").alias("pivots")))
+                  .groupBy("shard").agg(F.collect_list("v").alias("pivots"), F.max("count").alias("size")))
 
         def nearest(shard: pa.Array, v: pa.Array, pivots: pa.Array) -> pa.Array:
             out = []
@@ -233,7 +296,8 @@ def shards(vectors: DataFrame) -> DataFrame:
             return pa.array(out, pa.list_(pa.int64()))
 
         split = placed.join(pivots, "shard").select(
-            *vectors.columns, F.explode(F.arrow_udf(nearest, "array<long>")("shard", "v", "pivots")).alias("shard"))
+            *vectors.columns, F.explode(F.arrow_udf(nearest, "array<long>")("shard", "v", "pivots")).alias("shard"),
+            F.col("size").alias("parent"))
         placed = stored(split, "vector-shards")
 
 
@@ -245,11 +309,14 @@ def links(vectors: DataFrame, least: float) -> DataFrame:
     the pairs in a group.  A pair that meets in several shards counts in one of them.
     """
     placed = stored(shards(vectors), "vector-shards")
-    near = (placed.groupBy("shard").applyInArrow(_build(least), "id long, neighbour long")
+    small = placed.where("blocks = 0")
+    near = (small.groupBy("shard").applyInArrow(_build(least), "id long, neighbour long")
             .groupBy("id").agg(F.collect_set("neighbour").alias("near")))
     homes = placed.groupBy("id").agg(F.collect_set("shard").alias("homes"))
-    return (placed.join(homes, "id").join(near, "id", "left").select("shard", "id", "v", "copies", "homes", "near")
-            .groupBy("shard").applyInArrow(_search(least), "id long, others long, first_linked long"))
+    found = (small.join(homes, "id").join(near, "id", "left").select("shard", "id", "v", "copies", "homes", "near")
+             .groupBy("shard").applyInArrow(_search(least), "id long, others long, first_linked long"))
+    large = placed.where("blocks > 0")
+    return found if large.isEmpty() else found.union(block_links(large.join(homes, "id"), least))
 
 
 def unit_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:

@@ -158,3 +158,23 @@ def test_vector_links_have_high_recall_and_no_false_pair(spark, monkeypatch):
     assert {found[i]["component_id"] for i in range(420, 460)} == {found[6]["component_id"]}
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i, _ in ODD)
     assert neighbours.near_duplicates(vectors.where("vec_id < 0")).count() == 0
+
+
+def true_links(x):
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    return (unit @ unit.T >= 0.95).sum(axis=1) - 1
+
+
+def test_shards_that_do_not_split_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 60)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 50)
+    draw = np.random.default_rng(5)
+    x = np.eye(8)[0] + draw.normal(size=(400, 8)) * np.where(np.arange(400) % 40, 0.01, 0.2)[:, None]  # copies of uneven noise
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    vectors = spark.createDataFrame([(i, v.tolist(), 8, 1) for i, v in enumerate(unit)], "id long, v array<double>, dim int, copies long")
+    whole = vectors.withColumn("shard", F.lit(8).cast("long")).withColumn("blocks", F.lit(8).cast("long")).withColumn(
+        "homes", F.array("shard"))
+    found = neighbours.block_links(whole, 0.95).groupBy("id").agg(F.sum("others").alias("n")).collect()
+    assert {r["id"]: r["n"] for r in found} == {i: n for i, n in enumerate(true_links(x)) if n}
+    sizes = neighbours.shards(vectors).groupBy("shard", "blocks").count().collect()
+    assert all(r["blocks"] >= r["count"] / 50 if r["count"] > 60 else r["blocks"] == 0 for r in sizes)
