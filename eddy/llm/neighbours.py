@@ -6,8 +6,9 @@ its shards are united.  A greedy search from the shard's medoid then brings each
 its surroundings, and widens there over all neighbours that are similar enough.  A shard
 returns each vector's number of links and one link towards its group, not the pairs.
 
-A large shard that pivots do not divide is dealt into blocks, and all pairs of its vectors
-are compared, one pair of blocks in each task.
+Pivots that are similar to each other share one shard, so that a group of similar vectors
+stays together however large it is.  A large shard that pivots do not divide is dealt into
+blocks, and all pairs of its vectors are compared, one pair of blocks in each task.
 """
 
 from __future__ import annotations
@@ -259,13 +260,22 @@ def block_links(rows: DataFrame, least: float) -> DataFrame:
     return pairs.groupBy("shard", "low", "high").applyInArrow(_compare(least), "id long, others long, first_linked long")
 
 
-def shards(vectors: DataFrame) -> DataFrame:
+def one_shard(vectors: DataFrame) -> DataFrame:
+    """All vectors of the same length in one shard of several blocks."""
+    sizes = vectors.groupBy("dim").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("long").alias("blocks"))
+    return vectors.join(sizes, "dim").withColumn("shard", F.col("dim").cast("long"))
+
+
+def shards(vectors: DataFrame, least: float) -> DataFrame:
     """``id`` and unit vector ``v`` with a ``shard``, each vector in two shards or more of ``SHARD_ROWS`` or so.
 
     Pivots are members of the shard that is split, picked by a hash of the id; there are
-    ``PIVOTS`` at most.  A shard that keeps more than half of the rows it was split from is
-    not split again: copying its rows into ever more shards would cost more than comparing
-    them all.  ``blocks`` is into how many blocks it is to be dealt, and 0 for small shards.
+    ``PIVOTS`` at most.  Pivots that links (cosine ``least`` or more) join count as one place.
+    A vector at such a joint place goes to a second one only if a link can reach across the
+    plane halfway to one of its pivots.  A shard that keeps more than half of the rows it was
+    split from is not split again: copying its rows into ever more shards would cost more than
+    comparing them all.  ``blocks`` is into how many blocks it is to be dealt, and 0 for small
+    shards.
     """
     placed = vectors.withColumn("shard", F.col("dim").cast("long")).withColumn("parent", F.lit(None).cast("long"))
     done = None
@@ -287,28 +297,49 @@ def shards(vectors: DataFrame) -> DataFrame:
                   .withColumn("at", F.row_number().over(draw)).where(F.col("at") <= wanted)
                   .groupBy("shard").agg(F.collect_list("v").alias("pivots"), F.max("count").alias("size")))
 
-        def nearest(shard: pa.Array, v: pa.Array, pivots: pa.Array) -> pa.Array:
+        def joint(pivots: pa.Array) -> pa.Array:
+            out = []
+            for p in pivots:
+                p = p.values.flatten().to_numpy(zero_copy_only=False).reshape(len(p), -1)
+                out.append(smallest_reachable(len(p), *np.nonzero(p @ p.T >= least)))
+            return pa.array(out, pa.list_(pa.int64()))
+
+        def nearest(shard: pa.Array, v: pa.Array, pivots: pa.Array, places: pa.Array) -> pa.Array:
             out = []
-            for s, own, p in zip(shard.to_pylist(), v, pivots):
+            for s, own, p, place in zip(shard.to_pylist(), v, pivots, places):
                 p = p.values.flatten().to_numpy(zero_copy_only=False).reshape(len(p), -1)
-                best = np.argsort(-(p @ own.values.to_numpy(zero_copy_only=False)), kind="stable")[:2]
-                out.append([hash((s, int(i))) for i in best])
+                place = place.values.to_numpy()
+                cos = p @ own.values.to_numpy(zero_copy_only=False)
+                first = np.argmax(cos)
+                if len(np.unique(place)) < 3:  # two places would both get every vector
+                    out.append([hash((s, 0))])
+                    continue
+                away = place != place[first]
+                if np.count_nonzero(~away) > 1:
+                    apart = np.sqrt(np.maximum(2 - 2 * p @ p[first], 0))
+                    away &= cos[first] - cos <= np.sqrt(2 - 2 * least) * apart + 1e-9
+                best = [first, np.argmax(np.where(away, cos, -np.inf))] if away.any() else [first]
+                out.append([hash((s, int(place[i]))) for i in best])
             return pa.array(out, pa.list_(pa.int64()))
 
+        pivots = pivots.withColumn("places", F.arrow_udf(joint, "array<long>")("pivots"))
         split = placed.join(pivots, "shard").select(
-            *vectors.columns, F.explode(F.arrow_udf(nearest, "array<long>")("shard", "v", "pivots")).alias("shard"),
+            *vectors.columns, F.explode(F.arrow_udf(nearest, "array<long>")("shard", "v", "pivots", "places")).alias("shard"),
             F.col("size").alias("parent"))
         placed = stored(split, "vector-shards")
 
 
-def links(vectors: DataFrame, least: float) -> DataFrame:
+def links(vectors: DataFrame, least: float, exact: bool = False) -> DataFrame:
     """Links of unit vectors (``id``, ``v``, ``dim``, ``copies``) with cosine ``least`` or more, summed up per shard.
 
     Returns ``id``, ``others`` (copies of the vectors linked with it) and ``first_linked`` (the
     smallest id that links inside the shard lead to), so rows grow with the vectors and not with
     the pairs in a group.  A pair that meets in several shards counts in one of them.
+    ``exact`` compares all pairs.
     """
-    placed = stored(shards(vectors), "vector-shards")
+    if exact:
+        return block_links(one_shard(vectors).withColumn("homes", F.array("shard")), least)
+    placed = stored(shards(vectors, least), "vector-shards")
     small = placed.where("blocks = 0")
     near = (small.groupBy("shard").applyInArrow(_build(least), "id long, neighbour long")
             .groupBy("id").agg(F.collect_set("neighbour").alias("near")))
@@ -357,13 +388,14 @@ def recall(vectors: DataFrame, found: DataFrame, least: float = 0.95, id_col: st
 
 
 def near_duplicates(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id",
-                    vector_col: str = "embedding") -> DataFrame:
+                    vector_col: str = "embedding", exact: bool = False) -> DataFrame:
     """Links between vectors with cosine ``least`` or more, and their groups.
 
     Returns one row per input row: the id under its own name, ``n_links`` (other vectors
     linked directly), ``component_id`` (smallest id reachable by links, itself included) and
     ``kept`` (id = component_id).  No pair below ``least`` is linked; some above it may be
-    missed; ``recall`` measures how many.  Equal vectors are searched once and all linked.  Vectors that
+    missed; ``recall`` measures how many.  ``exact`` misses none: it compares all pairs, so
+    its time grows with the square of the rows.  Equal vectors are searched once and all linked.  Vectors that
     are null, empty or zero, or hold null or non-finite components, link with nothing; those
     of different length neither.  A null id stays null and alone.  Other columns are ignored.
     """
@@ -372,7 +404,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_
     unit = stored(unit.withColumn("same", F.xxhash64("v")), "unit-vectors")
     classes = unit.groupBy("same", "v", "dim").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     classes = stored(classes, "vector-classes")
-    found = stored(links(classes.select(F.col("first").alias("id"), "v", "dim", "copies"), least), "vector-links")
+    found = stored(links(classes.select(F.col("first").alias("id"), "v", "dim", "copies"), least, exact), "vector-links")
     linked = found.groupBy(F.col("id").alias("first")).agg(F.sum("others").alias("others"))
     groups = components(found.select(F.col("id").alias("a"), F.col("first_linked").alias("b")))
     facts = (classes.join(linked, "first", "left")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import warnings
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from eddy.tables import table_path
 
 #: Texts that score this much or more count as toxic.
 TOXIC = 0.3
-#: Share of the links between similar vectors that a search should find.
+#: Share of the links between similar vectors that a search must find, or all pairs are compared.
 LEAST_RECALL = 0.9
 #: The web crawl's share of the training mix; the other sources share the rest by size.
 MIX = {"src0": 0.25}
@@ -64,12 +62,11 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of vectors with a cosine of 0.95 or more; warns if a sample shows that links were missed."""
+    """Groups of vectors with a cosine of 0.95 or more; compares all pairs if a sample shows missed links."""
     vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
     found = stored(near_duplicates(vectors, least=0.95), "vector-groups")
-    share = recall(vectors, found, least=0.95)
-    if share < LEAST_RECALL:
-        warnings.warn(f"only {share:.1%} of the links between similar vectors were found", stacklevel=2)
+    if recall(vectors, found, least=0.95) < LEAST_RECALL:
+        found = stored(near_duplicates(vectors, least=0.95, exact=True), "vector-groups")
     return found
 
 

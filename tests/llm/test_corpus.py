@@ -12,7 +12,7 @@ import pytest
 from corpusdata import text
 from pyspark.sql import functions as F
 
-from eddy.llm import neighbours, topk, warc
+from eddy.llm import neighbours, queries, topk, warc
 from eddy.llm.mixing import mix_sources, poisson_cdf
 from eddy.llm.packing import best_bounds, pack, word_count
 from eddy.llm.tokens import TokenTree, edited, encoding, n_tokens, read_ranks, token_tree
@@ -176,5 +176,20 @@ def test_shards_that_do_not_split_are_compared_in_blocks(spark, monkeypatch):
         "homes", F.array("shard"))
     found = neighbours.block_links(whole, 0.95).groupBy("id").agg(F.sum("others").alias("n")).collect()
     assert {r["id"]: r["n"] for r in found} == {i: n for i, n in enumerate(true_links(x)) if n}
-    sizes = neighbours.shards(vectors).groupBy("shard", "blocks").count().collect()
+    sizes = neighbours.shards(vectors, 0.95).groupBy("shard", "blocks").count().collect()
     assert all(r["blocks"] >= r["count"] / 50 if r["count"] > 60 else r["blocks"] == 0 for r in sizes)
+
+
+def test_groups_larger_than_a_shard_keep_their_links(spark, scratch, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 60)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 150)
+    draw = np.random.default_rng(6)
+    x = draw.normal(size=(900, 16))
+    x[:300] = x[0] + 0.12 * draw.normal(size=(300, 16))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    true = true_links(x)
+    links = lambda found: [r["n_links"] for r in found.orderBy("vec_id").collect()]
+    assert sum(links(neighbours.near_duplicates(vectors))) >= 0.99 * true.sum()
+    vectors.write.parquet(f"{scratch}/embeddings.parquet")
+    monkeypatch.setattr(queries, "recall", lambda *_, **__: 0.5)
+    assert links(queries.similar_vectors(spark, scratch)) == true.tolist()
