@@ -34,15 +34,14 @@ def line_spread(lines: DataFrame, min_sites: int) -> DataFrame:
     return sketches.where(F.col("sites") > min_sites * (1 + MARGIN)).select("line").union(exact)
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10, max_share: float = 0.5, site_col: str = "source",
-                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site_col: str = "source", id_col: str = "doc_id",
+                       text_col: str = "text") -> DataFrame:
     """``docs`` without the lines that ``min_sites`` different sites or more carry.
 
     All columns stay; ``lines_removed`` is added (a column of that name is replaced).  A
-    document that would lose more than ``max_share`` of its characters is a copy of a page
-    rather than a page with boilerplate: it stays whole, for document-level removal of
-    copies.  A null site counts as no site.  Null and empty texts, and blank lines, stay as
-    they are.  Rows are never dropped, and repeated rows get the same result.
+    document that has nothing but blank lines left gets an empty text.  A null site counts as
+    no site.  Null and empty texts, and other blank lines, stay as they are.  Rows are never
+    dropped, and repeated rows get the same result.
     """
     row_key = F.xxhash64(F.col(id_col), F.col(text_col))
     keys = F.array_compact(F.array_distinct(F.transform(F.split(text_col, "\n"), line_key)))
@@ -56,8 +55,9 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, max_share: float =
     text = F.col("doc").getField(text_col)
     kept = F.filter(F.split(text, "\n"), lambda x: ~F.coalesce(F.array_contains("spread", line_key(x)), F.lit(False)))
     table = table.withColumn("kept", F.when(F.col("spread").isNotNull(), kept))
-    clean = F.array_join("kept", "\n")
-    changed = F.coalesce(F.length(clean) >= (1 - max_share) * F.length(text), F.lit(False))
+    rest = F.array_join("kept", "\n")
+    clean = F.when(F.btrim(rest, F.lit(" \t\r\n")) == "", "").otherwise(rest)
+    changed = F.col("kept").isNotNull()
     return table.select(
         *(F.when(changed, clean).otherwise(text).alias(c) if c == text_col else F.col("doc").getField(c).alias(c)
           for c in docs.columns if c != "lines_removed"),

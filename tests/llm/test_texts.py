@@ -78,12 +78,14 @@ def test_boilerplate_lines_go_and_the_rest_stays(spark):
     menu, near = "Home | About | Contact", "Share this page"
     rows = [(i, f"{text(i, 20)}\n {menu.upper() if i % 2 else menu} \n\n{text(50 + i, 9)}" + (f"\n{near}" if i < 9 else ""),
              f"s{i % 12}", None, None) for i in range(24)]
-    rows += [(100, None, "s1", None, None), (101, "", None, None, None), (102, menu, "s1", None, None), (103, menu, None, None, None)]
+    rows += [(100, None, "s1", None, None), (101, "", None, None, None), (102, menu, "s1", None, None), (103, menu, None, None, None),
+             (104, f"{menu}\n\n \n{menu}", "s2", None, None), (105, f"own\n{menu}", "s2", None, None)]
     found = {r["doc_id"]: r for r in remove_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
     for i, own, *_ in rows[:24]:
         lines = own.split("\n")
         assert found[i]["text"] == "\n".join([lines[0], *lines[2:]]) and found[i]["lines_removed"] == 1
-    assert [found[i]["text"] for i in range(100, 104)] == [None, "", menu, menu]
+    assert [found[i]["text"] for i in range(100, 106)] == [None, "", "", "", "", "own"]
+    assert [found[i]["lines_removed"] for i in range(100, 106)] == [0, 0, 1, 1, 2, 1]
     assert remove_boilerplate(spark.createDataFrame([], DOCS)).count() == 0
 
 
