@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -40,46 +42,63 @@ def bigrams(buf: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return pairs[~last], kept[first]
 
 
-def best_window(at: np.ndarray, pairs: np.ndarray, size: int, least: float) -> tuple[float, int, int]:
-    """The stretch of a text most like a template of ``size`` bigrams, as (Dice, first pair, pairs).
+class Template:
+    """The places in one text of the bigrams that it shares with a template of ``size`` bigrams."""
 
-    ``at`` holds the places of the text's ``pairs`` that the template has too.  Only stretches
-    whose length can reach ``least`` are looked at.
-    """
-    best = (0.0, 0, 0)
-    longest = int(size * (2 - least) / least)
-    for i in range(len(at)):
-        common = set()
-        for j in range(i, len(at)):
-            length = int(at[j] - at[i]) + 1
-            if length > longest:
-                break
-            common.add(int(pairs[j]))
-            dice = 2 * len(common) / (length + size)
-            if dice > best[0]:
-                best = (dice, int(at[i]), length)
-    return best
-
-
-def _scan(templates: dict[str, str], least: float):
+    def __init__(self, at: np.ndarray, pairs: np.ndarray, times: np.ndarray, size: int, least: float) -> None:
+        """``times`` says how often the template has each of ``pairs``: a stretch shares no more of them."""
+        self.at, self.size, self.least = at, size, least
+        self.longest = int(size * (2 - least) / least)  # no longer stretch can reach ``least``
+        order = np.argsort(pairs, kind="stable")
+        back = np.arange(len(order)) - times[order]
+        again = back >= np.searchsorted(pairs[order], pairs[order])
+        self.before = np.full(len(at), -1)  # a stretch from there or earlier has the bigram too often
+        self.before[order[again]] = order[back[again]]
+
+    def starts(self) -> np.ndarray:
+        """The places with enough shared bigrams behind them."""
+        ends = np.searchsorted(self.at, self.at + self.longest)
+        return np.flatnonzero(ends - np.arange(len(self.at)) >= fewest(self.size, self.least))
+
+    def best(self, i: int, limit: float = np.inf) -> tuple[float, int]:
+        """Dice and pairs of the stretch from place ``i`` that is most like the template and ends before ``limit``."""
+        end = np.searchsorted(self.at, min(self.at[i] + self.longest, limit))
+        length = self.at[i:end] - self.at[i] + 1
+        dice = 2 * np.cumsum(self.before[i:end] < i) / (length + self.size)
+        j = np.argmax(dice)
+        return float(dice[j]), int(length[j])
+
+
+def fewest(size: int | np.ndarray, least: float) -> float | np.ndarray:
+    """Bigrams that a stretch must share with a template of ``size`` bigrams to reach ``least``."""
+    return least * size / (2 - least) - 1e-9
+
+
+def _scan(templates: list[tuple[str, str]], least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
-            known = {}
-            for name, text in templates.items():
+            own = []
+            for _, text in templates:
                 data = np.frombuffer(text.encode(), dtype=np.uint8)
-                known[name] = np.unique(bigrams(data, np.array([0, len(data)]))[0])
-            table = np.zeros(1 << 16, dtype=bool)
-            for pairs in known.values():
-                table[pairs & np.uint64(0xFFFF)] = True
+                own.append(bigrams(data, np.array([0, len(data)]))[0])
+            known = np.unique(np.concatenate(own))
+            member = np.stack([np.bincount(np.searchsorted(known, pairs), minlength=len(known)) for pairs in own], axis=1)
+            names = [name for name, _ in templates]
+            table = np.zeros(1 << 20, dtype=bool)
+            table[known & np.uint64(0xFFFFF)] = True
             for batch in batches:
                 rows = []
                 for first, data, bounds in text_chunks(batch.column(1)):
                     pairs, starts = bigrams(data, bounds)
-                    hits = np.flatnonzero(table[pairs & np.uint64(0xFFFF)])
+                    hits = np.flatnonzero(table[pairs & np.uint64(0xFFFFF)])
+                    codes = np.minimum(np.searchsorted(known, pairs[hits]), len(known) - 1)
+                    true = known[codes] == pairs[hits]
+                    hits, codes = hits[true], codes[true]
                     cuts = np.searchsorted(hits, starts)
                     for i in np.flatnonzero(np.diff(cuts)):
-                        own = hits[cuts[i]:cuts[i + 1]]
-                        rows += _notices(first + int(i), own - starts[i], pairs[own], known, least)
+                        part = slice(cuts[i], cuts[i + 1])
+                        rows += [(first + int(i), *found)
+                                 for found in _notices(hits[part] - starts[i], codes[part], names, member, least)]
                 at, *rest = zip(*rows) if rows else [()] * 5
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(at, pa.int64())),
@@ -89,35 +108,59 @@ def _scan(templates: dict[str, str], least: float):
     return run
 
 
-def _notices(row: int, at: np.ndarray, pairs: np.ndarray, known: dict[str, np.ndarray], least: float) -> list[tuple]:
-    """The best template of each stretch of one text; stretches of weaker matches that overlap it are left out."""
-    found = []
-    for name, template in known.items():
-        mine = np.isin(pairs, template)
-        if 2 * mine.sum() < least * len(template):  # too few common bigrams for any stretch
-            continue
-        dice, start, length = best_window(at[mine], pairs[mine], len(template), least)
+def _notices(at: np.ndarray, codes: np.ndarray, names: list[str], member: np.ndarray, least: float) -> list[tuple]:
+    """The best notice of each licence in one text.
+
+    ``codes`` are the rows in ``member`` of the bigrams at the places ``at``; its columns say how
+    often each template has them.  Of stretches that
+    overlap, that with the most shared bigrams stays, less those that only one side has.  A
+    stretch that runs into a better one is tried again with an end before it.
+    """
+    sizes = member.sum(axis=0)
+    some, counts = np.unique(codes, return_counts=True)
+    shared = np.minimum(member[some], counts[:, None]).sum(axis=0)
+    open_, views = [], {}
+
+    def add(t: int, i: int, limit: float = np.inf) -> None:
+        dice, length = views[t].best(i, limit)
         if dice >= least:
-            found.append((-dice, name, start, length))
-    kept: list[tuple] = []
-    for dice, name, start, length in sorted(found):
-        if all(start >= s + n or s >= start + length for *_, s, n in kept):
-            kept.append((row, name, -dice, start, length + 1))
-    return kept
+            heappush(open_, ((1 - 1.5 * dice) * (length + views[t].size), names[t], int(views[t].at[i]), t, i, dice, length))
+
+    for t in np.flatnonzero(shared >= fewest(sizes, least)):
+        times = member[codes, t]
+        mine = times > 0
+        views[t] = Template(at[mine], codes[mine], times[mine], int(sizes[t]), least)
+        for i in views[t].starts():
+            add(t, int(i))
+    taken: list[tuple[int, int]] = []
+    best: dict[str, tuple] = {}
+    while open_:
+        _, name, start, t, i, dice, length = heappop(open_)
+        after = bisect(taken, (start, np.inf))
+        if after and taken[after - 1][1] > start:
+            continue
+        if after < len(taken) and taken[after][0] < start + length:
+            add(t, i, taken[after][0])
+            continue
+        taken.insert(after, (start, start + length))
+        best[name] = min(best.get(name, (0.0,)), (-dice, start, length + 1))
+    return [(name, -dice, start, words) for name, (dice, start, words) in best.items()]
 
 
-def find_licences(docs: DataFrame, templates: dict[str, str] | None = None, least: float = 0.8,
+def find_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None, least: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licence notices in whole texts: one row per document and licence found.
 
-    Texts and templates are lower-cased (A-Z) and stripped of punctuation.  A notice is the
-    stretch of words most like its template; its ``dice`` coefficient over distinct word
+    ``templates`` holds notices, file headers and whole licences by name (``NOTICES``
+    if not given).  Texts and templates are lower-cased (A-Z) and stripped of punctuation.  A notice is the
+    stretch of words most like its template; its ``dice`` coefficient over word
     bigrams is ``least`` or more.  Returns the id, ``licence``, ``dice``, ``first_word`` (from
-    0) and ``n_words``.  Documents without notices, null and empty texts give no rows;
+    0) and ``n_words`` of the licence's best notice.  Documents without notices, null and empty texts give no rows;
     repeated rows give repeated results.  Other columns are ignored.
     """
     ship_package(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
+    pairs = [(name, text) for name, texts in (templates or {k: [v] for k, v in NOTICES.items()}).items() for text in texts]
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _scan(templates or NOTICES, least), f"id {kind}, licence string, dice double, first_word long, n_words long"
+        _scan(pairs, least), f"id {kind}, licence string, dice double, first_word long, n_words long"
     ).withColumnRenamed("id", id_col)

@@ -103,5 +103,18 @@ def test_licences_are_found_in_running_text(spark):
         (1, "Apache-2.0", 1.0), (5, "CC-BY-NC-4.0", 1.0), (5, "MIT", 1.0), (7, "CC-BY-SA-4.0", 1.0)]
     assert found[0]["first_word"] == 50
     worn = spark.createDataFrame([("a", "Licensed under the Apache License, Release 2.0")], "doc_id string, text string")
-    assert [r["dice"] for r in find_licences(worn, least=0.7).collect()] == [pytest.approx(8 / 11)]
+    assert [r["dice"] for r in find_licences(worn, {"Apache-2.0": ["Licensed under the Apache License, Version 2.0"]}, 0.7).collect()] == [pytest.approx(8 / 11)]
     assert find_licences(worn.where(F.lit(False))).count() == 0
+
+
+def licences_of(spark, texts):
+    found = {i: set() for i in range(len(texts))}
+    for r in find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        found[r["doc_id"]].add(r["licence"])
+    return [found[i] for i in range(len(texts))]
+
+
+def test_related_notices_in_one_text_are_all_found(spark):
+    two = "This work is licensed under the GNU General Public License, version 2"
+    three = "This project is licensed under the GNU General Public License, version 3"
+    assert licences_of(spark, [f"{two}. {text(1, 40)} {three}", f"{three} {two} {three}"]) == [{"GPL-2.0-only", "GPL-3.0-only"}] * 2
