@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect
 from collections.abc import Iterator
 from heapq import heappop, heappush
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,20 +15,85 @@ from pyspark.sql import functions as F
 from eddy.llm.shingles import mix, text_chunks, word_hashes
 from eddy.session import ship_package
 
-#: Short notices by SPDX identifier.
+_GNU_HEADER = (
+    "This {what} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as published "
+    "by the Free Software Foundation; {version}. This {what} is distributed in the hope that it will be useful, but WITHOUT "
+    "ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU "
+    "{name} for more details.")
+
+
+def _gnu(short: str, name: str, version: str) -> dict[str, list[str]]:
+    """Notices and file headers of one version of a GNU licence, alone and with later ones."""
+    header = lambda terms: [_GNU_HEADER.format(what=what, name=name, version=terms)
+                            for what in (["library", "program"] if short == "LGPL" else ["program"])]
+    whole = version if "." in version else f"{version}.0"
+    return {
+        f"{short}-{whole}-only": [
+            f"This work is licensed under the GNU {name}, version {version}", f"Licensed under the GNU {name} v{version}",
+            f"Licensed under the GNU {name} version {version}", f"Licensed under the {short} version {version}",
+            f"Licensed under the {short} v{version}", f"Licensed under the {short}-{whole} license",
+            *header(f"version {version} of the License"), *header(f"version {version}")],
+        f"{short}-{whole}-or-later": [
+            f"Licensed under the GNU {name}, version {version} or later",
+            f"Licensed under the GNU {name} v{version} or later", f"Licensed under the {short} version {version} or later",
+            f"Licensed under the {short} v{version} or later",
+            *header(f"either version {version} of the License, or (at your option) any later version")],
+    }
+
+
+def _creative_commons(short: str, name: str) -> list[str]:
+    return [f"This work is licensed under a Creative Commons {name} 4.0 International License",
+            f"Licensed under the Creative Commons {name} 4.0 International License", f"Licensed under CC {short} 4.0",
+            f"This work is licensed under {short} 4.0", f"Licensed under a Creative Commons {name} 4.0 license"]
+
+
+#: Short notices and standard file headers by SPDX identifier; whole texts are in the folder ``licence_texts``.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Licensed under the 3-Clause BSD License",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC0-1.0": "Dedicated to the public domain under CC0 1.0 Universal",
-    "GPL-2.0-only": "This work is licensed under the GNU General Public License, version 2",
-    "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0", "Licensed under the Apache License 2.0",
+        "Licensed under the Apache 2.0 License", "Released under the Apache License 2.0",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with "
+        "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by "
+        "applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, "
+        "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language "
+        "governing permissions and limitations under the License."],
+    "BSD-2-Clause": ["Licensed under the 2-Clause BSD License", "Licensed under the BSD 2-Clause License",
+                     "Licensed under the Simplified BSD License"],
+    "BSD-3-Clause": ["Licensed under the 3-Clause BSD License", "Licensed under the BSD 3-Clause License",
+                     "Licensed under the New BSD License",
+                     "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"],
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC0-1.0": ["Dedicated to the public domain under CC0 1.0 Universal", "Licensed under CC0 1.0 Universal",
+                "Released under CC0 1.0"],
+    **_gnu("GPL", "General Public License", "2"),
+    **_gnu("GPL", "General Public License", "3"),
+    **_gnu("LGPL", "Lesser General Public License", "2.1"),
+    **_gnu("LGPL", "Lesser General Public License", "3"),
+    **_gnu("AGPL", "Affero General Public License", "3"),
+    "ISC": ["Released under the ISC License", "Licensed under the ISC License"],
+    "MIT": ["Released under the MIT License", "Licensed under the MIT License", "Distributed under the MIT License",
+            "Use of this source code is governed by an MIT-style license that can be found in the LICENSE file"],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "Licensed under the Mozilla Public License 2.0", "Licensed under the Mozilla Public License, version 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."],
+    "Unlicense": ["Released under the Unlicense license", "This is free and unencumbered software released into the public domain"],
 }
 
+
+def known_templates() -> dict[str, list[str]]:
+    """``NOTICES`` and the whole texts: with and without what stands before the terms of short ones."""
+    out = {name: list(texts) for name, texts in NOTICES.items()}
+    for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        terms = [text[text.index(start):] for start in ("Permission ", "Redistribution and use") if start in text[:200]]
+        out.setdefault(path.stem, []).extend(terms[:1] or [text])
+    return out
+
+
 #: Words are runs of letters and digits: every other ASCII character separates them.
 _NOT_WORD = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -151,7 +217,7 @@ def find_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licence notices in whole texts: one row per document and licence found.
 
-    ``templates`` holds notices, file headers and whole licences by name (``NOTICES``
+    ``templates`` holds notices, file headers and whole licences by name (``known_templates``
     if not given).  Texts and templates are lower-cased (A-Z) and stripped of punctuation.  A notice is the
     stretch of words most like its template; its ``dice`` coefficient over word
     bigrams is ``least`` or more.  Returns the id, ``licence``, ``dice``, ``first_word`` (from
@@ -160,7 +226,7 @@ def find_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None
     """
     ship_package(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
-    pairs = [(name, text) for name, texts in (templates or {k: [v] for k, v in NOTICES.items()}).items() for text in texts]
+    pairs = [(name, text) for name, texts in (templates or known_templates()).items() for text in texts]
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         _scan(pairs, least), f"id {kind}, licence string, dice double, first_word long, n_words long"
     ).withColumnRenamed("id", id_col)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eddy.llm import jaccard
 from eddy.llm.boilerplate import line_spread, remove_boilerplate
 from eddy.llm.components import components
-from eddy.llm.licences import find_licences
+from eddy.llm.licences import find_licences, known_templates
 from eddy.llm.shingles import count_words, shingle_sets
 
 DOCS = "doc_id long, text string, source string, id string, component string"
@@ -114,6 +114,13 @@ def licences_of(spark, texts):
     return [found[i] for i in range(len(texts))]
 
 
+def test_whole_licences_headers_and_short_forms_are_found(spark):
+    templates = [(name, t) for name, texts in known_templates().items() for t in texts]
+    found = licences_of(spark, [f"{text(i, 30)}\n{t}\n{text(i + 1, 30)}" for i, (_, t) in enumerate(templates)])
+    assert [(t[:90], own) for (name, t), own in zip(templates, found) if own != {name}] == []
+    assert {"LGPL-2.1-only", "AGPL-3.0-or-later", "ISC", "BSD-2-Clause", "Unlicense"} <= {name for name, _ in templates}
+
+
 def test_related_notices_in_one_text_are_all_found(spark):
     two = "This work is licensed under the GNU General Public License, version 2"
     three = "This project is licensed under the GNU General Public License, version 3"
