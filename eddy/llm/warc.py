@@ -116,7 +116,10 @@ def _followed(table: pa.Table) -> pa.Table:
 
 
 def _owners(candidates: pa.Table, entries: pa.Table) -> pa.Table:
-    """The record that holds each candidate, from the record at which the chain enters the group."""
+    """The record that holds each candidate, from the record at which the chain enters the group.
+
+    A group without such a record may lie in a record from ``before`` it that lasts ``until`` later.
+    """
     candidates = candidates.sort_by("start")
     start, ahead = (candidates.column(c).fill_null(-1).to_numpy() for c in ("start", "next"))
     owner = np.full(len(start), entries.column("before")[0].as_py() if entries.num_rows else -1)
@@ -125,15 +128,15 @@ def _owners(candidates: pa.Table, entries: pa.Table) -> pa.Table:
     while at in place:
         owner[place[at]:] = at
         at = int(ahead[place[at]])
-    if entries.num_rows == 0 and len(start):
-        owner[:] = -1
+    if entries.num_rows and at is None:
+        owner[start >= entries.column("until")[0].as_py()] = -1
     return pa.table([candidates.column("path"), candidates.column("start"), pa.array(owner)], names=["path", "start", "owner"])
 
 
 def record_owners(candidates: DataFrame) -> DataFrame:
     """``path``, ``start`` and ``owner`` of each candidate (``path``, ``start``, ``next``): true records own themselves."""
     candidates = candidates.withColumn("part", F.floor(F.col("start") / REACH_BYTES))
-    jumps = stored(candidates.groupBy("path", "part").applyInArrow(
+    exits = jumps = stored(candidates.groupBy("path", "part").applyInArrow(
         _followed, "path string, start long, exit long, last long"), "record-jumps")
     reached = jumps.where("start = 0").select("path", "start", F.lit(-1).cast("long").alias("before"))
     while True:  # each pass doubles the distance that a jump covers
@@ -149,7 +152,14 @@ def record_owners(candidates: DataFrame) -> DataFrame:
         jumps = stored(jumps.join(then, ["path", "exit"], "left")
                        .select("path", "start", F.coalesce("exit2", "exit").alias("exit"), F.coalesce("last2", "last").alias("last")),
                        "record-jumps")
-    entries = reached.withColumn("part", F.floor(F.col("start") / REACH_BYTES))
+    part = lambda c: F.floor(F.col(c) / REACH_BYTES)
+    entries = reached.withColumn("part", part("start")).withColumn("until", F.lit(None).cast("long"))
+    leaving = reached.select("path", "start").join(exits, ["path", "start"]).select("path", "last", "exit")
+    spanned = (candidates.select("path", "part").distinct().join(entries, ["path", "part"], "left_anti").join(leaving, "path")
+               .where((F.col("part") > part("last")) & (F.col("part") <= part("exit")))
+               .select("path", F.lit(None).cast("long").alias("start"), F.col("last").alias("before"), "part",
+                       F.col("exit").alias("until")))
+    entries = entries.unionByName(spanned)
     return candidates.groupBy("path", "part").cogroup(entries.groupBy("path", "part")).applyInArrow(
         _owners, "path string, start long, owner long")
 

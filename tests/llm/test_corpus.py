@@ -90,6 +90,16 @@ def test_archives_round_trip_with_records_inside_payloads(spark, scratch, monkey
             assert (r["type"], r["payload"].decode()) == ("response", payload or "")
 
 
+def test_payloads_longer_than_a_region_keep_their_bytes(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "REACH_BYTES", 1000)
+    long = "".join(f"{i} {warc.MAGIC}" + "x" * 300 for i in range(30))
+    pages = spark.createDataFrame([(1, "a", "first"), (2, "b", long), (3, "c", "between"), (4, "d", long + "end")],
+                                  "page_id long, url string, html string")
+    warc.write_warc(pages.coalesce(1), f"{scratch}/archive", compression="none")
+    found = {r["record_id"]: r["payload"].decode() for r in warc.read_warc(spark, f"{scratch}/archive").collect()}
+    assert found == {f"<urn:page:{r['page_id']}>": r["html"] for r in pages.collect()}
+
+
 def test_edited_counts_equal_counts_of_the_edited_text(spark):
     ranks, draw = read_ranks(), random.Random(4)
     count = lambda t: len(encoding(ranks).encode_ordinary(t))
