@@ -47,13 +47,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     records = stored(read_warc(spark, folder).select(
         number("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"), F.col("type").alias("record_type"),
-        number("refers_to").alias("refers_to")), "archive-records")
+        number("refers_to").alias("refers_to"), F.substring_index("digest", ":", -1).alias("digest")), "archive-records")
     responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
-    # A revisit record holds no payload: its facts are those of the response that it names.
+    # A revisit record holds no payload: its facts are those of the response that it names, with the
+    # digest in its header: several pages may have one id.
     named = stored(responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
-                   .dropDuplicates(["refers_to"]), "archive-responses")
-    full = revisits.drop("payload_bytes", "payload_digest").join(named, "refers_to")
-    return responses.unionByName(full)
+                   .dropDuplicates(["refers_to", "payload_digest"]), "archive-responses")
+    full = (revisits.drop("payload_bytes", "payload_digest").withColumnRenamed("digest", "payload_digest")
+            .join(named, ["refers_to", "payload_digest"]))
+    return responses.drop("digest").unionByName(full)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,12 +30,13 @@ REACH_BYTES = 64 << 20
 
 def with_revisits(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
     """Add ``refers_to``: of rows with equal payloads of ``min_bytes`` or more, all but the smallest id name that id."""
-    facts = pages.select("id", F.sha2(F.encode("payload", "UTF-8"), 256).alias("digest"),
-                         F.octet_length("payload").alias("size")).where(F.col("size") >= min_bytes)
+    digest = F.sha2(F.encode("payload", "UTF-8"), 256)
+    facts = pages.select("id", digest.alias("digest"), F.octet_length("payload").alias("size")).where(F.col("size") >= min_bytes)
     repeated = facts.groupBy("digest").agg(F.min("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = stored(facts.join(repeated, "digest").where("id <> refers_to").select("id", "refers_to")
-                      .dropDuplicates(["id"]), "revisits")
-    return pages.join(revisits, "id", "left")
+    revisits = stored(facts.join(repeated, "digest").where("id <> refers_to").select("id", "digest", "refers_to")
+                      .dropDuplicates(["id", "digest"]), "revisits")
+    # Rows of one id may differ in their payloads: only those with the repeated one are revisits.
+    return pages.withColumn("digest", digest).join(revisits, ["id", "digest"], "left").drop("digest")
 
 
 def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",

@@ -100,6 +100,14 @@ def test_payloads_longer_than_a_region_keep_their_bytes(spark, scratch, monkeypa
     assert found == {f"<urn:page:{r['page_id']}>": r["html"] for r in pages.collect()}
 
 
+def test_pages_with_one_id_keep_their_own_payloads(spark, scratch):
+    rows = [(1, "a", "x" * 200), (1, "a", "z" * 150), (2, "b", "x" * 200), (2, "b", "y" * 300), (3, "c", "z" * 150)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    found = queries.archived_pages(spark, scratch).collect()
+    assert sorted((r["page_id"], r["payload_bytes"], r["record_type"]) for r in found) == [
+        (1, 150, "response"), (1, 200, "response"), (2, 200, "revisit"), (2, 300, "response"), (3, 150, "revisit")]
+
+
 def test_edited_counts_equal_counts_of_the_edited_text(spark):
     ranks, draw = read_ranks(), random.Random(4)
     count = lambda t: len(encoding(ranks).encode_ordinary(t))
