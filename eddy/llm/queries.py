@@ -22,8 +22,8 @@ from eddy.tables import table_path
 TOXIC = 0.3
 #: Share of the links between similar vectors that a search must find, or all pairs are compared.
 LEAST_RECALL = 0.9
-#: The web crawl's share of the training mix; the other sources share the rest by size.
-MIX = {"src0": 0.25}
+#: Shares of the training mix: a quarter for the web crawl, equal ones for the other known sources, and one for all unknown.
+MIX = {"src0": 0.25} | {f"src{i}": 0.75 / 20 for i in range(1, 20)}
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

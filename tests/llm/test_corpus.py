@@ -64,6 +64,16 @@ def test_poisson_steps_and_mixed_shares(spark):
     assert mix_sources(docs.where("doc_id = -1"), {"big": 0.3}).count() == 0
 
 
+def test_every_known_source_reaches_its_share(spark, scratch):
+    rows = [(20 * i + k, text(i, 20), f"src{k}" if k < 20 else "new") for k in range(21) for i in range(100 + 60 * k)]
+    rows = [(n, *row[1:]) for n, row in enumerate(rows)]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{scratch}/documents.parquet")
+    sizes = {r["source"]: r["n"] for r in queries.mixed_documents(spark, scratch).groupBy("source").agg(
+        F.sum(F.length("text")).alias("n")).collect()}
+    shares = {name: n / sum(sizes.values()) for name, n in sizes.items()}
+    assert shares == pytest.approx({"src0": 0.25} | {f"src{i}": 0.0375 for i in range(1, 20)} | {"new": 0.0375}, abs=0.012)
+
+
 @pytest.mark.parametrize("compression, reach", [("gzip", 64 << 20), ("none", 64 << 20), ("none", 20_000)])
 def test_archives_round_trip_with_records_inside_payloads(spark, scratch, monkeypatch, compression, reach):
     monkeypatch.setattr(warc, "REACH_BYTES", reach)
