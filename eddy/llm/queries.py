@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.llm.boilerplate import remove_boilerplate
+from eddy.llm.codes import compress
+from eddy.llm.filter_audit import audit
 from eddy.llm.jaccard import similar_groups
+from eddy.llm.languages import fit_languages, languages
 from eddy.llm.licences import find_licences
 from eddy.llm.mixing import mix_sources
 from eddy.llm.neighbours import near_duplicates, recall
@@ -105,3 +108,21 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, repeated or left out to bring the sources to their target shares, in random order."""
     return mix_sources(spark.read.parquet(table_path(data_dir, "documents")), MIX)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters keep and remove, per language, in every order in which they can run."""
+    return audit(*(spark.read.parquet(table_path(data_dir, t)) for t in ("documents", "labels")))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors compressed to four bytes each, with their errors."""
+    return compress(spark.read.parquet(table_path(data_dir, "embeddings")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of every document and the shares of all its languages, learned from three quarters of them."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    found = languages("text", fit_languages(docs.where(~held_out("doc_id"))))
+    return docs.select("doc_id", held_out("doc_id").alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.shares")
