@@ -35,7 +35,7 @@ def streaming_user_pv_totals(spark: SparkSession, data_dir: str, source: DataFra
     base = run_dir(spark, "user_pv_totals")
     stream = source if source is not None else table_stream(spark, data_dir, "page_views")
     sclicks.run_upserted_counts(sclicks.user_pv_totals(stream), ["user_name"], f"{base}/out", f"{base}/ck")
-    return sclicks.read_upserted(spark, f"{base}/out", "user_name string, pv bigint")
+    return sclicks.read_upserted(spark, f"{base}/out", "user_name string, pv bigint", f"{base}/ck")
 
 
 def streaming_cdc_class_counts(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:

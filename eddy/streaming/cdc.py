@@ -1,76 +1,85 @@
-"""Continuous class head-counts over a stream of change records.
+"""Change feeds on a stream: continuous class head-counts, and feeds that start from a snapshot.
 
-Each micro-batch is reduced to the latest change per key and merged into the
-current-image tables of students and classes (deletes kept as tombstones, so
-re-running a batch or receiving an older capture late changes nothing).  Only
-the classes the batch can affect - the old and new class of each changed
-student and each changed class - are recounted, and their rows are merged
-into the head-count table (a class left without students becomes a
-tombstone).
+Head-counts are kept by differences.  Each micro-batch is reduced to the latest
+change per student; compared with the student's stored row, it takes one from
+the old class and adds one to the new class.  Only the parts of the student
+table that hold the batch's students are read, and classes are never recounted.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.operators import cdc
 from eddy.session import path_exists
-from eddy.sinks.tables import merge_latest, read_current, read_state
+from eddy.sinks.batches import run_of
+from eddy.sinks.tables import merge_latest, read_current, read_state, read_touched
 from eddy.streaming.runner import run_until_caught_up
 
 STUDENT = {"student_id": "bigint", "class_id": "bigint", "create_time": "bigint"}
 CLASS = {"class_id": "bigint", "school_id": "bigint", "create_time": "bigint"}
+VERSION = ["last_ts_ms", "last_seq"]
+
+
+def class_differences(changes: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """How many students each class gains or loses: columns ``class_id`` and ``moved``.
+
+    ``changes`` holds the latest change per student, ``stored`` the students' rows so far.
+    A change older than the stored row moves nobody.
+    """
+    now = [F.col("_deleted").alias("_gone"), *VERSION]
+    if stored is None:
+        moves = changes.select(F.array(F.struct("class_id", F.when(F.col("_deleted"), 0).otherwise(1).alias("n"))).alias("m"))
+    else:
+        old = stored.select(F.col("student_id").alias("_id"), F.struct("class_id", *now).alias("_old"))
+        new = changes.select("student_id", F.struct("class_id", *now).alias("_new"))
+        both = new.join(old, F.col("student_id").eqNullSafe(F.col("_id")), "left")
+        newer = F.col("_old").isNull() | (F.struct(*(F.col(f"_new.{c}") for c in VERSION)) > F.struct(*(F.col(f"_old.{c}") for c in VERSION)))
+        step = lambda row, n: F.struct(F.col(f"{row}.class_id"), F.when(F.col(f"{row}._gone"), 0).otherwise(n).alias("n"))
+        moves = both.where(newer).select(F.array(step("_new", 1), step("_old", -1)).alias("m"))
+    return (moves.select(F.inline("m")).where("class_id IS NOT NULL AND n <> 0")
+                 .groupBy("class_id").agg(F.sum("n").alias("moved")).where("moved <> 0"))
 
 
 def run_class_counts(changes: DataFrame, state_dir: str, checkpoint: str) -> None:
-    spark = changes.sparkSession
-    students_path, classes_path, counts_path = (f"{state_dir}/{n}" for n in ("students", "classes", "counts"))
+    """Keep the current students per class while change records arrive.
+
+    A micro-batch's differences are written down before any merge, since a retried
+    batch no longer finds the old class of a student that it has merged.  Each class
+    remembers which batch changed its count last and the count before it, so a retry
+    counts nobody twice.  A run with a new checkpoint goes on from the stored rows.
+    """
+    spark, run = changes.sparkSession, run_of(checkpoint)
+    students, classes, members = (f"{state_dir}/{n}" for n in ("students", "classes", "members"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        noted = f"{state_dir}/affected/batch_id={int(batch_id)}"
+        noted, stamp = f"{state_dir}/moved/{run}/{int(batch_id)}", f"{run}/{int(batch_id)}"
         b = cdc.for_tables(batch, ["student_info", "class_info"], "campus").persist()
         try:
-            s_changes = cdc.latest_changes(b, "student_info", "student_id", STUDENT).persist()
-            c_changes = cdc.latest_changes(b, "class_info", "class_id", CLASS)
-            # Classes whose head-count may change: the old and new class of every changed
-            # student, and every changed class.  They are written down before any merge, since
-            # a retried batch no longer finds the old class of a student it has merged.
-            before = read_state(spark, students_path)
-            touched = [s_changes.select("class_id"), c_changes.select("class_id")]
-            if before is not None:
-                touched.append(before.join(s_changes.select("student_id"), "student_id", "left_semi")
-                                     .where(~F.col("_deleted")).select("class_id"))
-            affected = reduce(DataFrame.unionByName, touched).where(F.col("class_id").isNotNull()).distinct()
+            moved = cdc.latest_changes(b, "student_info", "student_id", STUDENT).persist()
             if not path_exists(spark, f"{noted}/_SUCCESS"):
-                affected.write.mode("overwrite").parquet(noted)
-            affected = spark.read.schema("class_id bigint").parquet(noted)
-            merge_latest(spark, students_path, s_changes, ["student_id"], ["last_ts_ms", "last_seq"])
-            merge_latest(spark, classes_path, c_changes, ["class_id"], ["last_ts_ms", "last_seq"])
-            s_changes.unpersist()
+                class_differences(moved, read_touched(spark, students, moved, ["student_id"])).write.mode("overwrite").parquet(noted)
+            merge_latest(spark, students, moved, ["student_id"], VERSION)
+            merge_latest(spark, classes, cdc.latest_changes(b, "class_info", "class_id", CLASS), ["class_id"], VERSION)
+            moved.unpersist()
         finally:
             b.unpersist()
-        students = read_current(spark, students_path)
-        classes = read_current(spark, classes_path)
-        if students is None or classes is None:
-            fresh = None
-        else:
-            fresh = cdc.group_member_counts(students.join(affected, "class_id", "left_semi"),
-                                            classes.join(affected, "class_id", "left_semi"),
-                                            "class_id", ["school_id"], "students")
-        rows = affected.join(fresh, "class_id", "left") if fresh is not None else affected.select(
-            "class_id", F.lit(None).cast("bigint").alias("school_id"), F.lit(None).cast("bigint").alias("students"))
-        counts = rows.select("class_id", "school_id", "students", F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
-                             F.col("students").isNull().alias("_deleted"))
-        merge_latest(spark, counts_path, counts, ["class_id"], ["batch_id"])
+        differences = spark.read.schema("class_id bigint, moved bigint").parquet(noted)
+        known = read_touched(spark, members, differences, ["class_id"])
+        if known is None:
+            known = spark.createDataFrame([], "class_id bigint, students bigint, before bigint, stamp string")
+        base = F.coalesce(F.when(F.col("stamp") == stamp, F.col("before")).otherwise(F.col("students")), F.lit(0))
+        counts = differences.join(known.select("class_id", "students", "before", "stamp"), "class_id", "left").select(
+            "class_id", (base + F.col("moved")).alias("students"), base.alias("before"), F.lit(stamp).alias("stamp"))
+        merge_latest(spark, members, counts.withColumn("_deleted", F.col("students") <= 0), ["class_id"])
 
     run_until_caught_up(changes, checkpoint, "append", for_each_batch=step)
 
 
 def read_class_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    current = read_current(spark, f"{state_dir}/counts")
-    if current is None:
+    """Existing classes with at least one current student: ``class_id``, ``school_id`` and ``students``."""
+    members, classes = (read_current(spark, f"{state_dir}/{n}") for n in ("members", "classes"))
+    if members is None or classes is None:
         return spark.createDataFrame([], "class_id bigint, school_id bigint, students bigint")
-    return current.select("class_id", "school_id", "students")
+    return members.join(classes, "class_id").select("class_id", "school_id", "students")

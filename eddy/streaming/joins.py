@@ -10,6 +10,7 @@ from eddy.operators.scan import Running, running
 from eddy.sinks.batches import FolderTable, append_batch, run_of
 from eddy.sinks.tables import merge_latest, read_current
 from eddy.streaming.runner import run_until_caught_up
+from eddy.streaming.sinks import run_appends
 
 HOUR_S = 3600
 HOURS_PER_BLOCK = 168
@@ -68,4 +69,4 @@ def run_version_join(changes: DataFrame, left: tuple[str, dict[str, str]], right
     a = cdc.versions(changes, *left, db).where(F.col(key).isNotNull()).withColumn("_part", part).drop("seq")
     b = cdc.versions(changes, *right, db).where(F.col(key).isNotNull()).withColumn(
         "_part", F.explode(F.array(*map(F.lit, range(parts))))).drop("seq")
-    run_until_caught_up(a.join(b, [key, "_part"]).select(columns), checkpoint, "append", "parquet", out)
+    run_appends(a.join(b, [key, "_part"]).select(columns), FolderTable(out), checkpoint)

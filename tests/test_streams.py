@@ -23,6 +23,10 @@ from eddy.tables import CHANGE_LOG_SCHEMA, CONTROL_UPDATES_SCHEMA, PAGE_VIEWS_SC
 PV = "seq bigint, user_name string, url string, access_time string, arrival_ts timestamp"
 
 
+def _rows_of(spark, folder):
+    return read_appended(spark, FolderTable(folder))
+
+
 def _page_views(spark, n=240):
     users = ["hot"] * 5 + ["a", "b", None, " hot", "HOT"]
     rows = [(i, users[i % len(users)], f"./p{i % 4}", at(i // 3 + (7 if i % 17 == 0 else 0)), None) for i in range(n)]
@@ -49,7 +53,7 @@ def test_user_totals_batch_equals_stream(spark, scratch, n_files):
     _write_batches(pv, f"{scratch}/in", n_files)
     stream = read_stream(spark, f"{scratch}/in/*.parquet", "page_views", files_per_batch=1)
     sclicks.run_upserted_counts(sclicks.user_pv_totals(stream), ["user_name"], f"{scratch}/out", f"{scratch}/ck")
-    got = {r["user_name"]: r["pv"] for r in sclicks.read_upserted(spark, f"{scratch}/out", "user_name string, pv bigint").collect()}
+    got = {r["user_name"]: r["pv"] for r in sclicks.read_upserted(spark, f"{scratch}/out", "user_name string, pv bigint", f"{scratch}/ck").collect()}
     exp = {r["user_name"]: r["n"] for r in pv.where("user_name IS NOT NULL").groupBy("user_name")
            .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == exp
@@ -66,7 +70,7 @@ def test_closed_windows_are_written_once_across_restarts(spark, scratch):
             os.link(f"{scratch}/all/{f}", f"{scratch}/in/{f}")
         stream = read_stream(spark, f"{scratch}/in/*.parquet", "page_views", files_per_batch=1)
         sclicks.run_user_window_pv(stream, f"{scratch}/out", f"{scratch}/ck")
-    got = spark.read.parquet(f"{scratch}/out").where("user_name <> 'end'").select("window_start", "user_name", "pv")
+    got = _rows_of(spark, f"{scratch}/out").where("user_name <> 'end'").select("window_start", "user_name", "pv")
     from eddy.operators import windows as W
     from eddy.operators.events import clicks
     exp = W.window_counts(clicks(pv, required=("user_name",)), ["user_name"], "10 seconds", count_name="pv")
@@ -102,7 +106,7 @@ def test_versions_of_two_feeds_meet_once_across_restarts(spark, scratch):
                                 (student, {"student_id": "bigint", "class_id": "bigint"}),
                                 (school, {"class_id": "bigint", "school_id": "bigint"}), "class_id", "campus",
                                 ["student_id", "class_id", "school_id"], f"{scratch}/out", f"{scratch}/ck", parts=2)
-    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/out").collect())) == [(1, 7, 1)] * 2 + [(1, 7, 2)] * 2
+    assert sorted(map(tuple, _rows_of(spark, f"{scratch}/out").collect())) == [(1, 7, 1)] * 2 + [(1, 7, 2)] * 2
 
 
 def test_class_counts_stream_equals_batch(spark, scratch):
@@ -160,7 +164,7 @@ def test_replay_lands_every_row_once(spark, scratch):
     ssinks.run_replay(stream, f"{scratch}/out", f"{scratch}/ck")
     ssinks.run_replay(event_replay(spark, f"{scratch}/in/*.parquet", PAGE_VIEWS_SCHEMA, 2), f"{scratch}/out",
                       f"{scratch}/ck")
-    assert sorted(r["seq"] for r in spark.read.parquet(f"{scratch}/out").collect()) == list(range(50))
+    assert sorted(r["seq"] for r in _rows_of(spark, f"{scratch}/out").collect()) == list(range(50))
 
 
 def _with_end_marker(spark, pv, folder, n_files):
@@ -186,7 +190,7 @@ def test_stream_timers_equal_batch(spark, scratch, periodic):
     job = stimers.periodic_reports if periodic else stimers.delayed_reports
     out = job(stream, "user_name", "10 seconds", "1 minute")
     ssinks.run_replay(out, f"{scratch}/out", f"{scratch}/ck")
-    got = sorted(map(tuple, spark.read.parquet(f"{scratch}/out").where("user_name <> '~end'").collect()))
+    got = sorted(map(tuple, _rows_of(spark, f"{scratch}/out").where("user_name <> '~end'").collect()))
     batch_clicks = clicks(pv, required=("user_name",))
     exp_df = (timers.periodic_reports(batch_clicks, "user_name", "10 seconds") if periodic
               else timers.delayed_counts(batch_clicks, "user_name", "10 seconds"))
@@ -232,7 +236,7 @@ def test_stateful_forms_equal_batch(spark, scratch):
                       f"{scratch}/mean", f"{scratch}/ck1")
     batch = running.count_window_mean(clicks(pv, required=("user_name",)).select("seq", "user_name", "ts_ms"),
                                       "user_name", "ts_ms", 5)
-    got = spark.read.parquet(f"{scratch}/mean").where(real)
+    got = _rows_of(spark, f"{scratch}/mean").where(real)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
 
     vals = stream().where("user_name IS NOT NULL").select(
@@ -242,12 +246,12 @@ def test_stateful_forms_equal_batch(spark, scratch):
     bvals = pv.where("user_name IS NOT NULL").select(
         "user_name", "seq", F.lit(1).cast("bigint").alias("one"), F.length("url").cast("bigint").alias("len"))
     bfold = custom.keyed_fold(bvals, "user_name", ["one", "len"], clicks_and_longest, "clicks bigint, longest bigint")
-    got = spark.read.parquet(f"{scratch}/fold").where(real)
+    got = _rows_of(spark, f"{scratch}/fold").where(real)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, bfold.collect()))
 
     ssinks.run_replay(stateful.followups(clicks(stream(), required=("user_name",)), "user_name", "10 seconds",
                                          "1 minute"), f"{scratch}/follow", f"{scratch}/ck3")
-    got = spark.read.parquet(f"{scratch}/follow").where(real)
+    got = _rows_of(spark, f"{scratch}/follow").where(real)
     exp = timers.followups(clicks(pv, required=("user_name",)), "user_name", "10 seconds")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, exp.collect()))
 
