@@ -53,11 +53,31 @@ def snapshot_and_tail(records: DataFrame, tables: list[str], db: str | None = No
     return snap.select(*cols).unionByName(tail.select(*cols))
 
 
-def versions(records: DataFrame, table: str, fields: dict[str, str], db: str | None = None) -> DataFrame:
-    """Typed rows from ``after`` of every non-delete change of ``table`` (one per record)."""
+def keyed_changes(records: DataFrame, keys: dict[str, str], db: str) -> DataFrame:
+    """Changes of the tables in ``keys`` with the id of their row: ``position``, ``table_name``, ``row_id``, op, images, time.
+
+    ``keys`` maps a table to the field that holds its rows' ids.  Changes without one are left out.
+    """
+    image, table = row_image("after", "before", "op"), topic_part("topic", 2)
+    row_id = F.coalesce(*(F.when(table == t, image_field(image, key)) for t, key in keys.items()))
+    return for_tables(records, list(keys), db).select(
+        F.col("seq").alias("position"), table.alias("table_name"), row_id.alias("row_id"), "op", "before", "after", "ts_ms").where("row_id IS NOT NULL")
+
+
+def snapshot_at(changes: DataFrame, position: int) -> DataFrame:
+    """The rows that exist after all ``keyed_changes`` up to ``position``, as snapshot reads at that position."""
+    newest = (changes.where(F.col("position") <= position).groupBy("table_name", "row_id")
+                     .agg(F.max(F.struct("ts_ms", "position", "op", "after")).alias("_v")).where("_v.op <> 'd'"))
+    return newest.select(F.lit(position).cast("bigint").alias("position"), "table_name", "row_id", F.lit("r").alias("op"),
+                         F.lit(None).cast("string").alias("before"), "_v.after", "_v.ts_ms")
+
+
+def versions(records: DataFrame, table: str, fields: dict[str, str], db: str | None = None,
+             keep: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Typed rows from ``after`` of every non-delete change of ``table`` (one per record), with its columns ``keep``."""
     rows = for_tables(records, [table], db).where(F.col("op").isin("r", "c", "u"))
     parsed = F.from_json("after", "struct<" + ",".join(f"{k}:{t}" for k, t in fields.items()) + ">")
-    return rows.select("seq", parsed.alias("_img")).select("seq", *[F.col(f"_img.{k}").alias(k) for k in fields])
+    return rows.select(*keep, parsed.alias("_img")).select(*keep, *[F.col(f"_img.{k}").alias(k) for k in fields])
 
 
 def latest_images(records: DataFrame, table: str, key: str, db: str | None = None) -> DataFrame:

@@ -31,27 +31,15 @@ def _same_key(pdf: pd.DataFrame, keys: list[str], values: tuple) -> pd.Series:
     return mask
 
 
-def map_sorted_groups(df: DataFrame, keys: list[str], order: list[str],
-                      fn: Callable[[tuple, pd.DataFrame], Iterable[tuple]], schema: str) -> DataFrame:
-    """Call ``fn(key_values, rows)`` once per group of ``keys``, rows sorted by ``order``.
+def map_whole_groups(df: DataFrame, keys: list[str], order: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+                     schema: str | StructType) -> DataFrame:
+    """Call ``fn(rows)`` for stretches of rows that hold whole groups of ``keys``, sorted by keys and ``order``.
 
     Rows are hash-partitioned by the keys and sorted inside each partition, and
     one Python worker walks its partition batch by batch, holding back only the
-    group that straddles two Arrow batches.  Compared with a grouped-map call
-    per group, this keeps the per-group cost at a pandas slice, which matters
-    when groups are many and small.
+    group that straddles two Arrow batches.
     """
     ship_package(df.sparkSession)
-    out_schema = StructType.fromDDL(schema)
-    names = out_schema.fieldNames()
-
-    def emit(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows: list[tuple] = []
-        if not pdf.empty:
-            for k, g in pdf.groupby(keys, sort=False, dropna=False):
-                k = k if isinstance(k, tuple) else (k,)
-                rows.extend(fn(tuple(None if pd.isna(v) else v for v in k), g))
-        return pd.DataFrame(rows, columns=names, dtype=object)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending = None
@@ -63,11 +51,32 @@ def map_sorted_groups(df: DataFrame, keys: list[str], order: list[str],
             last = tuple(pdf[k].iloc[-1] for k in keys)
             tail = _same_key(pdf, keys, last)
             pending = pdf[tail]
-            yield emit(pdf[~tail])
+            if not tail.all():
+                yield fn(pdf[~tail])
         if pending is not None and not pending.empty:
-            yield emit(pending)
+            yield fn(pending)
+
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
+
+
+def map_sorted_groups(df: DataFrame, keys: list[str], order: list[str],
+                      fn: Callable[[tuple, pd.DataFrame], Iterable[tuple]], schema: str) -> DataFrame:
+    """Call ``fn(key_values, rows)`` once per group of ``keys``, rows sorted by ``order``.
+
+    Compared with a grouped-map call per group, this keeps the per-group cost at a
+    pandas slice, which matters when groups are many and small.
+    """
+    out_schema = StructType.fromDDL(schema)
+    names = out_schema.fieldNames()
+
+    def emit(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows: list[tuple] = []
+        for k, g in pdf.groupby(keys, sort=False, dropna=False):
+            k = k if isinstance(k, tuple) else (k,)
+            rows.extend(fn(tuple(None if pd.isna(v) else v for v in k), g))
+        return pd.DataFrame(rows, columns=names, dtype=object)
 
-    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, out_schema)
+    return map_whole_groups(df, keys, order, emit, out_schema)
 
 
 def apply_scalar(df: DataFrame, fn: Callable[..., pd.Series], cols: list[str], return_type: str,

@@ -4,7 +4,7 @@ A keyed stream processor that "sets a timer ``delay`` after each event" and
 reports when it fires is, over a bounded log, a set of (key, fire time)
 pairs plus an as-of count.  These operators compute exactly that with joins
 and prefix scans; the Python hook is needed only for the data-dependent
-re-arming chain of ``periodic_reports``.
+re-arming chain of ``periodic_reports``, which runs block by block.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eddy.operators.custom import map_whole_groups
 from eddy.operators.events import to_millis
 from eddy.operators.scan import Running, running
 from eddy.session import ship_package
@@ -54,68 +55,46 @@ def delayed_counts(df: DataFrame, key: str, delay: int | str, ts_ms: str = "ts_m
     return out.select(key, F.timestamp_millis("fire_ms").alias("fire_time"), "pv")
 
 
-def _segment_fires(t: np.ndarray, cum: np.ndarray, interval_ms: int) -> tuple[list[int], list[int]]:
-    fires, pvs = [], []
-    i = 0
-    while i < len(t):
-        f = int(t[i]) + interval_ms
-        i = int(np.searchsorted(t, f, side="right"))
-        fires.append(f)
-        pvs.append(int(cum[i - 1]))
-    return fires, pvs
+def _next_starts(group: np.ndarray, t: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """For each row the first later one of its group whose time is above ``reach``; the row itself if there is none.
 
-
-def _chain_batches(interval_ms: int, key: str):
-    """mapInPandas body: rows (key, segment, time, running count) arrive sorted by
-    (key, segment, time) within a partition.
-
-    A segment split across two Arrow batches is held back and finished with
-    the next batch.  Segments spanning at most one interval fire once, at
-    their first time plus the interval, with the segment's last running count
-    (vectorised); longer ones walk the chain with binary search.  Every click
-    at or before a fire time lies in the fire's segment or an earlier one, so
-    the running count at the last time before the fire is the report's value.
+    Rows are sorted by ``group`` (whole numbers from 0) and time ``t``.
     """
-    def fires_of(pdf: pd.DataFrame) -> pd.DataFrame:
-        if pdf.empty:
-            return pd.DataFrame({key: pd.Series([], dtype=object), "fire_ms": pd.Series([], dtype="int64"),
-                                 "pv": pd.Series([], dtype="int64")})
-        g = pdf.groupby([key, "_seg"], sort=False)
-        first = g["_t"].min()
-        span = g["_t"].max() - first
-        last_cum = g["_cum"].max()
-        short = span <= interval_ms
-        out_keys = [k for k, _ in first[short].index]
-        out_fires = list((first[short] + interval_ms).astype("int64"))
-        out_pv = list(last_cum[short].astype("int64"))
-        long_index = first[~short].index
-        if len(long_index):
-            keyed = pdf.set_index([key, "_seg"])
-            rest = keyed[keyed.index.isin(long_index)]
-            for gk, rows in rest.groupby(level=[0, 1], sort=False):
-                rows = rows.sort_values("_t")
-                fs, pvs = _segment_fires(rows["_t"].to_numpy(dtype="int64"), rows["_cum"].to_numpy(dtype="int64"),
-                                         interval_ms)
-                out_keys.extend([gk[0]] * len(fs))
-                out_fires.extend(fs)
-                out_pv.extend(pvs)
-        return pd.DataFrame({key: out_keys, "fire_ms": np.asarray(out_fires, dtype="int64"),
-                             "pv": np.asarray(out_pv, dtype="int64")})
-
-    def run(batches):
-        pending = None
-        for pdf in batches:
-            if pending is not None:
-                pdf = pd.concat([pending, pdf], ignore_index=True)
-            if pdf.empty:
-                continue
-            last = (pdf[key].iloc[-1], pdf["_seg"].iloc[-1])
-            tail = (pdf[key] == last[0]) & (pdf["_seg"] == last[1])
-            pending = pdf[tail]
-            yield fires_of(pdf[~tail])
-        if pending is not None:
-            yield fires_of(pending)
-    return run
+    low = int(t.min())
+    width = int(max(t.max(), reach.max())) - low + 1
+    if (int(group[-1]) + 1) * width >= 1 << 63:
+        raise ValueError("too many keys or too long a time for one task")
+    found = np.searchsorted(group * width + (t - low), group * width + (reach - low), side="right")
+    own = np.arange(len(t))
+    inside = found < len(t)
+    inside[inside] = group[found[inside]] == group[inside]
+    return np.where(inside, found, own)
+
+
+def _last_starts(following: np.ndarray) -> np.ndarray:
+    """Where the chain from each row ends: jumps double until nothing moves."""
+    while not np.array_equal(jump := following[following], following):
+        following = jump
+    return following
+
+
+def _on_chain(following: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which rows the chains from ``starts`` pass."""
+    passed = np.zeros(len(following), dtype=bool)
+    passed[starts] = True
+    while True:
+        passed[following[passed]] = True
+        jump = following[following]
+        if np.array_equal(jump, following):
+            return passed
+        following = jump
+
+
+def _number_groups(pdf: pd.DataFrame, columns: list[str]) -> np.ndarray:
+    changed = np.zeros(len(pdf), dtype=bool)
+    for c in columns:
+        changed[1:] |= pdf[c].to_numpy()[1:] != pdf[c].to_numpy()[:-1]
+    return np.cumsum(changed).astype(np.int64)
 
 
 def periodic_reports(df: DataFrame, key: str, interval: int | str, ts_ms: str = "ts_ms",
@@ -124,21 +103,42 @@ def periodic_reports(df: DataFrame, key: str, interval: int | str, ts_ms: str =
     after it fires, the first event strictly later arms the next one.  Each
     report carries the key's lifetime events up to its fire time.
 
-    A gap longer than ``interval`` between two event times always re-arms, so
-    each key's timeline (events counted per instant) is cut at such gaps into
-    independent segments; one prefix scan numbers the segments and keeps the
-    running event count, and only a segment's distinct instants go through the
-    (Python) chain, one sorted partition at a time.
+    Which event arms a report depends on all reports before it, so a key's chain
+    looks sequential.  It is cut into blocks of time that tasks work on at once:
+
+    1. A chain can enter a block only through its first events, within ``interval``
+       of the block's start.  For each of these, the block tells when the last report
+       that it leads to fires.
+    2. These few rows per block are joined to chains, key by key, which gives the one
+       event through which the key's chain really enters each block.
+    3. Every block follows its part of the chain from there.
     """
     ship_package(df.sparkSession)
-    iv = to_millis(interval)
-    times = df.groupBy(key, F.col(ts_ms).alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
-    prev = running(times, [key], ["_t"], [Running("_prev", "max", F.col("_t"))], block_ms, inclusive=False)
-    starts = prev.withColumn("_new", (F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > iv)).cast("bigint"))
-    segs = running(starts, [key], ["_t"], [Running("_seg", "sum", F.col("_new")),
-                                            Running("_cum", "sum", F.col("_n"))], block_ms)
-    schema = f"{key} {df.schema[key].dataType.simpleString()}, fire_ms bigint, pv bigint"
-    fires = (segs.select(key, "_seg", "_t", "_cum").repartition(key, "_seg")
-                 .sortWithinPartitions(key, "_seg", "_t")
-                 .mapInPandas(_chain_batches(iv, key), schema))
-    return fires.select(key, F.timestamp_millis("fire_ms").alias("fire_time"), "pv")
+    iv, key_type = to_millis(interval), df.schema[key].dataType.simpleString()
+    block = max(block_ms, 2 * iv)
+    times = df.where(F.col(key).isNotNull()).select(key, F.floor(F.col(ts_ms) / block).alias("_block"), F.col(ts_ms).alias("_t")).distinct()
+
+    def entries(pdf: pd.DataFrame) -> pd.DataFrame:
+        t, group = pdf["_t"].to_numpy(dtype=np.int64), _number_groups(pdf, [key, "_block"])
+        last = _last_starts(_next_starts(group, t, t + iv))
+        first = np.append(True, group[1:] != group[:-1])
+        first[1:] |= t[:-1] - pdf["_block"].to_numpy(dtype=np.int64)[:-1] * block < iv
+        return pdf[first].assign(_fires=t[last][first] + iv)
+
+    def entered(pdf: pd.DataFrame) -> pd.DataFrame:
+        t, group = pdf["_t"].to_numpy(dtype=np.int64), _number_groups(pdf, [key])
+        following = _next_starts(group, t, pdf["_fires"].to_numpy(dtype=np.int64))
+        return pdf[_on_chain(following, np.append(True, group[1:] != group[:-1]))][[key, "_block", "_t"]]
+
+    def fires(pdf: pd.DataFrame) -> pd.DataFrame:
+        t, group = pdf["_t"].to_numpy(dtype=np.int64), _number_groups(pdf, [key, "_block"])
+        passed = _on_chain(_next_starts(group, t, t + iv), pdf["_entered"].to_numpy(dtype=bool))
+        return pd.DataFrame({key: pdf[key][passed], "fire_ms": t[passed] + iv})
+
+    block_rows = f"{key} {key_type}, _block bigint, _t bigint"
+    chains = map_whole_groups(map_whole_groups(times, [key, "_block"], ["_t"], entries, f"{block_rows}, _fires bigint"),
+                              [key], ["_t"], entered, block_rows)
+    marked = times.join(chains.withColumn("_entered", F.lit(True)), [key, "_block", "_t"], "left").withColumn(
+        "_entered", F.coalesce("_entered", F.lit(False)))
+    found = map_whole_groups(marked, [key, "_block"], ["_t"], fires, f"{key} {key_type}, fire_ms bigint")
+    return count_at(df, found, key, ts_ms).select(key, F.timestamp_millis("fire_ms").alias("fire_time"), "pv")

@@ -26,9 +26,9 @@ def write_rolling_lines(df: DataFrame, path: str, line: str = "line", bucket: st
 
 
 def read_rolling_lines(spark: SparkSession, path: str, bucket: str = "bucket") -> DataFrame:
-    """Lines written by ``write_rolling_lines`` with their bucket folder and file name."""
+    """Lines of finished files below bucket folders, with their bucket and file name."""
     raw = spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
-    return raw.withColumn(bucket, F.regexp_extract("file", rf"/{bucket}=([^/]+)/[^/]+$", 1))
+    return raw.withColumn(bucket, F.regexp_extract("file", rf"/{bucket}=([^/]+)/", 1))
 
 
 def match_back(source: DataFrame, written: DataFrame, id_col: str, keys: list[str]) -> DataFrame:

@@ -4,20 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 
 def text_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per line of every text file under ``folder``: path (relative), line_no, line.
+    """One row per line of every text file under ``folder``: path (relative), line_no, line."""
+    return number_lines(_lines(spark.read, folder), folder)
+
+
+def text_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The lines of text files under ``folder`` as a stream, for ``number_lines`` inside ``foreachBatch``.
+
+    A file is read once, in a single micro-batch, so it must be complete when it appears.
+    """
+    return _lines(spark.readStream.option("maxFilesPerTrigger", str(files_per_batch)), folder)
+
+
+def _lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    return reader.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder).select(
+        F.col("value").alias("line"), _decoded(F.col("_metadata.file_path")).alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"))
+
+
+def number_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Give the lines of whole files their relative path and line number.
 
     Line numbers are exact without reading a file in one task: Spark reads
     each file split in order, so a line's number is its rank inside its split
     plus the line counts of the file's earlier splits (a small per-split
     summary), where a split is identified by its start offset in the file.
     """
-    raw = (spark.read.option("recursiveFileLookup", "true").text(folder, lineSep="\n")
-           .select(F.col("value").alias("line"), _decoded(F.col("_metadata.file_path")).alias("_file"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_pos")))
+    raw = lines.withColumn("_pos", F.monotonically_increasing_id())
     local = raw.withColumn("_rk", F.row_number().over(Window.partitionBy("_file", "_block").orderBy("_pos")))
     per_block = local.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

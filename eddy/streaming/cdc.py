@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from eddy.operators import cdc
 from eddy.session import path_exists
-from eddy.sinks.batches import run_of
-from eddy.sinks.tables import merge_latest, read_current, read_state, read_touched
+from eddy.sinks.batches import FolderTable, run_of
+from eddy.sinks.tables import merge_latest, read_current, read_touched
 from eddy.streaming.runner import run_until_caught_up
+from eddy.streaming.sinks import run_appends
 
 STUDENT = {"student_id": "bigint", "class_id": "bigint", "create_time": "bigint"}
 CLASS = {"class_id": "bigint", "school_id": "bigint", "create_time": "bigint"}
@@ -83,3 +84,27 @@ def read_class_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     if members is None or classes is None:
         return spark.createDataFrame([], "class_id bigint, school_id bigint, students bigint")
     return members.join(classes, "class_id").select("class_id", "school_id", "students")
+
+
+CHANGE = "position bigint, table_name string, row_id bigint, op string, before string, after string, ts_ms bigint"
+
+
+def write_snapshot(rows: DataFrame, position: int, path: str) -> None:
+    """Store the rows of a snapshot (columns as in ``CHANGE``) with the log position at which it was taken."""
+    rows.write.parquet(f"{path}/rows")
+    # Written last: a snapshot without position is not complete.
+    rows.sparkSession.range(1).select(F.lit(position).cast("bigint").alias("position")).write.parquet(f"{path}/position")
+
+
+def run_handover(snapshot: str, changes: DataFrame, out: str, checkpoint: str, files_per_batch: int = 64) -> None:
+    """Deliver the rows of a stored snapshot, and then the ``changes`` after its position.
+
+    ``changes`` is a stream of ``operators.cdc.keyed_changes`` over the whole log.  Both parts keep
+    their progress below ``checkpoint``: a run that is stopped within the snapshot goes on there,
+    and the log starts only when the snapshot has been delivered.
+    """
+    spark = changes.sparkSession
+    position = spark.read.parquet(f"{snapshot}/position").first()[0]
+    rows = spark.readStream.schema(CHANGE).option("maxFilesPerTrigger", str(files_per_batch)).parquet(f"{snapshot}/rows")
+    run_appends(rows, FolderTable(out), f"{checkpoint}/snapshot")
+    run_appends(changes.where(F.col("position") > position), FolderTable(out), f"{checkpoint}/log")

@@ -70,3 +70,42 @@ def run_version_join(changes: DataFrame, left: tuple[str, dict[str, str]], right
     b = cdc.versions(changes, *right, db).where(F.col(key).isNotNull()).withColumn(
         "_part", F.explode(F.array(*map(F.lit, range(parts))))).drop("seq")
     run_appends(a.join(b, [key, "_part"]).select(columns), FolderTable(out), checkpoint)
+
+
+def run_version_full_join(changes: DataFrame, left: tuple[str, dict[str, str]], right: tuple[str, dict[str, str]], key: str,
+                          db: str, out: str, checkpoint: str, within: str = "1 hour", parts: int = 8) -> None:
+    """Full outer join of two tables' versions (table, fields) with equal ``key`` and commit times at most ``within`` apart.
+
+    Writes ``left_seq``, ``right_seq`` and the fields of both.  A match is written when its later
+    version arrives, and a version without any once the stream has gone on by ``within`` after the
+    last time that could match; Spark then drops it from its state.  Versions that arrive
+    ``within`` or more behind the newest may be left out.  Versions without key match nothing.
+
+    As in ``run_version_join``, a left version goes to one of ``parts`` tasks and a right one to
+    all, so that a frequent key spreads.  A right version has no match if it has none in any part:
+    all its copies leave the state in the same micro-batch, where they are counted.
+    """
+    def side(spec: tuple[str, dict[str, str]], name: str, part) -> DataFrame:
+        found = F.coalesce(F.col(key).cast("string"), F.concat(F.lit(f"{name} "), F.col("seq")))
+        return cdc.versions(changes, *spec, db, ("seq", "ts_ms")).select(
+            F.struct("seq", *spec[1]).alias(name), found.alias(f"{name}_key"), part.alias(f"{name}_part"),
+            F.timestamp_millis("ts_ms").alias(f"{name}_time")).withWatermark(f"{name}_time", within)
+
+    a = side(left, "left", F.pmod("seq", F.lit(parts)).cast("int"))
+    b = side(right, "right", F.explode(F.array(*map(F.lit, range(parts)))))
+    near = F.expr(f"left_time BETWEEN right_time - INTERVAL {within} AND right_time + INTERVAL {within}")
+    same = (F.col("left_key") == F.col("right_key")) & (F.col("left_part") == F.col("right_part"))
+    table, run = FolderTable(out), run_of(checkpoint)
+    fields = [F.coalesce(f"left.{key}", f"right.{key}").alias(key),
+              *(F.col(f"{name}.{c}").alias(c) for name, spec in (("left", left), ("right", right)) for c in spec[1] if c != key)]
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # reading it twice would run the join twice
+        try:
+            alone = batch.where("left IS NULL").groupBy("right").count().where(F.col("count") == parts)
+            rows = batch.where("left IS NOT NULL").unionByName(alone.drop("count"), allowMissingColumns=True)
+            append_batch(rows.select(F.col("left.seq").alias("left_seq"), F.col("right.seq").alias("right_seq"), *fields), table, batch_id, run)
+        finally:
+            batch.unpersist()
+
+    run_until_caught_up(a.join(b, same & near, "full_outer").select("left", "right"), checkpoint, "append", for_each_batch=report)
