@@ -12,6 +12,7 @@ from eddy.operators import etl
 from eddy.operators.events import with_event_time
 from eddy.plans.clicks import CLICKS_CTE
 from eddy.session import ensure_utc, run_dir
+from eddy.sinks.batches import FolderTable, append_batch, run_of
 from eddy.tables import read_table
 
 # Strict event-time parse of page_views.access_time in DuckDB (null when unreadable).
@@ -101,18 +102,16 @@ SELECT clean_url AS canonical_url, count(*) AS clicks FROM c WHERE url IS NOT NU
 """
 
 
-def normalize_event_time(spark: SparkSession, data_dir: str, on_error: str = "null") -> DataFrame:
+def normalize_event_time(spark: SparkSession, data_dir: str, on_error: str = "null", rejects: FolderTable | None = None) -> DataFrame:
     """Every click with its parsed event time and a validity flag.
 
-    ``event_time_rejects`` gives the invalid rows as their own output.
+    Clicks whose time text is unreadable are also written to ``rejects``, or to a folder of their own.
     """
     pv = with_event_time(_pv(spark, data_dir), on_error=on_error)
-    return pv.select("seq", "access_time", "ts", "ts_ms", F.col("ts").isNotNull().alias("valid"))
-
-
-def event_time_rejects(normalized: DataFrame) -> DataFrame:
-    """Reject output of ``normalize_event_time``: rows whose time text is unreadable."""
-    return normalized.where(~F.col("valid"))
+    normalized = pv.select("seq", "access_time", "ts", "ts_ms", F.col("ts").isNotNull().alias("valid"))
+    own = run_dir(spark, "event_time_rejects")
+    append_batch(normalized.where(~F.col("valid")).select("seq", "access_time"), rejects or FolderTable(own), 0, run_of(own))
+    return normalized
 
 
 NORMALIZE_EVENT_TIME_SQL = f"""
