@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eddy.operators import cdc
 from eddy.session import path_exists
 from eddy.sinks.batches import FolderTable, run_of
-from eddy.sinks.tables import merge_latest, read_current, read_touched
+from eddy.sinks.tables import add_totals, merge_latest, read_current, read_touched
 from eddy.streaming.runner import run_until_caught_up
 from eddy.streaming.sinks import run_appends
 
@@ -24,7 +24,7 @@ VERSION = ["last_ts_ms", "last_seq"]
 
 
 def class_differences(changes: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """How many students each class gains or loses: columns ``class_id`` and ``moved``.
+    """How many students each class gains or loses: columns ``class_id`` and ``added``.
 
     ``changes`` holds the latest change per student, ``stored`` the students' rows so far.
     A change older than the stored row moves nobody.
@@ -40,16 +40,15 @@ def class_differences(changes: DataFrame, stored: DataFrame | None) -> DataFrame
         step = lambda row, n: F.struct(F.col(f"{row}.class_id"), F.when(F.col(f"{row}._gone"), 0).otherwise(n).alias("n"))
         moves = both.where(newer).select(F.array(step("_new", 1), step("_old", -1)).alias("m"))
     return (moves.select(F.inline("m")).where("class_id IS NOT NULL AND n <> 0")
-                 .groupBy("class_id").agg(F.sum("n").alias("moved")).where("moved <> 0"))
+                 .groupBy("class_id").agg(F.sum("n").alias("added")).where("added <> 0"))
 
 
 def run_class_counts(changes: DataFrame, state_dir: str, checkpoint: str) -> None:
     """Keep the current students per class while change records arrive.
 
     A micro-batch's differences are written down before any merge, since a retried
-    batch no longer finds the old class of a student that it has merged.  Each class
-    remembers which batch changed its count last and the count before it, so a retry
-    counts nobody twice.  A run with a new checkpoint goes on from the stored rows.
+    batch no longer finds the old class of a student that it has merged.  A run with a new
+    checkpoint goes on from the stored rows.
     """
     spark, run = changes.sparkSession, run_of(checkpoint)
     students, classes, members = (f"{state_dir}/{n}" for n in ("students", "classes", "members"))
@@ -66,14 +65,8 @@ def run_class_counts(changes: DataFrame, state_dir: str, checkpoint: str) -> Non
             moved.unpersist()
         finally:
             b.unpersist()
-        differences = spark.read.schema("class_id bigint, moved bigint").parquet(noted)
-        known = read_touched(spark, members, differences, ["class_id"])
-        if known is None:
-            known = spark.createDataFrame([], "class_id bigint, students bigint, before bigint, stamp string")
-        base = F.coalesce(F.when(F.col("stamp") == stamp, F.col("before")).otherwise(F.col("students")), F.lit(0))
-        counts = differences.join(known.select("class_id", "students", "before", "stamp"), "class_id", "left").select(
-            "class_id", (base + F.col("moved")).alias("students"), base.alias("before"), F.lit(stamp).alias("stamp"))
-        merge_latest(spark, members, counts.withColumn("_deleted", F.col("students") <= 0), ["class_id"])
+        differences = spark.read.schema("class_id bigint, added bigint").parquet(noted)
+        add_totals(spark, members, differences, ["class_id"], stamp)
 
     run_until_caught_up(changes, checkpoint, "append", for_each_batch=step)
 
@@ -83,7 +76,7 @@ def read_class_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     members, classes = (read_current(spark, f"{state_dir}/{n}") for n in ("members", "classes"))
     if members is None or classes is None:
         return spark.createDataFrame([], "class_id bigint, school_id bigint, students bigint")
-    return members.join(classes, "class_id").select("class_id", "school_id", "students")
+    return members.join(classes, "class_id").select("class_id", "school_id", F.col("total").alias("students"))
 
 
 CHANGE = "position bigint, table_name string, row_id bigint, op string, before string, after string, ts_ms bigint"

@@ -1,99 +1,73 @@
 """Event-time timers on a stream: delayed and periodic page-view reports.
 
-Each key keeps, in Spark's state store, the event times it has not yet
-settled, the number of events already counted, its pending fire times and
-the last fire it armed.  When the watermark passes an event, the event is
-final and may arm a timer (``delay`` after every event, or one pending report
-re-armed by the first event after it fires); when the watermark passes a fire
-time, the report is emitted with the key's events up to that time.  The
-state function is called for keys with new rows and for keys whose timeout
-(the earliest thing they wait for) the watermark has passed.
-
-Spark drops rows that arrive after the watermark passed their time, so they
-count in no report: the watermark delay must exceed the feed's worst delay.
+Clicks stay in a small open table until their reports are due.  Every micro-batch runs
+the batch operators of ``eddy.operators.timers`` on the open clicks, writes the reports
+that the stream's time has reached, and moves the clicks that no later report needs one by
+one into a total per key.
 """
 
 from __future__ import annotations
 
-import bisect
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from eddy.operators import timers
 from eddy.operators.events import to_millis
-from eddy.session import ship_package
-
-STATE_SCHEMA = "buf array<bigint>, base bigint, pending array<bigint>, armed_upto bigint, last_fire bigint"
-
-
-def _processor(key: str, interval_ms: int, periodic: bool):
-    def step(keys: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            buf, base, pending, armed_upto, last_fire = state.get
-            buf, pending = list(buf or []), list(pending or [])
+from eddy.sinks.batches import FolderTable, append_batch, run_of
+from eddy.sinks.tables import add_totals, totals_before
+from eddy.streaming.carried import Carried
+from eddy.streaming.runner import run_until_caught_up
+
+
+def run_delayed_reports(clicks: DataFrame, key: str, out: str, checkpoint: str, interval: int | str = "10 seconds",
+                        delay: int | str = "5 seconds") -> None:
+    """``interval`` after every click, the key's clicks up to that moment (one report per distinct fire time).
+
+    See ``run_periodic_reports`` for the output and for late clicks.
+    """
+    _run(clicks, key, out, checkpoint, to_millis(interval), to_millis(delay), periodic=False)
+
+
+def run_periodic_reports(clicks: DataFrame, key: str, out: str, checkpoint: str, interval: int | str = "10 seconds",
+                         delay: int | str = "5 seconds") -> None:
+    """One pending report per key, re-armed by the first click after it fires.
+
+    Appends key, ``fire_time`` and ``pv`` to the folder table ``out``/reports when the newest click
+    is ``delay`` past the fire time.  A click that comes after the stream's time has passed it
+    arms no report, but counts in the key's next one.  Without such clicks the reports equal
+    those of the batch operators.
+    """
+    _run(clicks, key, out, checkpoint, to_millis(interval), to_millis(delay), periodic=True)
+
+
+def _run(clicks: DataFrame, key: str, out: str, checkpoint: str, interval: int, delay: int, periodic: bool) -> None:
+    spark, run = clicks.sparkSession, run_of(checkpoint)
+    totals = f"{out}/totals/{run}"
+    open_ = Carried(spark, f"{out}/open", checkpoint, f"{key} {clicks.schema[key].dataType.simpleString()}, ts_ms bigint")
+    newest = Carried(spark, f"{out}/newest", checkpoint, "ts_ms bigint")
+    reports = timers.periodic_reports if periodic else timers.delayed_counts
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        new = batch.select(key, "ts_ms").persist()
+        seen = newest.before(batch_id).agg(F.max("ts_ms")).first()[0]
+        now = max((t for t in (seen, new.agg(F.max("ts_ms")).first()[0]) if t is not None), default=0)
+        late = F.lit(False) if seen is None else F.col("ts_ms") <= seen - delay
+        waiting = open_.before(batch_id).unionByName(new.where(~late)).persist()
+        due = reports(waiting, key, interval).where(F.unix_millis("fire_time") <= now - delay).persist()
+        if periodic:
+            settled = due.groupBy(key).agg(F.max(F.unix_millis("fire_time")).alias("_until"))
+            parted = waiting.join(settled, key, "left").withColumn("_done", F.coalesce(F.col("ts_ms") <= F.col("_until"), F.lit(False)))
         else:
-            buf, base, pending, armed_upto, last_fire = [], 0, [], None, None
-        for pdf in batches:
-            buf.extend(int(t) for t in pdf["_t"])
-        buf.sort()
-        wm = state.getCurrentWatermarkMs()
-        # Arm timers from events the watermark has made final, in time order.
-        lo = 0 if armed_upto is None else bisect.bisect_right(buf, armed_upto)
-        hi = bisect.bisect_right(buf, wm)
-        for t in buf[lo:hi]:
-            if periodic:
-                if last_fire is None or t > last_fire:
-                    last_fire = t + interval_ms
-                    pending.append(last_fire)
-            else:
-                fire = t + interval_ms
-                if not pending or pending[-1] != fire:
-                    pending.append(fire)
-            armed_upto = t
-        pending.sort()
-        out_fire, out_pv = [], []
-        due = bisect.bisect_right(pending, wm)
-        consumed = 0
-        for fire in pending[:due]:
-            k = bisect.bisect_right(buf, fire, lo=consumed)
-            base += k - consumed
-            consumed = k
-            out_fire.append(fire)
-            out_pv.append(base)
-        pending = pending[due:]
-        buf = buf[consumed:]
-        state.update((buf, base, pending, armed_upto, last_fire))
-        unarmed = 0 if armed_upto is None else bisect.bisect_right(buf, armed_upto)
-        waits = ([pending[0]] if pending else []) + buf[unarmed:unarmed + 1]
-        if waits:
-            state.setTimeoutTimestamp(max(min(waits), wm + 1))
-        if out_fire:
-            yield pd.DataFrame({key: [keys[0]] * len(out_fire), "fire_ms": out_fire, "pv": out_pv})
-
-    return step
-
-
-def _reports(clicks: DataFrame, key: str, interval: int | str, delay: str, periodic: bool) -> DataFrame:
-    ship_package(clicks.sparkSession)
-    iv = to_millis(interval)
-    key_type = clicks.schema[key].dataType.simpleString()
-    events = clicks.withWatermark("ts", delay).select(key, "ts", F.unix_millis("ts").alias("_t"))
-    out = events.groupBy(key).applyInPandasWithState(
-        _processor(key, iv, periodic), f"{key} {key_type}, fire_ms bigint, pv bigint", STATE_SCHEMA,
-        "append", GroupStateTimeout.EventTimeTimeout)
-    return out.select(key, F.timestamp_millis("fire_ms").alias("fire_time"), "pv")
-
-
-def delayed_reports(clicks: DataFrame, key: str, delay_after: int | str = "10 seconds",
-                    watermark_delay: str = "5 seconds") -> DataFrame:
-    """``delay_after`` every event, the key's events up to that moment (one report per distinct fire time)."""
-    return _reports(clicks, key, delay_after, watermark_delay, periodic=False)
-
-
-def periodic_reports(clicks: DataFrame, key: str, interval: int | str = "10 seconds",
-                     watermark_delay: str = "5 seconds") -> DataFrame:
-    """One pending report per key, re-armed by the first event after it fires."""
-    return _reports(clicks, key, interval, watermark_delay, periodic=True)
+            parted = waiting.withColumn("_done", F.col("ts_ms") <= now - delay - interval)
+        late_counts = new.where(late).groupBy(key).agg(F.count(F.lit(1)).alias("_late"))
+        found = due.join(totals_before(spark, totals, due, [key], f"{batch_id}"), key, "left").join(late_counts, key, "left").select(
+            key, "fire_time", (F.col("pv") + F.coalesce("total", F.lit(0)) + F.coalesce("_late", F.lit(0))).alias("pv"))
+        append_batch(found, FolderTable(f"{out}/reports"), batch_id, run)
+        open_.save(parted.where("NOT _done").select(key, "ts_ms"), batch_id)
+        newest.save(spark.range(1).select(F.lit(now).cast("bigint").alias("ts_ms")), batch_id)
+        counted = parted.where("_done").select(key).unionByName(new.where(late).select(key)).groupBy(key).agg(F.count(F.lit(1)).alias("added"))
+        add_totals(spark, totals, counted, [key], f"{batch_id}")
+        for df in (due, waiting, new):
+            df.unpersist()
+
+    run_until_caught_up(clicks, checkpoint, "append", for_each_batch=step)

@@ -187,10 +187,9 @@ def test_stream_timers_equal_batch(spark, scratch, periodic):
     _with_end_marker(spark, pv, f"{scratch}/in", 3)
     stream = clicks(read_stream(spark, f"{scratch}/in/*.parquet", "page_views", files_per_batch=1),
                     required=("user_name",))
-    job = stimers.periodic_reports if periodic else stimers.delayed_reports
-    out = job(stream, "user_name", "10 seconds", "1 minute")
-    ssinks.run_replay(out, f"{scratch}/out", f"{scratch}/ck")
-    got = sorted(map(tuple, _rows_of(spark, f"{scratch}/out").where("user_name <> '~end'").collect()))
+    job = stimers.run_periodic_reports if periodic else stimers.run_delayed_reports
+    job(stream, "user_name", f"{scratch}/out", f"{scratch}/ck", "10 seconds", "1 minute")
+    got = sorted(map(tuple, _rows_of(spark, f"{scratch}/out/reports").where("user_name <> '~end'").collect()))
     batch_clicks = clicks(pv, required=("user_name",))
     exp_df = (timers.periodic_reports(batch_clicks, "user_name", "10 seconds") if periodic
               else timers.delayed_counts(batch_clicks, "user_name", "10 seconds"))
@@ -266,31 +265,39 @@ def test_class_counts_survive_a_stop_between_merges(spark, scratch, monkeypatch)
             row(4, "student_info", {"student_id": 2, "class_id": 2}, "u"), row(5, "teacher_info", {"teacher_id": 1}, "u")]
     log = spark.createDataFrame(rows, "seq bigint, topic string, op string, before string, after string, ts_ms bigint")
     _write_batches(log, f"{scratch}/in", 2)
-    merge, calls = scdc.merge_latest, []
-
     def run():
         scdc.run_class_counts(read_stream(spark, f"{scratch}/in/*.parquet", "change_log", files_per_batch=1),
                               f"{scratch}/state", f"{scratch}/ck")
 
-    for stop in (4, 5, 6):  # each merge of the second micro-batch
-        def stopped(*args, stop=stop):
+    # The second micro-batch is stopped before each of its three writes, and after the last one.
+    for name, call, after in (("merge_latest", 3, False), ("merge_latest", 1, False), ("merge_latest", 2, False), ("add_totals", 1, False), ("add_totals", 1, True)):
+        real, calls = getattr(scdc, name), []
+
+        def stopped(*args, real=real, calls=calls, call=call, after=after):
             calls.append(1)
-            if len(calls) == stop:
+            if len(calls) != call or after:
+                real(*args)
+            if len(calls) == call:
                 raise RuntimeError("stopped for the test")
-            merge(*args)
 
-        calls.clear()
-        monkeypatch.setattr(scdc, "merge_latest", stopped if stop == 4 else (lambda *a, n=stop - 3: _stop_at(n, calls, merge, a)))
-        with pytest.raises(Exception):
+        monkeypatch.setattr(scdc, name, stopped)
+        with pytest.raises(Exception, match="stopped for the test"):
             run()
-    monkeypatch.setattr(scdc, "merge_latest", merge)
+        monkeypatch.setattr(scdc, name, real)
     run()
     got = sorted(map(tuple, scdc.read_class_counts(spark, f"{scratch}/state").collect()))
     assert got == sorted(map(tuple, class_student_counts(log).collect())) == [(1, 9, 1), (2, 9, 1)]
 
 
-def _stop_at(n, calls, merge, args):
-    calls.append(1)
-    if len(calls) == n:
-        raise RuntimeError("stopped for the test")
-    merge(*args)
+@pytest.mark.parametrize("periodic", [True, False])
+def test_late_clicks_count_in_the_next_report(spark, scratch, periodic):
+    from eddy.operators.events import clicks
+    from eddy.streaming import timers as stimers
+    job = stimers.run_periodic_reports if periodic else stimers.run_delayed_reports
+    for i, seconds in enumerate(((0, 100), (20, 101, 200), (150, 400), (900,))):
+        rows = [(i * 10 + n, "u", "./", at(s), None) for n, s in enumerate(seconds)]
+        spark.createDataFrame(rows, PV).write.mode("append").parquet(f"{scratch}/in")
+        job(clicks(read_stream(spark, f"{scratch}/in", "page_views")), "user_name", f"{scratch}/out", f"{scratch}/ck", "10 seconds", "5 seconds")
+    got = sorted((round(r["fire_time"].timestamp() - BASE.timestamp()), r["pv"]) for r in _rows_of(spark, f"{scratch}/out/reports").collect())
+    # The clicks at 20 s and 150 s come too late to arm a report of their own.
+    assert got == ([(10, 1), (110, 4), (210, 6), (410, 7)] if periodic else [(10, 1), (110, 4), (111, 4), (210, 6), (410, 7)])
