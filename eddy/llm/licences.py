@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eddy.llm.licence_variants import VARIANTS, variant
 from eddy.llm.shingles import mix, text_chunks, word_hashes
 from eddy.session import ship_package
 
@@ -91,6 +92,8 @@ def known_templates() -> dict[str, list[str]]:
         text = path.read_text(encoding="utf-8")
         terms = [text[text.index(start):] for start in ("Permission ", "Redistribution and use") if start in text[:200]]
         out.setdefault(path.stem, []).extend(terms[:1] or [text])
+    for name, (relative, passages, names) in VARIANTS.items():
+        out.setdefault(name, []).append(variant(out[relative][-1], passages, names))
     return out
 
 

@@ -115,6 +115,23 @@ def _features(slots: np.ndarray, ratios: np.ndarray):
     return run
 
 
+def _sample(known: DataFrame, max_rows: int) -> DataFrame:
+    """The ``max_rows`` rows with the smallest hashes of their text, copies included.
+
+    Only hashes are sorted, so texts of all partitions never meet in one task, and copies
+    of a text travel as one text and a number.
+    """
+    key = F.struct(F.xxhash64("text").alias("hash"), "toxic")
+    lowest = stored(known.select(key.alias("key")), "toxicity-keys").orderBy("key").limit(max_rows)
+    chosen = stored(lowest.groupBy("key").count(), "toxicity-chosen")
+    last = chosen.agg(F.max("key.hash")).first()[0]
+    if last is None:
+        return known.limit(0)
+    texts = known.where(F.xxhash64("text") <= last).groupBy(key.alias("key")).agg(F.first("text").alias("text"))
+    return texts.join(chosen, "key").select("text", "key.toxic", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("copy")).drop(
+        "copy").repartition(32)
+
+
 def fit_toxicity(examples: DataFrame, max_rows: int = 12_000, max_features: int = 2_000,
                  min_texts: int = 5) -> ToxicityModel | None:
     """Learn from labelled texts: columns ``text`` and ``toxic`` (1 or 0; rows with a null are left out).
@@ -125,9 +142,8 @@ def fit_toxicity(examples: DataFrame, max_rows: int = 12_000, max_features: int
     """
     spark = examples.sparkSession
     ship_package(spark)
-    train = stored(examples.where("text is not null and toxic in (0, 1)")
-                   .select("text", F.col("toxic").cast("long").alias("toxic"))
-                   .orderBy(F.xxhash64("text"), "toxic").limit(max_rows).repartition(32), "toxicity-examples")
+    train = stored(_sample(examples.where("text is not null and toxic in (0, 1)")
+                           .select("text", F.col("toxic").cast("long").alias("toxic")), max_rows), "toxicity-examples")
     sizes = {r["toxic"]: r["count"] for r in train.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return None

@@ -16,7 +16,7 @@ from eddy.llm import neighbours, queries, topk, warc
 from eddy.llm.mixing import mix_sources, poisson_cdf
 from eddy.llm.packing import best_bounds, pack, word_count
 from eddy.llm.tokens import TokenTree, edited, encoding, n_tokens, read_ranks, token_tree
-from eddy.llm.toxicity import fit_toxicity, toxicity
+from eddy.llm.toxicity import _sample, fit_toxicity, toxicity
 
 DOCS = "doc_id long, text string, source string"
 
@@ -147,6 +147,15 @@ def test_toxicity_on_unseen_texts(spark):
     assert fit_toxicity(docs.where("toxic = 0")) is None
 
 
+def test_training_texts_are_the_same_for_any_partitioning(spark):
+    rows = [(text(i % 40, 5), i % 2) for i in range(300)] + [("copy", 1)] * 200
+    docs = spark.createDataFrame(rows, "text string, toxic long")
+    expected = sorted(map(tuple, docs.orderBy(F.xxhash64("text"), "toxic").limit(250).collect()))
+    for parts in (1, 7):
+        assert sorted(map(tuple, _sample(docs.repartition(parts), 250).collect())) == expected
+    assert _sample(docs.limit(0), 5).isEmpty()
+
+
 ODD = [(1000, None), (1001, [float("nan")] * 8), (1002, [None] * 8), (1003, [0.0] * 8), (1004, []), (1005, [1.0, 2.0]),
        (1006, [float("inf")] * 8)]
 

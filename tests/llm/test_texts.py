@@ -125,3 +125,12 @@ def test_related_notices_in_one_text_are_all_found(spark):
     two = "This work is licensed under the GNU General Public License, version 2"
     three = "This project is licensed under the GNU General Public License, version 3"
     assert licences_of(spark, [f"{two}. {text(1, 40)} {three}", f"{three} {two} {three}"]) == [{"GPL-2.0-only", "GPL-3.0-only"}] * 2
+
+
+def test_whole_texts_are_told_from_their_nearest_relatives(spark):
+    names = ["GPL-3.0-only", "AGPL-3.0-only", "CC-BY-SA-4.0", "CC-BY-4.0", "CC-BY-NC-4.0"]
+    whole = {name: max(known_templates()[name], key=len) for name in names}
+    # Slightly worn copies, as they occur in documents.
+    texts = [whole[name].replace("Section", "Sec.", 3).replace("version", "release", 2) for name in names]
+    assert licences_of(spark, texts) == [{name} for name in names]
+    assert "Remote Network Interaction" in whole["AGPL-3.0-only"] and "ShareAlike" not in whole["CC-BY-4.0"] + whole["CC-BY-NC-4.0"]
