@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eddy.functions.cdc import clean_image, image_field, op_word, row_image, topic_part
+from eddy.operators.scan import Running, running
 
 
 TOPIC_PREFIX = "cdc"
@@ -64,6 +65,27 @@ def keyed_changes(records: DataFrame, keys: dict[str, str], db: str) -> DataFram
         F.col("seq").alias("position"), table.alias("table_name"), row_id.alias("row_id"), "op", "before", "after", "ts_ms").where("row_id IS NOT NULL")
 
 
+def _as_object(image: str):
+    """An image as sorted fields, so that equal objects are equal whatever their key order, spacing and null fields."""
+    fields = F.map_entries(F.from_json(image, "map<string,variant>"))
+    known = F.filter(F.transform(fields, lambda f: F.struct(f["key"].alias("k"), F.to_json(f["value"]).alias("v"))), lambda f: f["v"].isNotNull() & (f["v"] != "null"))
+    return F.array_sort(known)
+
+
+def lost_changes(changes: DataFrame) -> DataFrame:
+    """Where the log lacks changes of a row: ``table_name``, ``row_id``, ``seq``, ``from_ms`` and ``to_ms``.
+
+    ``changes`` are ``keyed_changes``.  Something is missing before a change whose ``before`` differs
+    from what the row's previous change left, in the time between the two (from its beginning
+    if there is none).  Snapshot reads have no ``before`` and show nothing.  Repeated captures count once.
+    """
+    once = changes.groupBy("table_name", "row_id", "op", "before", "after", "ts_ms").agg(F.min("position").alias("seq"))
+    images = once.select("table_name", "row_id", "op", "ts_ms", "seq", _as_object("before").alias("before"), _as_object("after").alias("after"))
+    placed = running(images, ["table_name", "row_id"], ["ts_ms", "seq"], [Running("_p", "max", F.struct("ts_ms", "seq", "after"))], 86_400_000, inclusive=False)
+    return placed.where((F.col("op") != "r") & ~F.col("before").eqNullSafe(F.col("_p.after"))).select(
+        "table_name", "row_id", "seq", F.col("_p.ts_ms").alias("from_ms"), F.col("ts_ms").alias("to_ms"))
+
+
 def snapshot_at(changes: DataFrame, position: int) -> DataFrame:
     """The rows that exist after all ``keyed_changes`` up to ``position``, as snapshot reads at that position."""
     newest = (changes.where(F.col("position") <= position).groupBy("table_name", "row_id")

@@ -17,19 +17,20 @@ def latest_per_instant(changes: DataFrame, key: str, at: str, order: str, exists
                    .select(key, at, F.col(f"_s.{exists}").alias(exists), F.col(f"_s.{value}").alias(value)))
 
 
-def periods(states: DataFrame, key: str, at: str, exists: str, value: str) -> DataFrame:
+def periods(states: DataFrame, key: str, at: str, exists: str, value: str, block: int = BLOCK_MS) -> DataFrame:
     """The longest periods in which a key exists and ``value`` stays the same (null is a value).
 
-    ``states`` holds one row per key and instant ``at`` (epoch milliseconds).  Periods are
+    ``states`` holds one row per key and instant ``at`` (epoch milliseconds, or a finer unit with a
+    ``block`` to match, which the result then has too).  Periods are
     ``[valid_from_ms, valid_to_ms)``; ``valid_to_ms`` is null while nothing has ended the period.
     Both neighbours of a state come from blocked scans, so a key with a long history is spread
     over many tasks.
     """
-    before = running(states, [key], [at], [Running("_p", "max", F.struct(at, exists, value))], BLOCK_MS, inclusive=False)
+    before = running(states, [key], [at], [Running("_p", "max", F.struct(at, exists, value))], block, inclusive=False)
     existed = F.coalesce(F.col(f"_p.{exists}"), F.lit(False))
     same = (existed == F.col(exists)) & (~F.col(exists) | F.col(f"_p.{value}").eqNullSafe(F.col(value)))
     changed = before.where(~same).select(key, at, exists, value, (-F.col(at)).alias("_back"))
-    ended = running(changed, [key], ["_back"], [Running("valid_to_ms", "min", F.col(at))], BLOCK_MS, inclusive=False)
+    ended = running(changed, [key], ["_back"], [Running("valid_to_ms", "min", F.col(at))], block, inclusive=False)
     return ended.where(exists).select(key, value, F.col(at).alias("valid_from_ms"), "valid_to_ms")
 
 

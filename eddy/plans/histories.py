@@ -70,3 +70,44 @@ c AS (SELECT *, lead(ts_ms) OVER (PARTITION BY class_id ORDER BY ts_ms) AS valid
       WHERE alive <> coalesce(was, false) OR (alive AND students <> old))
 SELECT class_id, ts_ms AS valid_from_ms, valid_to_ms, students FROM c WHERE alive
 """
+
+
+def student_school_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The school of every student as validity periods: that of the class the student is in, as it is at the time.
+
+    ``school_id`` is null while the student has no class that exists.  A move between classes of one
+    school starts no period.
+    """
+    rows = cdc.for_tables(read_table(spark, data_dir, "change_log"), ["class_info"], "campus").select(
+        image_field(row_image("after", "before", "op"), "class_id").alias("class_id"), "ts_ms", "seq", (F.col("op") != "d").alias("alive"),
+        F.when(F.col("op") != "d", image_field("after", "school_id")).alias("school_id"))
+    schools = periods(latest_per_instant(rows, "class_id", "ts_ms", "seq", "alive", "school_id"), "class_id", "ts_ms", "alive", "school_id").select(
+        "class_id", "school_id", F.col("valid_from_ms").alias("_from"), F.col("valid_to_ms").alias("_to"))
+    members = student_class_history(spark, data_dir)
+    # Of several states at one instant, a school outranks none, and being a student outranks leaving.
+    state = lambda at, rank, alive, school: F.struct(F.col(at).alias("ts_ms"), F.lit(rank).alias("rank"), F.lit(alive).alias("alive"),
+                                                     (F.col(school) if school else F.lit(None).cast("bigint")).alias("school_id"))
+    own = members.select("student_id", F.inline(F.array(state("valid_from_ms", 1, True, None), state("valid_to_ms", 0, False, None))))
+    during = members.join(schools, "class_id").where("(_to IS NULL OR _to > valid_from_ms) AND (valid_to_ms IS NULL OR _from < valid_to_ms)").select(
+        "student_id", "school_id", F.greatest("_from", "valid_from_ms").alias("_from"), F.when(
+            F.col("valid_to_ms").isNull() | (F.col("_to") < F.col("valid_to_ms")), F.col("_to")).alias("_to"))
+    taught = during.select("student_id", F.inline(F.array(state("_from", 2, True, "school_id"), state("_to", 1, True, None))))
+    states = latest_per_instant(own.unionByName(taught).where("ts_ms IS NOT NULL"), "student_id", "ts_ms", "rank", "alive", "school_id")
+    return periods(states, "student_id", "ts_ms", "alive", "school_id").select("student_id", "valid_from_ms", "valid_to_ms", "school_id")
+
+
+STUDENT_SCHOOL_HISTORY_SQL = f"""
+WITH {_STATES_SQL},
+k AS (SELECT (img->>'$.class_id')::BIGINT AS class_id, ts_ms AS a, lead(ts_ms) OVER (PARTITION BY (img->>'$.class_id')::BIGINT ORDER BY ts_ms) AS b,
+             op <> 'd' AS alive, (after->>'$.school_id')::BIGINT AS school_id
+      FROM (SELECT * FROM l WHERE topic = 'cdc.campus.class_info' AND (img->>'$.class_id')::BIGINT IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY (img->>'$.class_id')::BIGINT, ts_ms ORDER BY seq DESC) = 1)),
+t AS (SELECT student_id, class_id, valid_to_ms, unnest(list_distinct(list_prepend(valid_from_ms, (SELECT coalesce(list(a), []) FROM k
+             WHERE k.class_id = h.class_id AND a > valid_from_ms AND (valid_to_ms IS NULL OR a < valid_to_ms))))) AS tm FROM history h),
+s AS (SELECT student_id, tm, valid_to_ms, (SELECT max(school_id) FROM k WHERE k.class_id = t.class_id AND alive AND a <= tm AND (b IS NULL OR b > tm)) AS school_id FROM t),
+c AS (SELECT *, lag(tm) OVER w IS NULL OR school_id IS DISTINCT FROM lag(school_id) OVER w
+             OR coalesce(lag(valid_to_ms) OVER w < tm, false) AS new FROM s WINDOW w AS (PARTITION BY student_id ORDER BY tm)),
+g AS (SELECT *, count(*) FILTER (new) OVER (PARTITION BY student_id ORDER BY tm) AS n, coalesce(lead(tm) OVER (PARTITION BY student_id ORDER BY tm), 9223372036854775807) AS next FROM c)
+SELECT student_id, min(tm) AS valid_from_ms, nullif(max(least(next, coalesce(valid_to_ms, 9223372036854775807))), 9223372036854775807) AS valid_to_ms, any_value(school_id) AS school_id
+FROM g GROUP BY student_id, n
+"""

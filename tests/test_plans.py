@@ -11,9 +11,9 @@ from collections import Counter
 import duckdb
 import pytest
 
-from eddy.plans import cdc, clicks, control, custom, etl, frames, histories, journeys, running, streams, text
+from eddy.plans import audience, cdc, clicks, control, custom, etl, frames, histories, journeys, running, streams, text
 
-MODULES = [clicks, running, etl, text, cdc, control, frames, streams, custom, histories, journeys]
+MODULES = [audience, clicks, running, etl, text, cdc, control, frames, streams, custom, histories, journeys]
 # SQL that only states a part of a job (a shared fragment) has no job of its own name.
 PAIRS = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and not name.startswith("_") and hasattr(m, name[:-4].lower())]
