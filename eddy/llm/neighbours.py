@@ -402,7 +402,8 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_
     ship_package(vectors.sparkSession)
     unit = unit_vectors(vectors, id_col, vector_col)
     unit = stored(unit.withColumn("same", F.xxhash64("v")), "unit-vectors")
-    classes = unit.groupBy("same", "v", "dim").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    # Rows that repeat an id and its vector are one vector.
+    classes = unit.dropDuplicates(["id", "same"]).groupBy("same", "v", "dim").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     classes = stored(classes, "vector-classes")
     found = stored(links(classes.select(F.col("first").alias("id"), "v", "dim", "copies"), least, exact), "vector-links")
     linked = found.groupBy(F.col("id").alias("first")).agg(F.sum("others").alias("others"))

@@ -3,7 +3,8 @@
 A document's text is cut into segments at places that no token can span: before a blank or
 line feed that follows a visible character.  A segment tree holds the characters and tokens
 of each segment and their sums.  An edit encodes only the segments that it touches, and the
-next one where a cut is no longer safe, and then updates the sums above them.
+next one where a cut is no longer safe, cuts them into segments of normal size again, and then
+updates the sums above them.
 """
 
 from __future__ import annotations
@@ -38,6 +39,16 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
+def _segments(text: str) -> list[str]:
+    """``text`` cut at the first safe place after every ``SEGMENT_CHARS`` characters."""
+    cuts, at = [0], 0
+    while at < len(text):
+        cut = _CUT.search(text, at + SEGMENT_CHARS)
+        at = cut.start() if cut else len(text)
+        cuts.append(at)
+    return [text[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 class TokenTree:
     """Sums of characters and tokens over segments: node 1 is the root, 2i and 2i + 1 lie below i."""
 
@@ -46,15 +57,14 @@ class TokenTree:
 
     @classmethod
     def of(cls, text: str, count) -> TokenTree:
-        cuts, at = [0], 0
-        while at < len(text):
-            cut = _CUT.search(text, at + SEGMENT_CHARS)
-            at = cut.start() if cut else len(text)
-            cuts.append(at)
-        size = 1 << max(0, len(cuts) - 2).bit_length()
-        blank = [0] * (size - len(cuts) + 1)
-        tree = cls([0] * size + [b - a for a, b in zip(cuts, cuts[1:])] + blank,
-                   [0] * size + [count(text[a:b]) for a, b in zip(cuts, cuts[1:])] + blank)
+        return cls.over([(len(s), count(s)) for s in _segments(text)])
+
+    @classmethod
+    def over(cls, segments: list[tuple[int, int]]) -> TokenTree:
+        """The tree over segments of so many characters and tokens."""
+        size = 1 << max(0, len(segments) - 1).bit_length()
+        leaves = segments + [(0, 0)] * (size - len(segments))
+        tree = cls([0] * size + [c for c, _ in leaves], [0] * size + [t for _, t in leaves])
         for node in range(size - 1, 0, -1):
             tree._add(node)
         return tree
@@ -90,9 +100,14 @@ class TokenTree:
             last, stop = self.find(stop)
             stop += self.chars[last]
         region = text[begin:stop + grown]
-        for leaf in range(first, last + 1):
-            self.chars[leaf] = self.tokens[leaf] = 0
-        self.chars[first], self.tokens[first] = len(region), count(region)
+        fresh = [(len(s), count(s)) for s in _segments(region)]
+        if len(fresh) > last - first + 1:  # more segments than leaves here: lay all leaves out anew
+            pairs = list(zip(self.chars, self.tokens))
+            whole = [p for p in pairs[self.leaves:first] + fresh + pairs[last + 1:] if p[0]]
+            self.__dict__.update(vars(TokenTree.over(whole)))
+            return text, len(region)
+        fresh += [(0, 0)] * (last - first + 1 - len(fresh))
+        self.chars[first:last + 1], self.tokens[first:last + 1] = map(list, zip(*fresh))
         low, high = first // 2, last // 2
         while low:
             for node in range(low, high + 1):

@@ -147,6 +147,17 @@ def test_toxicity_on_unseen_texts(spark):
     assert fit_toxicity(docs.where("toxic = 0")) is None
 
 
+def test_an_edit_after_a_long_insertion_encodes_little():
+    count = lambda t: len(t.split())
+    own = text(1, 300)
+    tree = TokenTree.of(own, count)
+    own, encoded = tree.edit(own, 700, 700, " " + text(2, 20_000) + " ", count)
+    assert encoded > 100_000
+    for at in (0, 650, 50_000, len(own) - 3):
+        own, encoded = tree.edit(own, at, at + 1, "x", count)
+        assert encoded < 2_000 and tree.chars[1] == len(own) and tree.tokens[1] == count(own)
+
+
 def test_training_texts_are_the_same_for_any_partitioning(spark):
     rows = [(text(i % 40, 5), i % 2) for i in range(300)] + [("copy", 1)] * 200
     docs = spark.createDataFrame(rows, "text string, toxic long")
