@@ -13,13 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eddy.llm.storage import stored
 from eddy.llm.vectors import usable
 from eddy.session import ship_package
 
 #: Segments of each resolution, coarse to fine.
 SEGMENTS = (2, 8, 16)
 #: Rows of one block of queries and of one block of vectors.
-QUERY_ROWS, VECTOR_ROWS = 1_024, 4_096
+QUERY_ROWS, VECTOR_ROWS = 16_384, 4_096
+#: Queries compared with a block of vectors at once.
+STEP_ROWS = 1_024
 
 
 def segment_statistics(x: np.ndarray, segments: int) -> np.ndarray:
@@ -33,13 +36,16 @@ def segment_statistics(x: np.ndarray, segments: int) -> np.ndarray:
 
 
 def block_top(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
-              k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``k`` best (query id, vector id, score) of each query within a block of vectors."""
+              k: int, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best (query id, vector id, score) of each query within a block of vectors.
+
+    Scores below ``known``, for each query a score that ``k`` vectors elsewhere reach, may be left out.
+    """
     size = max(np.abs(queries).max(initial=0), np.abs(vectors).max(initial=0))
     exact = float if size * size * queries.shape[1] < 2**53 else np.int64  # doubles hold such sums exactly
     q, v = queries.astype(exact), vectors.astype(exact)
     scores = lambda i, rows: (v[rows] @ q[i]).astype(np.int64)
-    least = np.full(len(q), -np.inf)
+    least = np.full(len(q), -np.inf) if known is None else known.astype(float)
     alive = ids[None, :] != query_ids[:, None]
     for segments in SEGMENTS:
         a, b = segment_statistics(queries.astype(float), segments), segment_statistics(vectors.astype(float), segments)
@@ -49,7 +55,7 @@ def block_top(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, i
         if segments == SEGMENTS[0] and alive.shape[1] > k:
             for i, rows in enumerate(np.argpartition(-bound, k, axis=1)[:, :k]):
                 if alive[i, rows].all():
-                    least[i] = scores(i, rows).min()
+                    least[i] = max(least[i], scores(i, rows).min())
         alive &= bound >= least[:, None]
     found = []
     for i in range(len(q)):
@@ -73,8 +79,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "ve
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller
     id; a query with fewer partners has fewer rows.  Vectors that are null or empty or hold
     null or non-finite components take no part, nor do null ids; vectors are compared with
-    those of the same length.  Other columns are ignored.  Queries and vectors are dealt to
-    blocks, and each pair of blocks meets in one task.
+    those of the same length.  Repeated rows each count.  Other columns are ignored.
+
+    Queries and vectors are dealt to blocks, and each pair of blocks meets in one task.  All
+    queries meet the first block of vectors before the others: their k-th best scores there
+    rule out most vectors of every other block by their statistics alone.
     """
     ship_package(vectors.sparkSession)
 
@@ -93,12 +102,23 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "ve
     def meet(left: pa.Table, right: pa.Table) -> pa.Table:
         found = [np.zeros(0, dtype=np.int64)] * 3
         if left.num_rows and right.num_rows:
-            found = block_top(_matrix(left), left.column("id").to_numpy(), _matrix(right), right.column("id").to_numpy(), k)
+            vectors, ids = _matrix(right), right.column("id").to_numpy()
+            steps = [left.slice(at, STEP_ROWS) for at in range(0, left.num_rows, STEP_ROWS)]
+            found = [np.concatenate(x) for x in zip(*(block_top(
+                _matrix(step), step.column("id").to_numpy(), vectors, ids, k, step.column("known").to_numpy()) for step in steps))]
         return pa.table([pa.array(x, pa.int64()) for x in found], names=["query_id", "vec_id", "score"])
 
-    keys = ["dim", "qb", "vb"]
-    found = (q.groupBy(*keys).cogroup(v.groupBy(*keys))
-             .applyInArrow(meet, "query_id long, vec_id long, score long"))
+    def met(q: DataFrame, v: DataFrame) -> DataFrame:
+        keys = ["dim", "qb", "vb"]
+        return q.groupBy(*keys).cogroup(v.groupBy(*keys)).applyInArrow(meet, "query_id long, vec_id long, score long")
+
+    found = met(q.where("vb = 0").withColumn("known", F.lit(-float("inf"))), v.where("vb = 0"))
+    if blocks[1] > 1:
+        found = stored(found, "first-block-scores")
+        known = (found.groupBy(F.col("query_id").alias("id")).agg(F.count("*").alias("n"), F.min("score").cast("double").alias("known"))
+                 .where(F.col("n") == k).drop("n"))
+        q = q.where("vb > 0").join(known, "id", "left").withColumn("known", F.coalesce("known", F.lit(-float("inf"))))
+        found = found.union(met(q, v.where("vb > 0")))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
