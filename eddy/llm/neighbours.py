@@ -360,15 +360,29 @@ def unit_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def recall(vectors: DataFrame, found: DataFrame, least: float = 0.95, id_col: str = "vec_id",
-           vector_col: str = "embedding", queries: int = 256) -> float:
-    """Share of the true links that ``near_duplicates`` counted, for ``queries`` vectors picked by a hash of their ids.
+           vector_col: str = "embedding", queries: int = 256, links: int = 100, max_queries: int = 4096) -> float:
+    """Share of the true links that ``near_duplicates`` counted, for vectors picked by a hash of their ids.
 
-    The picked vectors are compared with all others.  1.0 if they have no links.
+    The picked vectors are compared with all others: ``queries`` of them, and four times as many
+    each time until they have ``links`` true links, or ``max_queries`` have been picked.  1.0 if
+    even these have none.
     """
     ship_package(vectors.sparkSession)
     unit = unit_vectors(vectors, id_col, vector_col).dropDuplicates(["id"])
-    picked = [(r["id"], np.array(r["v"])) for r in unit.orderBy(F.xxhash64("id"), "id").limit(queries).collect()]
-
+    counted = found.select(F.col(id_col).alias("id"), "n_links").dropDuplicates(["id"])
+    drawn = unit.orderBy(F.xxhash64("id"), "id").limit(max(queries, max_queries)).select("id", "v").collect()
+    true = seen = start = 0
+    while start < len(drawn) and true < links:
+        picked = [(r["id"], np.array(r["v"])) for r in drawn[start:queries]]
+        sums = (unit.mapInArrow(_true_links(picked, least), "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
+                .join(counted, "id").agg(F.sum("links").alias("true"), F.sum("n_links").alias("counted")).first())
+        true, seen = true + (sums["true"] or 0), seen + (sums["counted"] or 0)
+        start, queries = queries, 4 * queries
+    return seen / true if true else 1.0
+
+
+def _true_links(picked: list[tuple[int, np.ndarray]], least: float):
+    """Count the links of each picked vector with the vectors of a task."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = np.zeros(len(picked), dtype=np.int64)
         for batch in batches:
@@ -381,10 +395,7 @@ def recall(vectors: DataFrame, found: DataFrame, least: float = 0.95, id_col: st
                         links[i] += np.count_nonzero((x @ v >= least) & (ids != id_))
         yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in picked], pa.int64()), pa.array(links)], ["id", "links"])
 
-    true = unit.mapInArrow(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
-    counted = found.select(F.col(id_col).alias("id"), "n_links").dropDuplicates(["id"])
-    sums = true.join(counted, "id").agg(F.sum("links").alias("true"), F.sum("n_links").alias("counted")).first()
-    return sums["counted"] / sums["true"] if sums["true"] else 1.0
+    return count
 
 
 def near_duplicates(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id",
@@ -397,7 +408,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_
     missed; ``recall`` measures how many.  ``exact`` misses none: it compares all pairs, so
     its time grows with the square of the rows.  Equal vectors are searched once and all linked.  Vectors that
     are null, empty or zero, or hold null or non-finite components, link with nothing; those
-    of different length neither.  A null id stays null and alone.  Other columns are ignored.
+    of different length neither.  Rows that repeat an id and its vector count as one.  A null id stays null and alone.  Other columns are ignored.
     """
     ship_package(vectors.sparkSession)
     unit = unit_vectors(vectors, id_col, vector_col)
