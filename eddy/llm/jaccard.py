@@ -194,7 +194,13 @@ def links_and_components(index: DataFrame, bitmaps: DataFrame, texts: DataFrame,
     smallest share of shingles of its own.  That joins most large groups at linear cost.
     Then all pairs that share a signature but not yet a component are compared, unless their
     sizes, the shingles that only one text has, or the bitmaps already rule a link out.
+
+    ``slack`` says how many shingles of its own a text could still have.  Two texts link only if
+    their slacks add up to 0 or more, so one of them must have some: pages of one template with
+    too much text of their own are never paired with each other, however many there are.
     """
+    slack = F.expr(f"{100 - percent} * n - {100 + percent} * alone")
+
     def possible(x: str, y: str) -> str:
         return (f"100 * least(n{x}, n{y}) >= {percent} * greatest(n{x}, n{y}) and "
                 f"{100 + percent} * (alone{x} + alone{y}) <= {100 - percent} * (n{x} + n{y})")
@@ -208,15 +214,17 @@ def links_and_components(index: DataFrame, bitmaps: DataFrame, texts: DataFrame,
     links = stored(verified(near_hub, texts, k, percent), "hub-links")
     found = components(links)
     placed = (index.join(found.withColumnRenamed("node", "id"), "id", "left")
-              .select("signature", "above", "id", "n", "alone", F.coalesce("component", "id").alias("part")))
-    split = placed.groupBy("signature").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi")
+              .select("signature", "above", "id", "n", "alone", F.coalesce("component", "id").alias("part"), slack.alias("slack")))
+    split = placed.groupBy("signature").agg(F.min("part").alias("lo"), F.max("part").alias("hi"), F.max("slack").alias("most")).where("lo < hi and most >= 0")
     words = [f"w{i}" for i in range(WORDS)]
     bitmaps = bitmaps.dropDuplicates(["id"]).select("id", *(F.col("bits")[i].alias(w) for i, w in enumerate(words)))
-    open_ = stored(placed.join(split.select("signature"), "signature", "left_semi").join(bitmaps, "id"), "open-signatures")
-    left, right = (open_.select("signature", *(F.col(c).alias(f"{c}_{side}") for c in ("above", "id", "n", "alone", "part", *words)))
+    open_ = stored(placed.join(split.select("signature", "most"), "signature").where("slack + most >= 0").drop("most").join(bitmaps, "id"),
+                   "open-signatures")
+    left, right = (open_.select("signature", *(F.col(c).alias(f"{c}_{side}") for c in ("above", "id", "n", "alone", "part", "slack", *words)))
                    for side in "xy")
     differ = " + ".join(f"bit_count({w}_x ^ {w}_y)" for w in words)
-    rest = (left.join(right, "signature").where("above_x + above_y < 2 and part_x < part_y").where(possible("_x", "_y"))
+    rest = (left.where("slack_x >= 0").join(right, "signature")
+            .where("above_x + above_y < 2 and part_x <> part_y and (slack_y < 0 or part_x < part_y)").where(possible("_x", "_y"))
             .where(f"{100 + percent} * ({differ}) <= {100 - percent} * (n_x + n_y)")
             .select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")).distinct()
             .join(near_hub, ["a", "b"], "left_anti"))

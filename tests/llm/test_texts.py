@@ -134,3 +134,20 @@ def test_whole_texts_are_told_from_their_nearest_relatives(spark):
     texts = [whole[name].replace("Section", "Sec.", 3).replace("version", "release", 2) for name in names]
     assert licences_of(spark, texts) == [{name} for name in names]
     assert "Remote Network Interaction" in whole["AGPL-3.0-only"] and "ShareAlike" not in whole["CC-BY-4.0"] + whole["CC-BY-NC-4.0"]
+
+
+def test_pages_of_one_template_are_not_all_paired(spark, monkeypatch):
+    paired = {}
+    real = jaccard.stored
+
+    def noted(df, name):
+        out = real(df, name)
+        paired[name] = paired.get(name, 0) + out.count()
+        return out
+
+    monkeypatch.setattr(jaccard, "stored", noted)
+    template = text(1, 170)
+    rows = [(i, template + " " + " ".join(f"p{i}x{j}" for j in range(25)), None, None, None) for i in range(300)]
+    found = jaccard.similar_groups(spark.createDataFrame(rows, DOCS)).collect()
+    assert all(r["component_id"] == r["doc_id"] for r in found)
+    assert paired["open-signatures"] == 0 and paired["open-pairs"] == 0 and paired["hub-pairs"] < 600
