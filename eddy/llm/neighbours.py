@@ -1,10 +1,11 @@
 """Near-duplicate vectors from a pruned neighbour graph built on overlapping shards.
 
-Vectors are split into shards around pivots, each vector in the shards of its two nearest
-ones.  Every shard links its vectors to varied close neighbours; a vector's lists from all
-its shards are united.  A greedy search from the shard's medoid then brings each vector to
-its surroundings, and widens there over all neighbours that are similar enough.  A shard
-returns each vector's number of links and one link towards its group, not the pairs.
+Vectors are split into shards around pivots, each vector in the shard of its nearest one and
+in a second one that its links may reach.  Every shard links its vectors to varied close
+neighbours; a vector's lists from all its shards are united.  A greedy search from the
+shard's medoid then brings each vector to its surroundings, and widens there over all
+neighbours that are similar enough.  A shard returns each vector's number of links and one
+link towards its group, not the pairs.
 
 Pivots that are similar to each other share one shard, so that a group of similar vectors
 stays together however large it is.  A large shard that pivots do not divide is dealt into
@@ -26,7 +27,9 @@ from eddy.llm.vectors import usable
 from eddy.session import ship_package
 
 #: A larger shard is split again, around this many pivots at most.
-SHARD_ROWS, PIVOTS = 2_000, 64
+SHARD_ROWS, PIVOTS = 2_000, 1_024
+#: Rows of a shard that one task at most gives to pivots, and rows compared with them at once.
+SPLIT_ROWS, SPLIT_STEP = 20_000, 1_000
 #: Rows of a block, of those shards that no longer split.
 BLOCK_ROWS = 4_000
 #: Neighbours looked at and kept for a vector in a shard, steps that a search goes on at least, and its width.
@@ -266,16 +269,52 @@ def one_shard(vectors: DataFrame) -> DataFrame:
     return vectors.join(sizes, "dim").withColumn("shard", F.col("dim").cast("long"))
 
 
+def nearest_places(x: np.ndarray, pivots: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each unit vector the place of its nearest pivot, and a second place or -1.
+
+    Pivots that links join are one place.  The second place is the nearest one that a link of
+    the vector can lead to, that is across the plane halfway between the two pivots.
+    """
+    place = smallest_reachable(len(pivots), *np.nonzero(pivots @ pivots.T >= least))
+    if len(np.unique(place)) < 3:  # two places would both get every vector
+        return np.zeros(len(x), dtype=int), np.full(len(x), -1)
+    across = np.sqrt(2 - 2 * least) * np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0)) + 1e-9
+    one, two = [], []
+    for i in range(0, len(x), SPLIT_STEP):
+        cos = x[i:i + SPLIT_STEP] @ pivots.T
+        first = np.argmax(cos, axis=1)
+        reached = (place != place[first][:, None]) & (np.max(cos, axis=1)[:, None] - cos <= across[first])
+        second = np.argmax(np.where(reached, cos, -np.inf), axis=1)
+        one.append(place[first])
+        two.append(np.where(reached.any(axis=1), place[second], -1))
+    return np.concatenate(one), np.concatenate(two)
+
+
+def _divide(least: float, columns: list[str]):
+    """Copy the rows of a shard into the new shards at their ``nearest_places``; without pivots all stay together."""
+    def run(rows: pa.Table, pivots: pa.Table) -> pa.Table:
+        n = rows.num_rows
+        first, second = np.zeros(n, dtype=int), np.full(n, -1)
+        if n and pivots.num_rows:
+            first, second = nearest_places(_matrix(rows), _matrix(pivots.sort_by("at")), least)
+        again = np.flatnonzero(second >= 0)
+        places = np.concatenate([first, second[again]]).tolist()
+        rows = rows.take(pa.array(np.concatenate([np.arange(n), again])))
+        old = rows.column("shard").to_pylist()
+        shard = pa.array([hash((s, place)) for s, place in zip(old, places)], pa.int64())
+        return rows.select(columns).append_column("shard", shard).append_column("parent", rows.column("size"))
+
+    return run
+
+
 def shards(vectors: DataFrame, least: float) -> DataFrame:
-    """``id`` and unit vector ``v`` with a ``shard``, each vector in two shards or more of ``SHARD_ROWS`` or so.
+    """``id`` and unit vector ``v`` with a ``shard``, each vector in one or more of ``SHARD_ROWS`` rows or so.
 
     Pivots are members of the shard that is split, picked by a hash of the id; there are
-    ``PIVOTS`` at most.  Pivots that links (cosine ``least`` or more) join count as one place.
-    A vector at such a joint place goes to a second one only if a link can reach across the
-    plane halfway to one of its pivots.  A shard that keeps more than half of the rows it was
-    split from is not split again: copying its rows into ever more shards would cost more than
-    comparing them all.  ``blocks`` is into how many blocks it is to be dealt, and 0 for small
-    shards.
+    ``PIVOTS`` at most.  ``nearest_places`` says where the vectors go.  A shard that keeps
+    more than half of the rows it was split from is not split again: copying its rows into
+    ever more shards would cost more than comparing them all.  ``blocks`` is into how many
+    blocks it is to be dealt, and 0 for small shards.
     """
     placed = vectors.withColumn("shard", F.col("dim").cast("long")).withColumn("parent", F.lit(None).cast("long"))
     done = None
@@ -290,42 +329,18 @@ def shards(vectors: DataFrame, least: float) -> DataFrame:
         if sizes.isEmpty():
             return done
         wanted = F.least(F.lit(PIVOTS), F.ceil(F.col("count") * 3 / SHARD_ROWS))
+        parts = F.ceil(F.col("count") / SPLIT_ROWS).cast("long")
+        every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
         draw = Window.partitionBy("shard").orderBy("draw", "id")
-        pivots = (placed.join(sizes, "shard")
-                  .withColumn("draw", F.xxhash64("id", "shard"))
+        rows = placed.drop("parent").join(sizes.withColumn("parts", parts), "shard")
+        pivots = (rows.withColumn("draw", F.xxhash64("id", "shard"))
                   .where(F.pmod("draw", F.greatest(F.lit(1), F.floor(F.col("count") / (4 * wanted)))) == 0)
                   .withColumn("at", F.row_number().over(draw)).where(F.col("at") <= wanted)
-                  .groupBy("shard").agg(F.collect_list("v").alias("pivots"), F.max("count").alias("size")))
-
-        def joint(pivots: pa.Array) -> pa.Array:
-            out = []
-            for p in pivots:
-                p = p.values.flatten().to_numpy(zero_copy_only=False).reshape(len(p), -1)
-                out.append(smallest_reachable(len(p), *np.nonzero(p @ p.T >= least)))
-            return pa.array(out, pa.list_(pa.int64()))
-
-        def nearest(shard: pa.Array, v: pa.Array, pivots: pa.Array, places: pa.Array) -> pa.Array:
-            out = []
-            for s, own, p, place in zip(shard.to_pylist(), v, pivots, places):
-                p = p.values.flatten().to_numpy(zero_copy_only=False).reshape(len(p), -1)
-                place = place.values.to_numpy()
-                cos = p @ own.values.to_numpy(zero_copy_only=False)
-                first = np.argmax(cos)
-                if len(np.unique(place)) < 3:  # two places would both get every vector
-                    out.append([hash((s, 0))])
-                    continue
-                away = place != place[first]
-                if np.count_nonzero(~away) > 1:
-                    apart = np.sqrt(np.maximum(2 - 2 * p @ p[first], 0))
-                    away &= cos[first] - cos <= np.sqrt(2 - 2 * least) * apart + 1e-9
-                best = [first, np.argmax(np.where(away, cos, -np.inf))] if away.any() else [first]
-                out.append([hash((s, int(place[i]))) for i in best])
-            return pa.array(out, pa.list_(pa.int64()))
-
-        pivots = pivots.withColumn("places", F.arrow_udf(joint, "array<long>")("pivots"))
-        split = placed.join(pivots, "shard").select(
-            *vectors.columns, F.explode(F.arrow_udf(nearest, "array<long>")("shard", "v", "pivots", "places")).alias("shard"),
-            F.col("size").alias("parent"))
+                  .select(F.col("shard").alias("home"), every_part, "at", F.col("v").alias("v")))
+        rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), "parts")).withColumnRenamed("count", "size").drop("parts")
+        fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in vectors.schema)
+        split = rows.groupBy("shard", "part").cogroup(pivots.groupBy("home", "part")).applyInArrow(
+            _divide(least, vectors.columns), f"{fields}, shard long, parent long")
         placed = stored(split, "vector-shards")
 
 

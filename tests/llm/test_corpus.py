@@ -213,6 +213,18 @@ def true_links(x):
     return (unit @ unit.T >= 0.95).sum(axis=1) - 1
 
 
+def test_links_across_places_have_a_second_place():
+    rng = np.random.default_rng(5)
+    x = np.repeat(rng.normal(size=(300, 6)), 4, axis=0)
+    x += rng.normal(scale=0.1, size=x.shape)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    first, second = neighbours.nearest_places(x, x[rng.choice(len(x), 40, replace=False)], 0.95)
+    a, b = np.nonzero(x @ x.T >= 0.95)
+    across = first[a] != first[b]
+    assert across.any() and (second[a[across]] >= 0).all()
+    assert (second < 0).any() and (first != second).all()
+
+
 def test_shards_that_do_not_split_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_ROWS", 60)
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 50)
