@@ -367,11 +367,13 @@ def links(vectors: DataFrame, least: float, exact: bool = False) -> DataFrame:
 
 def unit_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``id``, vector ``v`` of length 1 and its ``dim``, of the rows that can link with others."""
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"),
-                          F.when(usable(vector_col), F.transform(vector_col, lambda x: x.cast("double"))).alias("v"))
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    return rows.withColumn("norm", norm).where("id is not null and norm > 0 and norm < double('Infinity')").select(
-        "id", F.transform("v", lambda x: x / F.col("norm")).alias("v"), F.size("v").alias("dim"))
+    # One-element arrays hold the vector and its norm, so that neither is computed again for every component.
+    doubles = F.when(usable(vector_col), F.transform(vector_col, lambda x: x.cast("double")))
+    unit = F.transform(F.array(doubles), lambda v: F.transform(
+        F.array(F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))),
+        lambda norm: F.when((norm > 0) & (norm < float("inf")), F.transform(v, lambda x: x / norm)))[0])[0]
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), unit.alias("v"))
+    return rows.where("id is not null and v is not null").select("id", "v", F.size("v").alias("dim"))
 
 
 def recall(vectors: DataFrame, found: DataFrame, least: float = 0.95, id_col: str = "vec_id",
