@@ -41,7 +41,7 @@ def block_top(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, i
 
     Scores below ``known``, for each query a score that ``k`` vectors elsewhere reach, may be left out.
     """
-    size = max(np.abs(queries).max(initial=0), np.abs(vectors).max(initial=0))
+    size = max(int(x) for m in (queries, vectors) for x in (m.max(initial=0), -int(m.min(initial=0))))
     exact = float if size * size * queries.shape[1] < 2**53 else np.int64  # doubles hold such sums exactly
     q, v = queries.astype(exact), vectors.astype(exact)
     scores = lambda i, rows: (v[rows] @ q[i]).astype(np.int64)
@@ -95,7 +95,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "ve
 
     blocks = [-(-df.count() // rows) or 1 for df, rows in ((queries, QUERY_ROWS), (vectors, VECTOR_ROWS))]
     q, v = whole(queries), whole(vectors)
-    deal = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n))
+    deal = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)).cast("int")  # as in the sequences: 1 and 1L go to different tasks
     q = q.withColumns({"qb": deal(blocks[0], 1), "vb": F.explode(F.sequence(F.lit(0), F.lit(blocks[1] - 1)))})
     v = v.withColumns({"vb": deal(blocks[1], 2), "qb": F.explode(F.sequence(F.lit(0), F.lit(blocks[0] - 1)))})
 

@@ -188,6 +188,25 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert topk.top_k(vectors.where("vec_id < 0"), vectors).count() == 0
 
 
+def test_top_k_finds_vectors_of_every_block_when_blocks_lie_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(topk, "VECTOR_ROWS", 20)
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(200)], "vec_id long, embedding array<float>")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        found = topk.top_k(vectors, vectors.where("vec_id = 100"), k=50).orderBy("rank").collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert [r.vec_id for r in found] == list(range(199, 149, -1))
+
+
+def test_scores_beyond_the_range_of_doubles_stay_exact():
+    queries, vectors = np.array([[1 << 32, 1]]), np.array([[1 << 30, 0], [1 << 30, 1]])
+    found = topk.block_top(queries, np.array([0]), vectors, np.array([1, 2]), 2)
+    assert found[1].tolist() == [2, 1] and found[2].tolist() == [(1 << 62) + 1, 1 << 62]
+
+
 def test_vector_links_have_high_recall_and_no_false_pair(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_ROWS", 150)
     draw = np.random.default_rng(2)
