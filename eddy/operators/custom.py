@@ -12,6 +12,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,17 @@ def _same_key(pdf: pd.DataFrame, keys: list[str], values: tuple) -> pd.Series:
     return mask
 
 
+def _group_starts(pdf: pd.DataFrame, keys: list[str], before: pd.DataFrame | None = None) -> np.ndarray:
+    """Which rows, sorted by ``keys``, begin a new group; ``before`` is the row ahead of them, if there is one."""
+    rows = pdf[keys] if before is None else pd.concat([before[keys], pdf[keys]], ignore_index=True)
+    new = np.zeros(len(rows), dtype=bool)
+    new[:1] = True
+    for k in keys:
+        missing, values = rows[k].isna().to_numpy(), rows[k].to_numpy()
+        new[1:] |= (values[1:] != values[:-1]) & ~(missing[1:] & missing[:-1])
+    return new if before is None else new[1:]
+
+
 def map_whole_groups(df: DataFrame, keys: list[str], order: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
                      schema: str | StructType) -> DataFrame:
     """Call ``fn(rows)`` for stretches of rows that hold whole groups of ``keys``, sorted by keys and ``order``.
@@ -60,20 +72,23 @@ def map_whole_groups(df: DataFrame, keys: list[str], order: list[str], fn: Calla
 
 
 def map_sorted_groups(df: DataFrame, keys: list[str], order: list[str],
-                      fn: Callable[[tuple, pd.DataFrame], Iterable[tuple]], schema: str) -> DataFrame:
+                      fn: Callable[[tuple, Any], Iterable[tuple]], schema: str, as_lists: bool = False) -> DataFrame:
     """Call ``fn(key_values, rows)`` once per group of ``keys``, rows sorted by ``order``.
 
-    Compared with a grouped-map call per group, this keeps the per-group cost at a
-    pandas slice, which matters when groups are many and small.
+    ``rows`` is a DataFrame, or with ``as_lists`` a dict of the columns as lists.  Making a
+    DataFrame takes far longer than a few rows' worth of work, so lists suit many small groups.
     """
     out_schema = StructType.fromDDL(schema)
     names = out_schema.fieldNames()
 
     def emit(pdf: pd.DataFrame) -> pd.DataFrame:
+        starts = np.flatnonzero(_group_starts(pdf, keys))
+        heads = pdf[keys].iloc[starts]
+        heads = zip(*(heads[k].astype(object).where(heads[k].notna(), None).tolist() for k in keys))
+        columns = {c: pdf[c].tolist() for c in pdf} if as_lists else {}
         rows: list[tuple] = []
-        for k, g in pdf.groupby(keys, sort=False, dropna=False):
-            k = k if isinstance(k, tuple) else (k,)
-            rows.extend(fn(tuple(None if pd.isna(v) else v for v in k), g))
+        for k, start, end in zip(heads, starts.tolist(), [*starts[1:].tolist(), len(pdf)]):
+            rows.extend(fn(k, {c: v[start:end] for c, v in columns.items()} if as_lists else pdf.iloc[start:end]))
         return pd.DataFrame(rows, columns=names, dtype=object)
 
     return map_whole_groups(df, keys, order, emit, out_schema)
@@ -115,18 +130,25 @@ def keyed_fold(df: DataFrame, key: str, value_cols: list[str], fn: Callable[[tup
     """Fold each key's rows in ``order`` with the caller's binary function, emitting every step.
 
     ``fn(acc, value) -> acc`` works on tuples of ``value_cols`` and must be
-    associative (as any parallel reduce).  Each (key, block of ``order``) is
-    folded on its own, block totals are folded per key in block order to give
-    each block's starting value, and a second pass folds each block from that
-    start, so no task holds more than one block of one key.
+    associative (as any parallel reduce).  A task walks its keys row by row and
+    holds one accumulator.  Only keys with more than ``block_size`` rows are cut
+    into blocks of ``order``: each block is folded on its own, and block totals
+    are folded in block order to give each block's starting value, so that one
+    key's rows spread over many tasks.
 
     Output: ``key, order`` and the folded fields named by ``schema``
     (a DDL string of the accumulator fields, in ``value_cols`` order).
     """
+    ship_package(df.sparkSession)
     key_type = df.schema[key].dataType.simpleString()
     order_type = df.schema[order].dataType.simpleString()
-    blocked = df.select(key, order, *value_cols).withColumn(
-        _BLOCK, F.floor(F.col(order) / F.lit(block_size)).cast("bigint"))
+    names = StructType.fromDDL(schema).fieldNames()
+    # At most one key per ``block_size`` rows of input is large.
+    large = (df.groupBy(F.col(key).alias("_key")).count().where(F.col("count") > block_size)
+             .select("_key", F.lit(True).alias("_large")))
+    block = F.when(F.col("_large"), F.floor(F.col(order) / F.lit(block_size)).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    blocked = (df.select(key, order, *value_cols).join(F.broadcast(large), F.col(key).eqNullSafe(F.col("_key")), "left")
+               .withColumn(_BLOCK, block).drop("_key"))
 
     def fold(values, start):
         acc = start
@@ -138,31 +160,39 @@ def keyed_fold(df: DataFrame, key: str, value_cols: list[str], fn: Callable[[tup
         total = fold(rows[value_cols].itertuples(index=False, name=None), None)
         return [(k[0], k[1], pickle.dumps(total))]
 
-    totals = map_sorted_groups(blocked, [key, _BLOCK], [order], block_total,
+    totals = map_sorted_groups(blocked.where("_large").drop("_large"), [key, _BLOCK], [order], block_total,
                                f"{key} {key_type}, {_BLOCK} bigint, _acc binary")
 
-    def carries(k: tuple, rows: pd.DataFrame):
+    def carries(k: tuple, rows: dict[str, list]):
         acc, out = None, []
         for blk, blob in zip(rows[_BLOCK], rows["_acc"]):
-            out.append((k[0], int(blk), pickle.dumps(acc)))
+            out.append((k[0], blk, pickle.dumps(acc)))
             acc = fold([pickle.loads(blob)], acc)
         return out
 
     starts = map_sorted_groups(totals, [key], [_BLOCK], carries,
-                               f"{key} {key_type}, {_BLOCK} bigint, _start binary")
+                               f"{key} {key_type}, {_BLOCK} bigint, _start binary", as_lists=True)
 
-    def steps(k: tuple, rows: pd.DataFrame):
-        acc = pickle.loads(rows["_start"].iloc[0])
-        out = []
-        for o, v in zip(rows[order], rows[value_cols].itertuples(index=False, name=None)):
-            acc = v if acc is None else fn(acc, v)
-            out.append((k[0], o, *acc))
-        return out
+    def steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        before = acc = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            out = []
+            for new, start, v in zip(_group_starts(pdf, [key, _BLOCK], before).tolist(), pdf["_start"],
+                                     pdf[value_cols].itertuples(index=False, name=None)):
+                if new:
+                    acc = None if start is None else pickle.loads(start)
+                acc = v if acc is None else fn(acc, v)
+                out.append(acc)
+            before = pdf.iloc[-1:]
+            yield pd.concat([pdf[[key, order]], pd.DataFrame(out, columns=names, dtype=object)], axis=1)
 
     starts = starts.select(F.col(key).alias("_key"), F.col(_BLOCK).alias("_block"), "_start")
-    joined = (blocked.join(starts, F.col(key).eqNullSafe(F.col("_key")) & (F.col(_BLOCK) == F.col("_block")))
+    joined = (blocked.drop("_large").join(starts, F.col(key).eqNullSafe(F.col("_key")) & (F.col(_BLOCK) == F.col("_block")), "left")
               .drop("_key", "_block"))
-    return map_sorted_groups(joined, [key, _BLOCK], [order], steps, f"{key} {key_type}, {order} {order_type}, {schema}")
+    return joined.repartition(key, _BLOCK).sortWithinPartitions(key, _BLOCK, order).mapInPandas(
+        steps, f"{key} {key_type}, {order} {order_type}, {schema}")
 
 
 class Accumulator:

@@ -72,3 +72,15 @@ def test_null_keys_are_one_key_in_every_host(spark):
             (s, k, sum(v for t, j, v in some if j == k and t <= s)) for s, k, _ in some}
         applied = custom.window_apply(df, "k", 10, None, lambda k, a, b, g: [(k, len(g))], "k string, n long", ["seq"]).collect()
         assert {tuple(r) for r in applied} == {(k, 2) for _, k, _ in some}
+
+
+def test_keys_of_few_rows_are_folded_in_one_pass(spark):
+    df = spark.range(1_000).selectExpr("id AS seq", "cast(id % 100 AS string) AS k", "1L AS one")
+    calls = spark.sparkContext.accumulator(0)
+
+    def add(a, b):
+        calls.add(1)
+        return (a[0] + b[0],)
+
+    assert custom.keyed_fold(df, "k", ["one"], add, "n long", block_size=50).where("n = 10").count() == 100
+    assert calls.value == 900
