@@ -257,12 +257,15 @@ def window_aggregate(df: DataFrame, key: str, size: int | str, slide: int | str
 
 
 def window_apply(df: DataFrame, key: str, size: int | str, slide: int | str | None,
-                 fn: Callable[[Any, int, int, pd.DataFrame], Iterable[tuple]], schema: str,
-                 cols: list[str], ms_col: str = "ts_ms") -> DataFrame:
+                 fn: Callable[[Any, int, int, Any], Iterable[tuple]], schema: str,
+                 cols: list[str], ms_col: str = "ts_ms", as_lists: bool = False) -> DataFrame:
     """Call ``fn(key, start_ms, end_ms, rows)`` once per (window, key) with all its rows
     (sorted by ``cols[0]``; an internal ``_ws`` column may be present); it returns
     the output rows as tuples of ``schema``.
 
+    ``rows`` is a DataFrame, or with ``as_lists`` a dict of the columns as lists, which is many
+    times faster where most windows hold a few rows.
+
     The function sees every row of its window at once, so a window holds one
     key's rows of one window in memory; use ``window_aggregate`` when the
     computation can be split into accumulators.
@@ -270,11 +273,11 @@ def window_apply(df: DataFrame, key: str, size: int | str, slide: int | str | No
     size_ms = to_millis(size)
     windowed = assign_windows(df.select(key, ms_col, *cols), size, slide, ms_col, out="_ws")
 
-    def run(k: tuple, rows: pd.DataFrame):
+    def run(k: tuple, rows: Any):
         start = int(k[0])
         return fn(k[1], start, start + size_ms, rows)
 
-    return map_sorted_groups(windowed, ["_ws", key], cols[:1], run, schema)
+    return map_sorted_groups(windowed, ["_ws", key], cols[:1], run, schema, as_lists)
 
 
 def enrich_partitions(df: DataFrame, setup: Callable[[], Any], fn: Callable[[Any, pd.DataFrame], pd.DataFrame],

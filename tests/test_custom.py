@@ -84,3 +84,9 @@ def test_keys_of_few_rows_are_folded_in_one_pass(spark):
 
     assert custom.keyed_fold(df, "k", ["one"], add, "n long", block_size=50).where("n = 10").count() == 100
     assert calls.value == 900
+
+
+def test_small_windows_come_as_lists(spark):
+    df = spark.createDataFrame([(2, "a", 3), (1, "a", 4), (0, "b", 12)], "seq long, k string, ts_ms long")
+    found = custom.window_apply(df, "k", 10, None, lambda k, a, b, g: [(k, type(g).__name__, g["seq"])], "k string, t string, seqs array<long>", ["seq"], as_lists=True)
+    assert sorted(map(tuple, found.collect())) == [("a", "dict", [1, 2]), ("b", "dict", [0])]
