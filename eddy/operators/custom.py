@@ -232,7 +232,9 @@ def window_aggregate(df: DataFrame, key: str, size: int | str, slide: int | str
         # One accumulator per (window, key) and Arrow batch: bounded memory per task.
         for pdf in batches:
             accs: dict[tuple, Any] = {}
-            for rec in pdf.to_dict("records"):
+            names = list(pdf)
+            for values in zip(*(pdf[c].tolist() for c in names)):
+                rec = dict(zip(names, values))
                 k = (rec["_ws"], rec[key])
                 acc = accs.get(k)
                 accs[k] = agg.add(agg.create() if acc is None else acc, rec)
@@ -243,15 +245,26 @@ def window_aggregate(df: DataFrame, key: str, size: int | str, slide: int | str
     partials = windowed.mapInPandas(partial, f"_ws bigint, {key} {key_type}, _acc binary")
     result_names = StructType.fromDDL(agg.result_schema).fieldNames()
 
-    def final(k: tuple, rows: pd.DataFrame):
-        acc = None
-        for blob in rows["_acc"]:
-            a = pickle.loads(blob)
-            acc = a if acc is None else agg.merge(acc, a)
-        return [(k[0], k[1], *agg.result(acc))]
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        before = now = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            done = []
+            for new, start, k, blob in zip(_group_starts(pdf, ["_ws", key], before).tolist(), pdf["_ws"].tolist(), pdf[key].tolist(), pdf["_acc"]):
+                acc = pickle.loads(blob)
+                if not new:
+                    acc = agg.merge(now[2], acc)
+                elif now is not None:
+                    done.append((*now[:2], *agg.result(now[2])))
+                now = start, k, acc
+            before = pdf.iloc[-1:]
+            yield pd.DataFrame(done, columns=["_ws", key, *result_names], dtype=object)
+        if now is not None:
+            yield pd.DataFrame([(*now[:2], *agg.result(now[2]))], columns=["_ws", key, *result_names], dtype=object)
 
-    merged = map_sorted_groups(partials, ["_ws", key], [], final,
-                               f"_ws bigint, {key} {key_type}, {agg.result_schema}")
+    merged = partials.repartition("_ws", key).sortWithinPartitions("_ws", key).mapInPandas(
+        final, f"_ws bigint, {key} {key_type}, {agg.result_schema}")
     return merged.select(F.timestamp_millis("_ws").alias(START),
                          F.timestamp_millis(F.col("_ws") + F.lit(size_ms)).alias(END), key, *result_names)
 

@@ -74,6 +74,26 @@ def test_null_keys_are_one_key_in_every_host(spark):
         assert {tuple(r) for r in applied} == {(k, 2) for _, k, _ in some}
 
 
+def test_hosts_keep_groups_whole_across_arrow_batches(spark):
+    rows = [(i, f"k{i % 7}" if i % 7 else None, i // 20) for i in range(300)]
+    df = spark.createDataFrame(rows, "seq long, k string, ts_ms long")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        for block in (10, 1_000):
+            folded = custom.keyed_fold(df, "k", ["ts_ms"], lambda a, b: (a[0] + b[0],), "total long", block_size=block).collect()
+            assert {(r["seq"], r["k"], r["total"]) for r in folded} == {
+                (s, k, sum(v for t, j, v in rows if j == k and t <= s)) for s, k, _ in rows}
+        for as_lists in (False, True):
+            applied = custom.window_apply(df, "k", 5, None, lambda k, a, b, g: [(k, a, list(g["seq"]))], "k string, a long, seqs array<long>",
+                                          ["seq"], as_lists=as_lists).collect()
+            assert sorted((r["k"] or "", r["a"], r["seqs"]) for r in applied) == sorted(
+                (k or "", a, [s for s, j, t in rows if j == k and a <= t < a + 5]) for k in {r[1] for r in rows} for a in (0, 5, 10))
+        counted = custom.window_aggregate(df.withColumn("user_name", F.col("seq").cast("string")), "k", 5, None, ClicksAndVisitors(), ["user_name"])
+        assert sorted((r["clicks"], r["visitors"]) for r in counted.collect()) == sorted((len(r["seqs"]), len(r["seqs"])) for r in applied)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_keys_of_few_rows_are_folded_in_one_pass(spark):
     df = spark.range(1_000).selectExpr("id AS seq", "cast(id % 100 AS string) AS k", "1L AS one")
     calls = spark.sparkContext.accumulator(0)
