@@ -10,35 +10,66 @@ from eddy.operators.history import latest_per_instant, periods
 from eddy.operators.scan import Running, running
 from eddy.operators.windows import sessions
 from eddy.plans.clicks import CLICKS_CTE
-from eddy.session import ensure_utc
+from eddy.session import ensure_utc, run_dir
 from eddy.tables import read_table
 
 HOUR_S = 3600
 HOUR_US = 3_600_000_000
 #: Tasks that the items of one visitor spread over when they are paired.
 SPREAD = 16
+#: Visitors with the most items, whose items are marked instead of paired.
+BUSIEST = 8
 
 
 def related_items(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """For every item page, the ``n`` items that the most visitors saw too (two at least).
 
-    Items that only one visitor saw are left out before items are paired.  A visitor's pairs are
-    dealt over several tasks, so that one who saw everything delays none of them.
+    Pairing the items of one visitor takes the square of their number, so one who saw nearly
+    everything costs more than all others together.  The few busiest visitors are one bit each
+    in a mark on every item instead: two items' marks tell how many of these saw both.  Only the
+    other visitors' items are paired, dealt over several tasks per visitor.  Items that no other
+    visitor saw together are related by their marks alone.  Of such items with one mark only
+    the first few can be among the best, as they all share as many visitors with any given item.
     """
-    pv = read_table(spark, data_dir, "page_views")
-    seen = pv.where("user_name IS NOT NULL AND startswith(url, './item/')").select("user_name", "url").distinct()
-    shared = seen.groupBy("url").count().where("count > 1").select("url")
-    seen = seen.join(shared, "url")
-    part = F.pmod(F.xxhash64("url"), F.lit(SPREAD)).cast("int")
-    one = seen.select("user_name", F.col("url").alias("a"), part.alias("part"))
-    other = seen.select("user_name", F.col("url").alias("b"), F.explode(F.array(*map(F.lit, range(SPREAD)))).alias("part"))
-    common = one.join(other, ["user_name", "part"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("common_visitors")).where(
-        "common_visitors > 1")
-    both = common.select(F.inline(F.array(*(F.struct(F.col(x).alias("item_url"), F.col(y).alias("related_url"), "common_visitors")
-                                            for x, y in (("a", "b"), ("b", "a"))))))
-    best = Window.partitionBy("item_url").orderBy(F.desc("common_visitors"), "related_url")
-    return both.withColumn("place", F.row_number().over(best)).where(F.col("place") <= n).select(
-        "item_url", "place", "related_url", "common_visitors")
+    pv, base = read_table(spark, data_dir, "page_views"), run_dir(spark, "related_items")
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{base}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{base}/{name}")
+
+    def best(df: DataFrame, by: str, most: int) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(by).orderBy(F.desc("common_visitors"), "related"))
+        return df.withColumn("place", place).where(F.col("place") <= most)
+
+    seen = kept(pv.where("user_name IS NOT NULL AND startswith(url, './item/')").select("user_name", "url").distinct(), "seen")
+    busiest = [r[0] for r in seen.groupBy("user_name").count().orderBy(F.desc("count"), "user_name").limit(BUSIEST).collect()]
+    bit = F.lit(0).cast("bigint")
+    for i, name in enumerate(busiest):
+        bit = F.when(F.col("user_name") == name, F.lit(1 << i).cast("bigint")).otherwise(bit)
+    # Numbered in the order of their urls, so that numbers settle ties.
+    items = kept(seen.groupBy("url").agg(F.count(F.lit(1)).alias("visitors"), F.sum(bit).alias("mark")).where("visitors > 1")
+                 .orderBy("url").select(F.monotonically_increasing_id().alias("item"), "url", "mark"), "items")
+
+    both_saw = lambda x, y: F.bit_count(F.col(x).bitwiseAND(F.col(y))).cast("bigint")
+    rest = seen.where(bit == 0).join(items, "url")
+    one = rest.select("user_name", F.col("item").alias("a"), F.col("mark").alias("mark_a"), F.pmod(F.xxhash64("item"), F.lit(SPREAD)).cast("int").alias("part"))
+    other = rest.select("user_name", F.col("item").alias("b"), F.col("mark").alias("mark_b"), F.explode(F.array(*map(F.lit, range(SPREAD)))).alias("part"))
+    common = one.join(other, ["user_name", "part"]).where("a < b").groupBy("a", "b").agg(
+        (F.count(F.lit(1)) + F.max(both_saw("mark_a", "mark_b"))).alias("common_visitors")).where("common_visitors > 1")
+    paired = common.select(F.inline(F.array(*(F.struct(F.col(x).alias("item"), F.col(y).alias("related"), "common_visitors")
+                                              for x, y in (("a", "b"), ("b", "a"))))))
+
+    # One more than asked for, as an item is not related to itself.
+    first = Window.partitionBy("mark").orderBy("item")
+    marked = items.where("mark <> 0").withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= n + 1)
+    by_mark = best(items.select(F.col("mark").alias("own")).distinct().crossJoin(marked.select(F.col("item").alias("related"), "mark")).select(
+        "own", "related", both_saw("own", "mark").alias("common_visitors")).where("common_visitors > 1"), "own", n + 1)
+    by_mark = items.join(by_mark, F.col("mark") == F.col("own")).where("item <> related").select("item", "related", "common_visitors")
+
+    # A pair found both ways counts with all its visitors.
+    found = best(paired, "item", n).drop("place").unionByName(by_mark).groupBy("item", "related").agg(F.max("common_visitors").alias("common_visitors"))
+    return best(found, "item", n).join(items.select("item", F.col("url").alias("item_url")), "item").join(
+        items.select(F.col("item").alias("related"), F.col("url").alias("related_url")), "related").select("item_url", "place", "related_url", "common_visitors")
 
 
 RELATED_ITEMS_SQL = """
