@@ -2,16 +2,17 @@
 
 A keyed stream processor that "sets a timer ``delay`` after each event" and
 reports when it fires is, over a bounded log, a set of (key, fire time)
-pairs plus an as-of count.  These operators compute exactly that with joins
-and prefix scans; the Python hook is needed only for the data-dependent
-re-arming chain of ``periodic_reports``, which runs block by block.
+pairs plus an as-of count.  Tasks walk the sorted times of whole keys, and
+there are as many tasks as the log needs.  Only keys with very many events are
+cut into blocks of time, with joins and prefix scans.  The Python hook is needed
+only for the data-dependent re-arming chain of ``periodic_reports``.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddy.operators.custom import map_whole_groups
@@ -20,6 +21,27 @@ from eddy.operators.scan import Running, running
 from eddy.session import ship_package
 
 TIME_BLOCK_MS = 3_600_000
+#: Events that a task sorts, about.
+TASK_ROWS = 1_000_000
+#: Keys with more events are cut into blocks of time.
+LARGE_KEY = 1 << 15
+
+
+def _by_size(df: DataFrame, key: str, large_key: int) -> tuple[DataFrame, DataFrame | None, int | None]:
+    """The rows of small keys, those of large keys (None without any), and how many tasks the rows need.
+
+    That number is None for few rows, which Spark deals out by itself.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    # At most one key per ``large_key`` rows is large, so the list stays short.
+    rows, large = counts.agg(F.sum("_n"), F.collect_list(F.when(F.col("_n") > large_key, F.col(key)))).first()
+    tasks = (rows or 0) // TASK_ROWS + 1
+    if tasks <= df.sparkSession.sparkContext.defaultParallelism:
+        tasks = None
+    if not large:
+        return df, None, tasks
+    is_large = F.coalesce(F.col(key).isin(large), F.lit(False))
+    return df.where(~is_large), df.where(is_large), tasks
 
 
 def followups(df: DataFrame, key: str, delay: int | str, ts_ms: str = "ts_ms") -> DataFrame:
@@ -47,11 +69,18 @@ def count_at(events: DataFrame, fires: DataFrame, key: str, ts_ms: str = "ts_ms"
     return summed.where(F.col("_kind") == 1).select(key, F.col("_t").alias(fire_ms), name)
 
 
-def delayed_counts(df: DataFrame, key: str, delay: int | str, ts_ms: str = "ts_ms") -> DataFrame:
+def delayed_counts(df: DataFrame, key: str, delay: int | str, ts_ms: str = "ts_ms", large_key: int = LARGE_KEY) -> DataFrame:
     """``delay`` after every event, the key's lifetime events up to that moment."""
     d = to_millis(delay)
-    fires = df.select(key, (F.col(ts_ms) + F.lit(d)).alias("fire_ms")).distinct()
-    out = count_at(df, fires, key, ts_ms)
+    small, large, tasks = _by_size(df.select(key, ts_ms), key, large_key)
+    in_order = Window.partitionBy(key).orderBy(ts_ms)
+    counted = (small.repartition(tasks, key) if tasks else small).select(
+        key, (F.col(ts_ms) + F.lit(d)).alias("fire_ms"), F.lag(ts_ms).over(in_order).eqNullSafe(F.col(ts_ms)).alias("_again"),
+        F.count(F.lit(1)).over(in_order.rangeBetween(Window.unboundedPreceding, d)).alias("pv"))
+    out = counted.where(~F.col("_again")).drop("_again")
+    if large is not None:
+        fires = large.select(key, (F.col(ts_ms) + F.lit(d)).alias("fire_ms")).distinct()
+        out = out.unionByName(count_at(large, fires, key, ts_ms))
     return out.select(key, F.timestamp_millis("fire_ms").alias("fire_time"), "pv")
 
 
