@@ -44,12 +44,13 @@ def _group_starts(pdf: pd.DataFrame, keys: list[str], before: pd.DataFrame | Non
 
 
 def map_whole_groups(df: DataFrame, keys: list[str], order: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
-                     schema: str | StructType) -> DataFrame:
+                     schema: str | StructType, tasks: int | None = None) -> DataFrame:
     """Call ``fn(rows)`` for stretches of rows that hold whole groups of ``keys``, sorted by keys and ``order``.
 
     Rows are hash-partitioned by the keys and sorted inside each partition, and
     one Python worker walks its partition batch by batch, holding back only the
-    group that straddles two Arrow batches.
+    group that straddles two Arrow batches.  ``tasks`` is the number of partitions, by
+    default the session's.
     """
     ship_package(df.sparkSession)
 
@@ -68,7 +69,8 @@ def map_whole_groups(df: DataFrame, keys: list[str], order: list[str], fn: Calla
         if pending is not None and not pending.empty:
             yield fn(pending)
 
-    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
+    spread = df.repartition(tasks, *keys) if tasks else df.repartition(*keys)
+    return spread.sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
 
 
 def map_sorted_groups(df: DataFrame, keys: list[str], order: list[str],

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from eddy.operators.custom import map_whole_groups
 from eddy.operators.events import to_millis
 from eddy.operators.scan import Running, running
-from eddy.session import ship_package
 
 TIME_BLOCK_MS = 3_600_000
 #: Events that a task sorts, about.
@@ -84,8 +83,8 @@ def delayed_counts(df: DataFrame, key: str, delay: int | str, ts_ms: str = "ts_m
     return out.select(key, F.timestamp_millis("fire_ms").alias("fire_time"), "pv")
 
 
-def _next_starts(group: np.ndarray, t: np.ndarray, reach: np.ndarray) -> np.ndarray:
-    """For each row the first later one of its group whose time is above ``reach``; the row itself if there is none.
+def _reached(group: np.ndarray, t: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """For each row the number of rows in earlier groups, or in its own with a time up to ``reach``.
 
     Rows are sorted by ``group`` (whole numbers from 0) and time ``t``.
     """
@@ -93,8 +92,12 @@ def _next_starts(group: np.ndarray, t: np.ndarray, reach: np.ndarray) -> np.ndar
     width = int(max(t.max(), reach.max())) - low + 1
     if (int(group[-1]) + 1) * width >= 1 << 63:
         raise ValueError("too many keys or too long a time for one task")
-    found = np.searchsorted(group * width + (t - low), group * width + (reach - low), side="right")
-    own = np.arange(len(t))
+    return np.searchsorted(group * width + (t - low), group * width + (reach - low), side="right")
+
+
+def _next_starts(group: np.ndarray, t: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """For each row the first later one of its group whose time is above ``reach``; the row itself if there is none."""
+    found, own = _reached(group, t, reach), np.arange(len(t))
     inside = found < len(t)
     inside[inside] = group[found[inside]] == group[inside]
     return np.where(inside, found, own)
@@ -127,25 +130,44 @@ def _number_groups(pdf: pd.DataFrame, columns: list[str]) -> np.ndarray:
 
 
 def periodic_reports(df: DataFrame, key: str, interval: int | str, ts_ms: str = "ts_ms",
-                     block_ms: int = TIME_BLOCK_MS) -> DataFrame:
+                     block_ms: int = TIME_BLOCK_MS, large_key: int = LARGE_KEY) -> DataFrame:
     """One pending report per key: the first event arms a report ``interval`` later;
     after it fires, the first event strictly later arms the next one.  Each
     report carries the key's lifetime events up to its fire time.
 
+    One task follows the chain of a key, except for keys with more than ``large_key`` events.
+    """
+    iv, key_type = to_millis(interval), df.schema[key].dataType.simpleString()
+    small, large, tasks = _by_size(df.where(F.col(key).isNotNull()).select(key, F.col(ts_ms).alias("_t")), key, large_key)
+
+    def reports(pdf: pd.DataFrame) -> pd.DataFrame:
+        t, group = pdf["_t"].to_numpy(dtype=np.int64), _number_groups(pdf, [key])
+        first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+        passed = _on_chain(_next_starts(group, t, t + iv), first)
+        pv = _reached(group, t, t + iv) - first[group]
+        return pd.DataFrame({key: pdf[key][passed], "fire_ms": t[passed] + iv, "pv": pv[passed]})
+
+    cut = None if large is None else count_at(large, _chains_by_block(large, key, iv, max(block_ms, 2 * iv)), key, "_t")
+    out = map_whole_groups(small, [key], ["_t"], reports, f"{key} {key_type}, fire_ms bigint, pv bigint", tasks)
+    out = out if cut is None else out.unionByName(cut)
+    return out.select(key, F.timestamp_millis("fire_ms").alias("fire_time"), "pv")
+
+
+def _chains_by_block(df: DataFrame, key: str, iv: int, block: int) -> DataFrame:
+    """When the periodic reports of large keys fire, from their events' times ``_t``.
+
     Which event arms a report depends on all reports before it, so a key's chain
     looks sequential.  It is cut into blocks of time that tasks work on at once:
 
-    1. A chain can enter a block only through its first events, within ``interval``
+    1. A chain can enter a block only through its first events, within the interval ``iv``
        of the block's start.  For each of these, the block tells when the last report
        that it leads to fires.
     2. These few rows per block are joined to chains, key by key, which gives the one
        event through which the key's chain really enters each block.
     3. Every block follows its part of the chain from there.
     """
-    ship_package(df.sparkSession)
-    iv, key_type = to_millis(interval), df.schema[key].dataType.simpleString()
-    block = max(block_ms, 2 * iv)
-    times = df.where(F.col(key).isNotNull()).select(key, F.floor(F.col(ts_ms) / block).alias("_block"), F.col(ts_ms).alias("_t")).distinct()
+    key_type = df.schema[key].dataType.simpleString()
+    times = df.select(key, F.floor(F.col("_t") / block).alias("_block"), "_t").distinct()
 
     def entries(pdf: pd.DataFrame) -> pd.DataFrame:
         t, group = pdf["_t"].to_numpy(dtype=np.int64), _number_groups(pdf, [key, "_block"])
@@ -169,5 +191,4 @@ def periodic_reports(df: DataFrame, key: str, interval: int | str, ts_ms: str =
                               [key], ["_t"], entered, block_rows)
     marked = times.join(chains.withColumn("_entered", F.lit(True)), [key, "_block", "_t"], "left").withColumn(
         "_entered", F.coalesce("_entered", F.lit(False)))
-    found = map_whole_groups(marked, [key, "_block"], ["_t"], fires, f"{key} {key_type}, fire_ms bigint")
-    return count_at(df, found, key, ts_ms).select(key, F.timestamp_millis("fire_ms").alias("fire_time"), "pv")
+    return map_whole_groups(marked, [key, "_block"], ["_t"], fires, f"{key} {key_type}, fire_ms bigint")

@@ -39,14 +39,14 @@ def test_followups_are_distinct(click_stream, spark):
 def test_reports_use_as_many_tasks_as_the_log_needs(spark, monkeypatch):
     monkeypatch.setattr(timers, "TASK_ROWS", 50)
     log = spark.range(1_000).selectExpr("concat('u', id % 200) AS user_name", "id * 1000 AS ts_ms")
-    for reports in (timers.delayed_counts,):
+    for reports in (timers.delayed_counts, timers.periodic_reports):
         found = reports(log, "user_name", "10 seconds")
         assert found.count() == 1_000 and found.rdd.getNumPartitions() == 21
 
 
 def test_large_keys_get_the_same_reports(spark):
     log = spark.range(600).selectExpr("if(id % 3 = 0, 'v', 'u') AS user_name", "id * id % 1009 * 20000 AS ts_ms")
-    for reports in (timers.delayed_counts,):
+    for reports in (timers.delayed_counts, timers.periodic_reports):
         whole, cut = (sorted(map(tuple, reports(log, "user_name", "1 minute", large_key=n).collect())) for n in (1_000, 300))
         assert whole == cut and {r[0] for r in whole} == {"u", "v"}
 
