@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eddy.operators.events import to_millis
 from eddy.sinks.batches import BATCH_COL, RUN_COL, FolderTable, append_batch, run_of
+from eddy.sinks.files import many_open_files
 from eddy.streaming.carried import Carried
 from eddy.streaming.runner import run_until_caught_up
 
@@ -38,9 +39,10 @@ def _finish(spark: SparkSession, out: str, run: str, due: DataFrame, max_bytes:
     lines = _open_lines(out).read(spark).where((F.col(RUN_COL) == run) & (F.col(BATCH_COL) >= first))
     pieces = due.join(files, "bucket").select("bucket", F.col("batch").alias(BATCH_COL), "_first", "_files")
     number = F.pmod(F.monotonically_increasing_id(), F.col("_files"))
-    (lines.join(pieces, ["bucket", BATCH_COL]).select("line", "bucket", F.concat_ws("-", F.lit(run), "_first", number).alias("file"))
-          .repartition("bucket", "file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("bucket", "file").text(out, lineSep="\n"))
+    with many_open_files(spark):
+        (lines.join(pieces, ["bucket", BATCH_COL]).select("line", "bucket", F.concat_ws("-", F.lit(run), "_first", number).alias("file"))
+              .repartition("bucket", "file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("bucket", "file").text(out, lineSep="\n"))
 
 
 def run_rolling_lines(lines: DataFrame, out: str, checkpoint: str, max_age: str = "15 minutes", max_idle: str = "5 minutes",

@@ -126,3 +126,23 @@ def test_files_are_finished_by_age_idle_time_and_size(spark, scratch):
     assert run(18, ("h3", "last")) == lines_now()
     export.finish_lines(spark, out, ck)
     assert lines_now() == sorted(aged + big + [("h3", t) for t in ("late", "later", "last", "last")])
+
+
+def test_files_are_finished_without_sorting_their_lines(spark, scratch, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    rows = [(i, f"h{i % 3}", "line", None, None) for i in range(9)]
+    spark.createDataFrame(rows, PAGE_VIEWS_SCHEMA).write.parquet(f"{scratch}/in")
+    stream = read_stream(spark, f"{scratch}/in", "page_views").select(F.col("user_name").alias("bucket"), F.col("url").alias("line"))
+    export.run_rolling_lines(stream, f"{scratch}/out", f"{scratch}/ck")
+    writer = type(spark.range(1).write)
+    real = writer.text
+
+    def noted(self, *args, **options):
+        seen.append(int(spark.conf.get(setting)))
+        real(self, *args, **options)
+
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(writer, "text", noted)
+    export.finish_lines(spark, f"{scratch}/out", f"{scratch}/ck")
+    assert len(seen) == 1 and seen[0] >= 3 and spark.conf.get(setting) == before
+    assert read_rolling_lines(spark, f"{scratch}/out").count() == 9
