@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from eddy.operators.custom import map_whole_groups
 from eddy.operators.events import to_millis
 from eddy.operators.scan import Running, running
+from eddy.session import tasks_for
 
 TIME_BLOCK_MS = 3_600_000
 #: Events that a task sorts, about.
@@ -34,9 +35,7 @@ def _by_size(df: DataFrame, key: str, large_key: int) -> tuple[DataFrame, DataFr
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     # At most one key per ``large_key`` rows is large, so the list stays short.
     rows, large = counts.agg(F.sum("_n"), F.collect_list(F.when(F.col("_n") > large_key, F.col(key)))).first()
-    tasks = (rows or 0) // TASK_ROWS + 1
-    if tasks <= df.sparkSession.sparkContext.defaultParallelism:
-        tasks = None
+    tasks = tasks_for(df.sparkSession, rows or 0, TASK_ROWS)
     if not large:
         return df, None, tasks
     is_large = F.coalesce(F.col(key).isin(large), F.lit(False))

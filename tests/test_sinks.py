@@ -39,6 +39,15 @@ def test_rolling_export_round_trip(spark, scratch):
     assert sorted(map(tuple, matched.collect())) == sorted(map(tuple, lines.collect()))
 
 
+def test_written_lines_are_matched_in_one_shuffle(spark):
+    source = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, "c"), (5, "c")], "seq bigint, line string")
+    written = spark.createDataFrame([("a", "f"), ("a", "g"), ("b", "f"), ("b", "f"), ("c", "g"), ("d", "g")], "line string, file string")
+    matched = match_back(source, written, "seq", ["line"])
+    assert sorted(map(tuple, matched.collect()), key=str) == [(1, "a"), (2, "a"), (3, "b"), (4, "c"), (None, "b"), (None, "d")]
+    plan = matched._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[-1].count("Exchange") == 1
+
+
 def test_text_scan_numbers_lines(spark, scratch):
     # Files made up for the test, including empty and blank lines and a big file read in several splits.
     os.makedirs(f"{scratch}/logs")
