@@ -56,7 +56,8 @@ def _run(clicks: DataFrame, key: str, out: str, checkpoint: str, interval: int,
         due = reports(waiting, key, interval).where(F.unix_millis("fire_time") <= now - delay).persist()
         if periodic:
             settled = due.groupBy(key).agg(F.max(F.unix_millis("fire_time")).alias("_until"))
-            parted = waiting.join(settled, key, "left").withColumn("_done", F.coalesce(F.col("ts_ms") <= F.col("_until"), F.lit(False)))
+            parted = waiting.join(settled, key, "left").withColumn("_done", F.coalesce(F.col("ts_ms") <= F.col("_until"), F.lit(False))).select(
+                key, "ts_ms", "_done").persist()
         else:
             parted = waiting.withColumn("_done", F.col("ts_ms") <= now - delay - interval)
         late_counts = new.where(late).groupBy(key).agg(F.count(F.lit(1)).alias("_late"))
@@ -67,7 +68,7 @@ def _run(clicks: DataFrame, key: str, out: str, checkpoint: str, interval: int,
         newest.save(spark.range(1).select(F.lit(now).cast("bigint").alias("ts_ms")), batch_id)
         counted = parted.where("_done").select(key).unionByName(new.where(late).select(key)).groupBy(key).agg(F.count(F.lit(1)).alias("added"))
         add_totals(spark, totals, counted, [key], f"{batch_id}")
-        for df in (due, waiting, new):
+        for df in (parted, due, waiting, new):
             df.unpersist()
 
     run_until_caught_up(clicks, checkpoint, "append", for_each_batch=step)
