Sessions: merge a visitor's clicks per gap-long span before looking for gaps

Symptom: user_sessions shuffled more than six times the size of the click log, and read the log three times.
Evidence: Over 4,654,908 clicks (0.07 GB) it wrote 461 MB of shuffle and read 13,964,724 rows; each of the two running results computed its whole input twice, once for the rows and once for a summary joined back to them.
Fix: Clicks of a visitor in the same gap-long span always share a session, so they become one row before the shuffle. A visitor then has one row per gap at most, and the running results need no summary; gaps under a minute keep the blocked scan.
Effect: at 1 GB of input CPU 1549 -> 481 s, shuffle 5.19 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.22 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 772 -> 604 MB; at 6 GB of input CPU 7070 -> 2061 s, shuffle 31.73 -> 7.31 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 1.33 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1397 -> 467 s, shuffle 4.54 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.21 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 671 -> 604 MB.

@@ -62,20 +62,26 @@ def _combine(spec: Running, carry: Column, local: Column) -> Column:
 
 
 def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running],
-            block_size: int = 1 << 20, inclusive: bool = True) -> DataFrame:
+            block_size: int | None = 1 << 20, inclusive: bool = True) -> DataFrame:
     """Add each running aggregate of ``aggs`` per ``keys`` in ``order``.
 
     ``inclusive`` covers rows up to and including the current one; otherwise
     only rows strictly before it.  ``order`` must be unique within a key and
     its first column numeric (it defines the blocks).  Keys must be non-null.
+
+    ``block_size=None`` is for input in which no key can have many rows: keys
+    stay whole, so ``df`` is computed once and no summary is joined to it.
     """
+    end = Window.currentRow if inclusive else -1
+    if block_size is None:
+        whole = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+        return df.select("*", *[_block_agg(a).over(whole).alias(a.name) for a in aggs])
     blocked = df.withColumn(_BLOCK, F.floor(F.col(order[0]) / F.lit(block_size)).cast("bigint"))
     summary = blocked.groupBy(*keys, _BLOCK).agg(
         *[_block_agg(a).alias(f"_b_{a.name}") for a in aggs])
     before = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, _BLOCK, *[
         _carry_agg(a, F.col(f"_b_{a.name}")).over(before).alias(f"_c_{a.name}") for a in aggs])
-    end = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(*keys, _BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     local = blocked.select("*", *[
         _block_agg(a).over(local_w).alias(f"_l_{a.name}") for a in aggs])

@@ -21,6 +21,7 @@ from eddy.operators.scan import Running, running
 START = "window_start"
 END = "window_end"
 _START_MS = "_window_start_ms"
+_MINUTE_US = 60_000_000
 
 
 def assign_windows(df: DataFrame, size: int | str, slide: int | str | None = None,
@@ -135,32 +136,33 @@ def sessions(df: DataFrame, key: str, gap: int | str, ts_col: str = "ts",
     every event at least ``gap`` after the previous one; a session ends at its
     last event plus ``gap``.
 
-    Built as gaps-and-islands on the blocked prefix scan: events are first
-    counted per (key, instant), each instant gets the previous instant of its
-    key (a running maximum over earlier instants), session starts are summed
-    into session numbers, and sessions are aggregated.  Time is cut into
-    ``block``-long pieces, so a key that is active all day is spread over many
-    tasks instead of being sorted in one.
+    Built as gaps-and-islands on running aggregates.  Events of a key in the
+    same ``gap``-long span of time always share a session, so each span becomes
+    one row, partly before the shuffle.  Each row gets the last event of its
+    key's earlier rows, session starts are summed into session numbers, and
+    sessions are aggregated.  However busy a key is, it has one row per ``gap``
+    at most.  Only for gaps under a minute can that be many rows; time is then
+    cut into ``block``-long pieces, which spread a key over many tasks.
 
     ``first`` names columns to report from each session's first event (ties at
     the same instant go to the first of those columns, e.g. ``("seq", "url")``);
     they come out as ``first_<name>``.
     """
     gap_us = to_millis(gap) * 1000
-    block_us = to_millis(block) * 1000
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    block_us = to_millis(block) * 1000 if gap_us < _MINUTE_US else None
+    t = F.col("_t")
+    aggs = [F.min(t).alias("_s"), F.max(t).alias("_e"), F.count(F.lit(1)).alias("_n")]
     if first:
-        aggs.append(F.min(F.struct(*[F.col(c) for c in first])).alias("_first"))
-    per_instant = (df.select(key, F.unix_micros(F.col(ts_col)).alias("_t"), *first)
-                     .groupBy(key, "_t").agg(*aggs))
-    prev = running(per_instant, [key], ["_t"], [Running("_prev", "max", F.col("_t"))], block_us,
-                   inclusive=False)
+        aggs.append(F.min(F.struct(t, F.struct(*[F.col(c) for c in first]).alias("_first"))).alias("_f"))
+    spans = (df.select(key, F.unix_micros(F.col(ts_col)).alias("_t"), *first)
+               .groupBy(key, (t - F.pmod(t, F.lit(max(gap_us, 1)))).alias("_span")).agg(*aggs).drop("_span"))
+    prev = running(spans, [key], ["_s"], [Running("_prev", "max", F.col("_e"))], block_us, inclusive=False)
     starts = prev.withColumn(
-        "_new", (F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") >= gap_us)).cast("bigint"))
-    numbered = running(starts, [key], ["_t"], [Running("_sid", "sum", F.col("_new"))], block_us)
-    session_aggs = [F.min("_t").alias("_s"), F.max("_t").alias("_e"), F.sum("_n").alias("clicks")]
+        "_new", (F.col("_prev").isNull() | (F.col("_s") - F.col("_prev") >= gap_us)).cast("bigint"))
+    numbered = running(starts, [key], ["_s"], [Running("_sid", "sum", F.col("_new"))], block_us)
+    session_aggs = [F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.sum("_n").alias("clicks")]
     if first:
-        session_aggs.append(F.min(F.struct("_t", "_first")).alias("_f"))
+        session_aggs.append(F.min("_f").alias("_f"))
     out = numbered.groupBy(key, "_sid").agg(*session_aggs)
     return out.select(key, F.timestamp_micros("_s").alias("session_start"),
                       F.timestamp_micros(F.col("_e") + F.lit(gap_us)).alias("session_end"), "clicks",

@@ -79,6 +79,12 @@ def test_scan_reads_only_needed_columns(spark, small):
     assert "PartialAggregate" in plan or "partial_count" in plan
 
 
+def test_sessions_read_the_log_once(spark, small):
+    plan = _plan(clicks.user_sessions(spark, small))
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_user_filter_reaches_the_scan(spark, small):
     plan = _plan(etl.filter_user_events(spark, small))
     assert "PushedFilters: [IsNotNull(user_name), EqualTo(user_name,u000000042)]" in plan

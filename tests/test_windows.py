@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from clickdata import ms
+from clickdata import at, ms
 from eddy.operators import windows as W
 from eddy.operators.events import clicks
 
@@ -66,6 +67,30 @@ def test_sessions_split_at_exact_gap(spark):
                    ("2024-01-01T00:59:59", "2024-01-01T01:29:59", 2)]
 
 
+def _sessions(rows, gap):
+    """(user, start, last click, clicks, url of the first click) of rows (seq, user, url, seconds)."""
+    found = []
+    for seq, user, url, t in sorted(rows, key=lambda r: (r[1], r[3], r[0])):
+        if found and found[-1][0] == user and t - found[-1][2] < gap:
+            found[-1][2:4] = [t, found[-1][3] + 1]
+        else:
+            found.append([user, t, t, 1, url])
+    return sorted(map(tuple, found), key=str)
+
+
+@pytest.mark.parametrize("gap", [0, 7, 60, 1800])
+def test_sessions_equal_a_walk_over_sorted_clicks(spark, gap):
+    times = [0, 0, 3, 6, 7, 13, 20, 26, 59, 60, 119, 179, 1799, 1800, 3599, 3600, 5399, 7200, 9001, -1, -1801, -3601]
+    rows = [(i, user, None if i % 5 == 0 else f"./{i}", t * (1 + j)) for j, user in enumerate(("a", "b", "")) for i, t in enumerate(times)]
+    rows += rows[::4]  # some clicks are delivered twice
+    df = spark.createDataFrame([(s, u, url, at(t), None) for s, u, url, t in rows],
+                               "seq bigint, user_name string, url string, access_time string, arrival_ts timestamp")
+    out = W.sessions(clicks(df), "user_name", gap * 1000, first=("seq", "url"))
+    got = out.select("user_name", (F.unix_seconds("session_start") - ms(0) // 1000).alias("start"),
+                     (F.unix_seconds("session_end") - ms(0) // 1000 - gap).alias("last"), "clicks", "first_url").collect()
+    assert sorted(map(tuple, got), key=str) == _sessions(rows, gap or 0.5)  # without a gap, only clicks of the same second stay together
+
+
 def test_approx_unique_visitors_close_to_exact(spark):
     rows = [(i, f"u{i % 997}", "./home", f"2024-01-01 00:{(i // 1000) % 60:02d}:00", None) for i in range(5000)]
     df = spark.createDataFrame(rows, "seq bigint, user_name string, url string, access_time string, arrival_ts timestamp")
