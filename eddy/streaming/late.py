@@ -29,6 +29,8 @@ def run_late_clicks(page_views: DataFrame, out: str, checkpoint: str, size: int
         typed = with_event_time(batch).persist()
         try:
             readable, unreadable = split_valid(typed)
+            # First, since one job caches the batch here; previous_max reads it in two at once, which would each parse it.
+            append_batch(unreadable.select(*batch.columns), FolderTable(f"{out}/unreadable"), batch_id, run)
             seen = newest.before(batch_id).agg(F.max("ts_ms")).first()[0]
             start = F.col("ts_ms") - F.pmod("ts_ms", F.lit(size_ms))
             behind = F.greatest("_before", F.lit(seen).cast("bigint")) - delay_ms - start - size_ms
@@ -38,7 +40,6 @@ def run_late_clicks(page_views: DataFrame, out: str, checkpoint: str, size: int
             append_batch(flagged.where(late).withColumn("late_seconds", F.floor(F.col("_behind") / 1000)).drop("_behind"),
                          FolderTable(f"{out}/late"), batch_id, run)
             append_batch(flagged.where(~late).drop("_behind"), FolderTable(f"{out}/on_time"), batch_id, run)
-            append_batch(unreadable.select(*batch.columns), FolderTable(f"{out}/unreadable"), batch_id, run)
             newest.save(readable.agg(F.greatest(F.max("ts_ms"), F.lit(seen).cast("bigint")).alias("ts_ms")), batch_id)
             flagged.unpersist()
         finally:

@@ -11,6 +11,7 @@ from clickdata import at
 from eddy.operators import cdc as cdc_ops
 from eddy.operators import custom
 from eddy.operators.events import clicks
+from eddy.operators.running import previous_max
 from eddy.plans.custom import ClicksAndVisitors, VisitSummary
 from eddy.sinks.batches import FolderTable, read_appended
 from eddy.streaming import accumulate, cdc, late, reports, sinks
@@ -48,6 +49,20 @@ def test_late_clicks_do_not_depend_on_batches(spark, scratch):
         assert _rows(spark, f"{scratch}/{name}/unreadable", "seq", "access_time") == [(5, "soon")]
 
 
+def test_late_clicks_are_parsed_before_they_are_compared(spark, scratch, monkeypatch):
+    def cached():
+        return {i.id() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo() if i.numCachedPartitions() == i.numPartitions()}
+
+    def compared(*args):
+        added.append(len(cached() - before))
+        return previous_max(*args)
+
+    before, added = cached(), []
+    monkeypatch.setattr(late, "previous_max", compared)
+    late.run_late_clicks(_arrive(spark, _visits(0, ("a", "./1", 5), ("b", "./2", None)), f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ck")
+    assert added == [1]
+
+
 def test_sessions_merge_when_a_late_click_joins_them(spark, scratch):
     minute = 60
     parts = [_visits(0, ("a", "./1", 0), ("a", "./2", 50 * minute), ("b", None, 3)), _visits(3, ("a", "./3", 25 * minute), ("b", "./x", 70 * minute)),
